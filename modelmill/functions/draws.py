@@ -17,7 +17,7 @@ FRACTION_BITS = 52
 
 def random_bits(purpose: str, seed: int, *key: Column | str) -> Column:
     """A uniformly distributed 64-bit integer."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
+    return F.xxhash64(F.xxhash64(F.lit(f"{purpose}:{seed}")), *key)
 
 
 def uniform(purpose: str, seed: int, *key: Column | str) -> Column:

@@ -66,9 +66,7 @@ def train_and_publish(
 
 def published_model(spark: SparkSession, folder: str) -> FactorModel:
     """The model that :func:`train_and_publish` last put in Production."""
-    version = ModelRegistry(spark, f"{folder}/registry").latest(PRODUCTION)
-    if version is None:
-        raise LookupError(f"No recommender in {folder} is in Production")
+    version = ModelRegistry(spark, f"{folder}/registry").require(PRODUCTION)
     return load_factors(spark, version.model_path)
 
 

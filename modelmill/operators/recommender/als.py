@@ -34,8 +34,9 @@ MIN_TASK_RATINGS = 100_000
 MAX_TASK_RATINGS = 4_000_000
 BLOCK_RATINGS = 1 << 18
 # Coordinate-descent sweeps per solve: enough to make progress while iterating, and to converge at the end.
-SWEEPS = 12
-FINAL_SWEEPS = 100
+SWEEPS = 6
+FINAL_SWEEPS = 60
+SYSTEMS_PER_CHUNK = 2000
 
 # Ratings of whole users, laid out for both solves. ``users`` and ``movies`` ascend by their number of ratings.
 BLOCK_SCHEMA = (
@@ -73,20 +74,21 @@ def als_fit(
     spark = ratings.sparkSession
     folder = folder or fresh_folder(spark, "factors")
     ratings = ratings.selectExpr("bigint(user_id)", "bigint(movie_id)", "float(rating)")
-    catalog = collect_if_small(ratings.groupBy("movie_id").count(), max_broadcast_movies)
+    per_movie = ratings.groupBy("movie_id").agg(F.count("*"), F.sum(F.abs("rating")))
+    catalog = collect_if_small(per_movie, max_broadcast_movies)
     if catalog is None:
         return export_factors(_fit_with_mllib(ratings, settings), folder)
     if catalog.num_rows == 0:
         users, movies = (inline_table(spark, [], SCHEMAS[name]) for name in ("user_factors", "movie_factors"))
         return export_factors(FactorModel(users, movies, settings.rank), folder)
 
-    movie_ids, movie_counts = (column.to_numpy() for column in catalog.sort_by("movie_id").columns)
+    movie_ids, movie_counts, rating_sums = (column.to_numpy() for column in catalog.sort_by("movie_id").columns)
     n_ratings = int(movie_counts.sum())
     tasks = min(task_slots(spark), math.ceil(n_ratings / MIN_TASK_RATINGS))
     by_user = ratings.repartition(max(tasks, math.ceil(n_ratings / MAX_TASK_RATINGS)), "user_id")
     broadcast = spark.sparkContext.broadcast
     with cached(map_batches(by_user, partial(_pack_blocks, broadcast(movie_ids)), BLOCK_SCHEMA)) as blocks:
-        vectors = _initial_vectors(len(movie_ids), settings)
+        vectors = _initial_vectors(len(movie_ids), rating_sums.sum() / n_ratings, settings)
         for _ in range(settings.iterations):
             vectors = _next_movie_vectors(blocks, vectors, movie_counts, settings)
         users = map_batches(blocks, partial(_user_factors, broadcast(vectors), settings), SCHEMAS["user_factors"])
@@ -94,9 +96,10 @@ def als_fit(
         return export_factors(FactorModel(users, movies.coalesce(1), settings.rank), folder)
 
 
-def _initial_vectors(count: int, settings: AlsSettings) -> np.ndarray:
-    vectors = np.abs(np.random.default_rng(settings.seed).standard_normal((count, settings.rank), np.float32))
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _initial_vectors(count: int, mean_rating: float, settings: AlsSettings) -> np.ndarray:
+    """Nearly equal vectors that predict the mean. From fully random ones, the noise outlasts the iterations."""
+    noise = np.random.default_rng(settings.seed).uniform(0.9, 1.1, (count, settings.rank))
+    return (math.sqrt(mean_rating / settings.rank) * noise).astype(np.float32)
 
 
 def _next_movie_vectors(
@@ -120,7 +123,7 @@ def _next_movie_vectors(
     equations[:, rows, columns] = sum_partitions(blocks, movie_equations, (len(vectors), len(rows)), np.float32)
     current.unpersist()
     equations[:, :, :-1] += np.triu(equations[:, :, :-1], 1).transpose(0, 2, 1)
-    return _solve(equations, counts, settings, 2 * SWEEPS)
+    return _solve(equations, counts, settings, 3 * SWEEPS)
 
 
 def _user_factors(
@@ -154,24 +157,31 @@ def _normal_equations(
 
 
 def _solve(equations: np.ndarray, counts: np.ndarray, settings: AlsSettings, sweeps: int) -> np.ndarray:
-    """Solve many small ridge systems at once; non-negative ones by projected coordinate descent."""
-    diagonal = np.arange(settings.rank)
-    equations[:, diagonal, diagonal] += (settings.reg * counts).astype(np.float32)[:, None]
+    """Solve many small ridge systems, in chunks that stay in the processor's cache."""
+    ridge = (settings.reg * counts).astype(np.float32)
     if not settings.nonnegative:
-        return np.linalg.solve(equations[:, :, :-1], equations[:, :, -1:])[:, :, 0]
+        penalized = equations[:, :, :-1] + ridge[:, None, None] * np.eye(settings.rank, dtype=np.float32)
+        return np.linalg.solve(penalized, equations[:, :, -1:])[:, :, 0]
+    chunks = (slice(start, start + SYSTEMS_PER_CHUNK) for start in range(0, len(counts), SYSTEMS_PER_CHUNK))
+    return np.vstack([_descend(equations[chunk], ridge[chunk], sweeps) for chunk in chunks])
 
+
+def _descend(equations: np.ndarray, ridge: np.ndarray, sweeps: int) -> np.ndarray:
+    """Non-negative solutions by projected coordinate descent, on all systems at once."""
+    diagonal = np.arange(equations.shape[1])
     systems = np.ascontiguousarray(equations.transpose(1, 2, 0))
     gram, target = systems[:, :-1], systems[:, -1]
+    gram[diagonal, diagonal] += ridge
     # The best multiple of the right-hand side settles the dominant direction, where sweeps are slowest.
-    x = np.maximum(target, 0)
-    curvature = np.einsum("in,in->n", x, np.einsum("ijn,jn->in", gram, x), dtype=np.float64)
-    x *= np.einsum("in,in->n", x, x, dtype=np.float64) / np.maximum(curvature, np.finfo(np.float32).tiny)
-    systems /= gram[diagonal, diagonal][:, None]
+    x = np.maximum(target, 0) / ridge
+    curvature = (x * np.einsum("ijn,jn->in", gram, x)).sum(axis=0)
+    x *= (x * target).sum(axis=0) / np.maximum(curvature, np.finfo(np.float32).tiny)
+    systems *= 1 / gram[diagonal, diagonal][:, None]
     gram[diagonal, diagonal] = 0
     for _ in range(sweeps):
         for i in diagonal:
             np.maximum(target[i] - np.einsum("jn,jn->n", gram[i], x), 0, out=x[i])
-    return np.ascontiguousarray(x.T)
+    return x.T
 
 
 def _pack_blocks(movie_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

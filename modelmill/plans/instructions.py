@@ -104,7 +104,8 @@ def evaluation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training text as system, user and assistant messages, one row per message."""
-    turns = F.posexplode("messages").alias("turn", "message")
+    # A chat is never empty, and the outer form keeps Spark from parsing each text again to check that.
+    turns = F.posexplode_outer("messages").alias("turn", "message")
     messages = chats.chat_messages(_corpus(spark, data_dir).select(_text_md5(), "full_text"))
     return messages.select("text_md5", turns).select("text_md5", "turn", "message.*")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -73,7 +73,6 @@ def parquet_to_csv(
     table = parquet_scan(spark, source, recursive)
     nested = [field.name for field in table.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
     flat = table.withColumns({name: F.to_json(name) for name in nested})
-    written = Observation()
-    csv_overwrite(flat.observe(written, F.count("*").alias("n_rows")), destination, sep, encoding)
+    csv_overwrite(flat, destination, sep, encoding)
     rows = csv_load(spark, destination, flat.schema, multiline=True, sep=sep, encoding=encoding)
-    return CsvExport(written.get["n_rows"], len(flat.columns), rows)
+    return CsvExport(table.count(), len(flat.columns), rows)
