@@ -178,8 +178,10 @@ def _descend(equations: np.ndarray, ridge: np.ndarray, sweeps: int) -> np.ndarra
     x *= (x * target).sum(axis=0) / np.maximum(curvature, np.finfo(np.float32).tiny)
     systems *= 1 / gram[diagonal, diagonal][:, None]
     gram[diagonal, diagonal] = 0
-    for _ in range(sweeps):
-        for i in diagonal:
+    # Correlated coordinates converge far faster in a new order each sweep (Lee and Wright 2019).
+    orders = np.random.default_rng(0).permuted(np.tile(diagonal, (sweeps, 1)), axis=1)
+    for order in orders:
+        for i in order:
             np.maximum(target[i] - np.einsum("jn,jn->n", gram[i], x), 0, out=x[i])
     return x.T
 

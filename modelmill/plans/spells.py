@@ -105,7 +105,7 @@ def nearest_neighbor_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """Every unlabelled sample scored by the vote of its five nearest labelled ones."""
     samples = features.usable_rows(_samples(spark, data_dir), FEATURES)
     predicted = base.batch_predict(knn_classifier(samples, FEATURES), samples.where("label IS NULL"))
-    return predicted.select("sample_id", "score", "prediction")
+    return predicted.where("score IS NOT NULL").select("sample_id", "score", "prediction")
 
 
 def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,16 @@ def csv_load(
     ``multiline`` allows line breaks inside fields, where records end in ``line_end``. Spark cannot split
     such a file between tasks, so ask for it only where the data needs it.
     """
-    # Spark reads "" as null unless null has a marker of its own, so give it one that no field holds.
-    options = {**DIALECT, "sep": sep, "encoding": encoding, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    options = {
+        **DIALECT,
+        "sep": sep,
+        "encoding": encoding,
+        "mode": "FAILFAST",
+        # Spark reads "" as null unless null has a marker of its own, so give it one that no field holds.
+        "nullValue": uuid.uuid4().hex,
+        # The default is NUL, which the parser would then drop from quoted fields.
+        "charToEscapeQuoteEscaping": '"',
+    }
     if multiline:
         options |= {"multiLine": True, "lineSep": line_end}
     return spark.read.schema(schema).options(**options).csv(path)
