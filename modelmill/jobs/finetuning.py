@@ -38,8 +38,10 @@ def finetune_and_publish(
     model_path = f"{folder}/models/{uuid.uuid4().hex}"
     finetuned = parquet_overwrite(adapt(pretrained, train, pretrained_weight), f"{model_path}/pairs")
 
-    models = {"pretrained": pretrained, "finetuned": finetuned}
-    measures = {name: cross_entropy(model, counts, vocabulary_size, ["split"]).collect for name, model in models.items()}
+    measures = {
+        name: cross_entropy(model, counts, vocabulary_size, ["split"]).collect
+        for name, model in [("pretrained", pretrained), ("finetuned", finetuned)]
+    }
     losses = run_concurrently(spark, measures)
     metrics = {f"{row.split}_loss": row.loss for row in losses["finetuned"]}
     params = {"pretrained_weight": pretrained_weight, "vocabulary_size": vocabulary_size}

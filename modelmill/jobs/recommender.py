@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.execution import cached, run_concurrently
 from modelmill.operators.recommender.als import DEFAULT_ALS, AlsSettings, als_fit
-from modelmill.operators.recommender.factors import FactorModel, load_factors, predict_ratings, regression_metrics
+from modelmill.operators.recommender.factors import (
+    FACTOR_TABLES,
+    FactorModel,
+    load_factors,
+    predict_ratings,
+    regression_metrics,
+)
 from modelmill.operators.recommender.ranking import REPORT_KS, ranked_rows, ranking_report
 from modelmill.operators.recommender.recommend import DEFAULT_K, factor_hit_lists, factor_top_k, recommend_unseen
 from modelmill.operators.splits import temporal_split
@@ -59,7 +65,7 @@ def train_and_publish(
     by_k = {f"{name.removesuffix('_at_k')}_at_{row.k}": row[name] for row in measured["lists"] for name in LIST_METRICS}
     params = asdict(settings) | {"train_frac": train_frac}
     run_id = RunLog(spark, f"{folder}/runs").start(EXPERIMENT, "als", params, overall | by_k, FINISHED, model_path)
-    ModelRegistry(spark, f"{folder}/registry").register(run_id, model_path, ["user_factors", "movie_factors"], PRODUCTION)
+    ModelRegistry(spark, f"{folder}/registry").register(run_id, model_path, FACTOR_TABLES, PRODUCTION)
     report = [(row.k, *overall.values(), *(row[name] for name in LIST_METRICS)) for row in measured["lists"]]
     return inline_table(spark, report, REPORT_SCHEMA)
 

@@ -53,7 +53,8 @@ class TrainingSets:
             table.withColumns({"profile": F.lit(profile), "split": F.lit(side)})
             for (profile, side), table in self.tables.items()
         ]
-        return reduce(DataFrame.unionByName, labelled).select("text_md5", "profile", "split", "input_ids", "attention_mask")
+        combined = reduce(DataFrame.unionByName, labelled)
+        return combined.select("text_md5", "profile", "split", "input_ids", "attention_mask")
 
 
 def prepare_training_sets(

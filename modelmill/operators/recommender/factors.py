@@ -12,6 +12,8 @@ from modelmill.functions.numeric import dot_product
 from modelmill.sources.parquet import write_tables
 from modelmill.sources.tables import SCHEMAS
 
+FACTOR_TABLES = ("user_factors", "movie_factors")
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -24,15 +26,13 @@ class FactorModel:
 
 def export_factors(model: FactorModel, folder: str) -> FactorModel:
     """Write ``user_factors`` and ``movie_factors`` under ``folder``, and return the model as read back."""
-    written = write_tables({"user_factors": model.users, "movie_factors": model.movies}, folder)
-    return FactorModel(written["user_factors"], written["movie_factors"], model.rank)
+    users, movies = write_tables(dict(zip(FACTOR_TABLES, (model.users, model.movies))), folder).values()
+    return FactorModel(users, movies, model.rank)
 
 
 def load_factors(spark: SparkSession, folder: str) -> FactorModel:
     """Read what :func:`export_factors` wrote."""
-    users, movies = (
-        spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in ("user_factors", "movie_factors")
-    )
+    users, movies = (spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in FACTOR_TABLES)
     any_movie = movies.first()
     return FactorModel(users, movies, len(any_movie.features) if any_movie else 0)
 

@@ -81,7 +81,8 @@ def recommend_unseen(
     if matrix is None:
         counts = history.groupBy("user_id").count()
         deep_enough = model.users.join(counts, "user_id", "left").selectExpr("user_id", f"{n} + nvl(count, 0) AS k")
-        ranked = ranking.top_k_per_user(ranking.exclude_seen(blocked_search(model, deep_enough, max_values), history), n)
+        candidates = blocked_search(model, deep_enough, max_values)
+        ranked = ranking.top_k_per_user(ranking.exclude_seen(candidates, history), n)
     else:
         scorable = history.join(F.broadcast(model.movies.select("movie_id")), "movie_id", "left_semi")
         seen = scorable.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen_movies"))

@@ -17,28 +17,44 @@ from modelmill.sources.parquet import parquet_overwrite
 from modelmill.sources.tables import SCHEMAS
 
 BATCH_PREFIX = "batch-"
+# Spark's default state store lives on the executors' heap, which a key per message would outgrow.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the declared schema of a standard table."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**_file_limit(files_per_batch)).parquet(folder)
-
-
-def _file_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
 def start(
     stream: DataFrame,
     folder: str,
     write_batch: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
     interval: str | None = None,
+    output_mode: str = "append",
+    large_state: bool = False,
 ) -> StreamingQuery:
-    """Start or resume a stream. Without an ``interval`` such as '1 minute', it ends once it has caught up."""
+    """Start or resume a stream. Without an ``interval`` such as '1 minute', it ends once it has caught up.
+
+    ``large_state`` keeps this stream's state in RocksDB, unless the session has made its own choice.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{folder}/checkpoint")
+    conf = stream.sparkSession.conf
+    borrowed = [name for name in STATE_ON_DISK if large_state and conf.get(name, None) is None]
+    try:
+        for name in borrowed:
+            conf.set(name, STATE_ON_DISK[name])
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
+    finally:
+        for name in borrowed:
+            conf.unset(name)
 
 
 def batch_path(table: str, batch_id: int) -> str:

@@ -19,35 +19,37 @@ from modelmill.sources.parquet import parquet_overwrite
 from modelmill.streaming import files
 
 
-def daily_rating_stats(feed: DataFrame, movies: DataFrame) -> DataFrame:
+def monitor_ratings(feed: DataFrame, movies: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Count, range, mean and deviation of the valid ratings per UTC day on which they were given.
 
     A message counts once however late its copies come, which takes one state key per ``feed_id``.
     """
     dated = valid_ratings(feed, movies).select("feed_id", "rating", utc_date("rated_at").alias("rated_day"))
     messages = dated.where("rated_day IS NOT NULL").dropDuplicates(["feed_id"])
-    return messages.groupBy("rated_day").agg(F.count("*").alias("n_ratings"), *rating_aggregates())
+    figures = messages.groupBy("rated_day").agg(F.count("*").alias("n_ratings"), *rating_aggregates())
+    return _keep_current(figures, folder, interval, large_state=True)
 
 
-def daily_generation_stats(calls: DataFrame) -> DataFrame:
+def monitor_generations(calls: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Calls, refusals and mean completion length per language model and day."""
     days = calls.groupBy("model_name", F.col("called_at").cast("date").alias("call_day"))
-    return days.agg(*completion_aggregates()).withColumnRenamed("n_samples", "n_calls")
+    return _keep_current(days.agg(*completion_aggregates()).withColumnRenamed("n_samples", "n_calls"), folder, interval)
 
 
-def daily_classifier_quality(score_log: DataFrame) -> DataFrame:
+def monitor_classifiers(score_log: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Entries, confusion counts, accuracy and positive-class F1 per classifier and day."""
     days = score_log.groupBy("model_name", F.col("scored_at").cast("date").alias("scored_day"))
     counts = days.agg(F.count("*").alias("n_entries"), *confusion_aggregates())
-    return counts.selectExpr("*", f"{ACCURACY} AS accuracy", f"{F1} AS pos_f1")
-
-
-def keep_current(figures: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the result of a streaming aggregate stored as ``<folder>/figures``."""
-    path = f"{folder}/figures"
-    return files.start(figures, folder, lambda table, _: parquet_overwrite(table, path), "complete", interval)
+    return _keep_current(counts.selectExpr("*", f"{ACCURACY} AS accuracy", f"{F1} AS pos_f1"), folder, interval)
 
 
 def current_figures(spark: SparkSession, folder: str) -> DataFrame:
-    """What :func:`keep_current` stored last."""
+    """What the monitor in ``folder`` stored last."""
     return spark.read.parquet(f"{folder}/figures")
+
+
+def _keep_current(figures: DataFrame, folder: str, interval: str | None, large_state: bool = False) -> StreamingQuery:
+    def store(table: DataFrame, batch_id: int) -> None:
+        parquet_overwrite(table, f"{folder}/figures")
+
+    return files.start(figures, folder, store, interval, "complete", large_state)

@@ -42,7 +42,7 @@ def upsert_rating_stream(
         if applied % batches_per_snapshot == 0 and applied not in files.finished_batches(spark, snapshots):
             files.append_batch(current_ratings(spark, folder), snapshots, applied)
 
-    return files.start(feed, folder, apply, interval=interval)
+    return files.start(feed, folder, apply, interval)
 
 
 def current_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,8 @@ def test_one_class_is_not_enough_for_a_boundary(rings, kind):
 
 
 def test_a_tree_that_saw_one_class_predicts_it(rings):
-    assert rows(TRAINERS["tree"](rings.where("label = 0"), ["x", "y"]).score(rings).select("score").distinct()) == [(0,)]
+    model = TRAINERS["tree"](rings.where("label = 0"), ["x", "y"])
+    assert set(rows(model.score(rings), "score")) == {(0,)}
 
 
 @pytest.mark.parametrize("second_feature", ["0.1d", "0.3 * x + 7", "label * 0.1d"])
@@ -128,7 +129,7 @@ def test_neighbours_are_exact_across_cells_shards_and_bands(spark, medium, monke
     model = neighbours.knn_classifier(samples, FEATURES, group_rows=group_rows)
     predicted = batch_predict(model, samples).where("label IS NULL AND score IS NOT NULL")
     assert "NestedLoop" not in physical_plan(predicted) and "Cartesian" not in physical_plan(predicted)
-    assert_matches_sql(predicted.select("sample_id", "score", "prediction"), spells_sql.NEAREST_NEIGHBOR_CLASSIFIER, medium)
+    assert_matches_sql(predicted.drop("label", *FEATURES), spells_sql.NEAREST_NEIGHBOR_CLASSIFIER, medium)
 
 
 def test_fewer_training_rows_than_neighbours(table):
@@ -166,7 +167,8 @@ def test_synthetic_points_are_independent_normal_draws(spark, small):
     centres = spells.spell_label_features(spark, small)
     drawn = spells.synthesize_class_samples(spark, small)
     assert rows(augment_classes(centres.repartition(5), "spell_id", spells.SYNTHETIC_DEVIATIONS)) == rows(drawn)
-    points = drawn.toPandas().merge(centres.toPandas().dropna(), "outer", ["spell_id", "label"], suffixes=["", "_centre"])
+    usable = centres.toPandas().dropna()
+    points = drawn.toPandas().merge(usable, "outer", ["spell_id", "label"], suffixes=["", "_centre"])
     assert points.groupby("spell_id").draw.apply(sorted).tolist() == [list(range(80))] * points.spell_id.nunique()
     assert points.damage.is_unique
     for label, group in points.groupby("label"):

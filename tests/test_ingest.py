@@ -40,7 +40,7 @@ def test_a_short_snapshot_is_not_registered(spark, tmp_path, monkeypatch):
 def test_drifted_snapshots_read_as_one_table(spark, table, tmp_path):
     snapshots = {
         "a": table("userid int, movieid int, rating int, timestamp int", (1, 2, 3, 4)),
-        "b": table("RATED_AT bigint, RATING decimal(2,1), MOVIE_ID bigint, userId bigint", (8, Decimal("0.5"), 2**40, 5)),
+        "b": table("RATED_AT int, RATING decimal(2,1), MOVIE_ID bigint, userId bigint", (8, Decimal("0.5"), 2**40, 5)),
     }
     for name, snapshot in snapshots.items():
         snapshot.write.parquet(str(tmp_path / name))

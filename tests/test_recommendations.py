@@ -128,7 +128,8 @@ def test_a_shortlist_keeps_its_recall_for_users_outside_the_sample(spark, medium
     model = stored_model(spark, medium)
     shortlisted = recommend.shortlisted(model, sample_users=1500)
     assert shortlisted.movies.count() < model.movies.count() / 2
-    of_rows, of_users = recall(recommend.recommend_candidates(shortlisted, 10), recommend.recommend_candidates(model, 10))
+    approximate, exact = (recommend.recommend_candidates(searched, 10) for searched in (shortlisted, model))
+    of_rows, of_users = recall(approximate, exact)
     assert of_rows >= 0.97 and of_users >= 0.99
 
 
@@ -140,4 +141,5 @@ def test_a_shortlist_that_fails_its_check_is_not_used(spark):
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 def test_a_sample_of_all_users_gives_exact_lists(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(recommender.approx_top_recommendations(spark, folder), recommender_sql.TOP_RECOMMENDATIONS, folder)
+    lists = recommender.approx_top_recommendations(spark, folder)
+    assert_matches_sql(lists, recommender_sql.TOP_RECOMMENDATIONS, folder)

@@ -15,7 +15,9 @@ def shuffled(df):
     return df.repartition(5).sortWithinPartitions(F.rand(1))
 
 
-@pytest.mark.parametrize(("share", "n", "n_train"), [(0.8, 1, 1), (0.8, 2, 1), (0.8, 5, 4), (0.8, 7, 5), (0.29, 100, 29)])
+@pytest.mark.parametrize(
+    ("share", "n", "n_train"), [(0.8, 1, 1), (0.8, 2, 1), (0.8, 5, 4), (0.8, 7, 5), (0.29, 100, 29)]
+)
 def test_time_split_takes_the_earliest_rows(spark, share, n, n_train):
     ratings = spark.range(n).selectExpr("1 AS user_id", "id AS movie_id", "id div 2 AS rated_at")
     train = temporal_split(shuffled(ratings), share).where("split = 'train'")

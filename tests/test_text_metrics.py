@@ -76,7 +76,8 @@ def plain_figures(pairs):
     if not pairs:
         return (None,) * 4
     refusals = fmean(bool(REFUSAL.search(prediction.lower())) for prediction, _ in pairs)
-    return fmean(map(plain_rouge, pairs)), plain_chrf(pairs), refusals, fmean(len(prediction) for prediction, _ in pairs)
+    length = fmean(len(prediction) for prediction, _ in pairs)
+    return fmean(map(plain_rouge, pairs)), plain_chrf(pairs), refusals, length
 
 
 def test_stems_of_the_papers_examples():
