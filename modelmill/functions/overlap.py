@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +28,22 @@ EDGE_PUNCTUATION = rf"(?U)[{ASCII_PUNCTUATION}](?:(?!\S)|(?<!\S.)(?=\S*[^\s{ASCI
 ROWS_PER_CHUNK = 128
 
 
-def rouge_l_score(prediction: Column | str, reference: Column | str) -> Column:
-    """The F-measure of the longest common subsequence of stemmed tokens (Lin 2004); 0 if a text has none."""
+def rouge_l_score(prediction: Column | str, reference: Column | str, stemmed: bool = True) -> Column:
+    """The F-measure of the longest common subsequence of tokens (Lin 2004); 0 if a text has none."""
 
     @F.arrow_udf("double")
     def rouge_l(predictions: pa.Array, references: pa.Array) -> pa.Array:
-        pairs = zip(map(_rouge_tokens, predictions.to_pylist()), map(_rouge_tokens, references.to_pylist()))
+        tokens = partial(_rouge_tokens, stemmed=stemmed)
+        pairs = zip(map(tokens, predictions.to_pylist()), map(tokens, references.to_pylist()))
         scores = [2 * common_subsequence_length(a, b) / max(len(a) + len(b), 1) for a, b in pairs]
         return pa.array(scores, pa.float64())
 
     return rouge_l(prediction, reference)
 
 
-def _rouge_tokens(text: str | None) -> list[str]:
+def _rouge_tokens(text: str | None, stemmed: bool) -> list[str]:
     tokens = ROUGE_TOKEN.findall((text or "").lower())
-    return [stem(token) if len(token) > LONGEST_UNSTEMMED else token for token in tokens]
+    return [stem(token) if stemmed and len(token) > LONGEST_UNSTEMMED else token for token in tokens]
 
 
 def common_subsequence_length(first: Sequence[str], second: Sequence[str]) -> int:

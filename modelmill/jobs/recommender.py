@@ -6,9 +6,9 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from modelmill.execution import cached, run_concurrently
+from modelmill.execution import materialize, run_concurrently
 from modelmill.operators.recommender.als import DEFAULT_ALS, AlsSettings, als_fit
 from modelmill.operators.recommender.factors import (
     FACTOR_TABLES,
@@ -47,29 +47,33 @@ def train_and_publish(
     """
     spark = ratings.sparkSession
     model_path = f"{folder}/models/{uuid.uuid4().hex}"
-    with cached(temporal_split(ratings, train_frac).drop("rated_at")) as split:
-        train, test = split.where("split = 'train'"), split.where("split = 'test'")
-        model = als_fit(train, settings, model_path)
-        measured = run_concurrently(
-            spark,
-            {
-                "n_train": train.count,
-                "errors": lambda: regression_metrics(predict_ratings(model, test, keep_unknown=True)).first(),
-                "lists": lambda: ranking_report(factor_hit_lists(model, split, max(ks)), movies, ks).collect(),
-            },
-        )
-
-    errors = measured["errors"]
-    overall = {"n_train": measured["n_train"], "n_test": errors.n_rows, "n_predictions": errors.n_predictions}
-    overall |= {f"test_{name}": errors[name] for name in ERROR_METRICS}
-    by_k = {f"{name.removesuffix('_at_k')}_at_{row.k}": row[name] for row in measured["lists"] for name in LIST_METRICS}
+    split = materialize(temporal_split(ratings, train_frac).drop("rated_at"))
+    model = als_fit(split.where("split = 'train'"), settings, model_path, drawn_from=ratings)
+    overall, by_k = _measure(model, split, movies, ks)
+
+    metrics = overall | {f"{name.removesuffix('_at_k')}_at_{k}": by_k[k][name] for k in ks for name in LIST_METRICS}
     params = asdict(settings) | {"train_frac": train_frac}
-    run_id = RunLog(spark, f"{folder}/runs").start(EXPERIMENT, "als", params, overall | by_k, FINISHED, model_path)
+    run_id = RunLog(spark, f"{folder}/runs").start(EXPERIMENT, "als", params, metrics, FINISHED, model_path)
     ModelRegistry(spark, f"{folder}/registry").register(run_id, model_path, FACTOR_TABLES, PRODUCTION)
-    report = [(row.k, *overall.values(), *(row[name] for name in LIST_METRICS)) for row in measured["lists"]]
+    report = [(k, *overall.values(), *(by_k[k][name] for name in LIST_METRICS)) for k in ks]
     return inline_table(spark, report, REPORT_SCHEMA)
 
 
+def _measure(
+    model: FactorModel, split: DataFrame, movies: DataFrame, ks: Sequence[int]
+) -> tuple[dict[str, float | None], dict[int, Row]]:
+    """The row counts and rating errors, and the ranking metrics of each list length."""
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    actions = {
+        "n_train": train.count,
+        "errors": lambda: regression_metrics(predict_ratings(model, test, keep_unknown=True)).first(),
+        "lists": lambda: ranking_report(factor_hit_lists(model, split, max(ks)), movies, ks).collect(),
+    }
+    n_train, errors, lists = run_concurrently(split.sparkSession, actions).values()
+    counts = {"n_train": n_train, "n_test": errors.n_rows, "n_predictions": errors.n_predictions}
+    return counts | {f"test_{name}": errors[name] for name in ERROR_METRICS}, {row.k: row for row in lists}
+
+
 def published_model(spark: SparkSession, folder: str) -> FactorModel:
     """The model that :func:`train_and_publish` last put in Production."""
     version = ModelRegistry(spark, f"{folder}/registry").require(PRODUCTION)
@@ -93,5 +97,5 @@ def fit_and_recommend(
     ratings: DataFrame, movies: DataFrame, folder: str, settings: AlsSettings = DEFAULT_ALS, n: int = DEFAULT_K
 ) -> DataFrame:
     """Fit on each user's earlier ratings, then write the factors and everyone's best never-rated movies."""
-    model = als_fit(temporal_split(ratings).where("split = 'train'"), settings, folder)
+    model = als_fit(temporal_split(ratings).where("split = 'train'"), settings, folder, drawn_from=ratings)
     return store_recommendations(model, ratings, movies, f"{folder}/recommendations", n)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.execution import broadcast_if_small
+from modelmill.execution import broadcast_if_small, spread
 from modelmill.functions.draws import DEFAULT_SEED, normal
 from modelmill.functions.numeric import all_finite, is_finite
 from modelmill.functions.text import strip
@@ -122,5 +122,5 @@ def augment_classes(
         for name, by_label in deviations.items()
     }
     draws = F.expr(f"posexplode(array_repeat(0, {rows_per_source})) AS (draw, _)")
-    expanded = training_rows(df, list(deviations)).select(key, "label", *deviations, draws)
+    expanded = spread(training_rows(df, list(deviations))).select(key, "label", *deviations, draws)
     return expanded.withColumns(noisy).select(key, "draw", "label", *deviations)

@@ -12,18 +12,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.arrays import list_array, lists_of_matrix
+from modelmill.arrays import lists_of_matrix
 from modelmill.execution import cached, collect_if_small, map_batches, materialize, shuffle_partitions, task_slots
 from modelmill.operators.ordering import rank_within
-from modelmill.operators.recommender.factors import FactorModel, export_factors
+from modelmill.operators.recommender.blocks import (
+    BLOCK_SCHEMA,
+    pack_blocks,
+    solve_nonnegative,
+    solve_ridge,
+    unpack_blocks,
+)
+from modelmill.operators.recommender.factors import FACTOR_TABLES, FactorModel, export_factors
 from modelmill.operators.sums import sum_partitions
 from modelmill.sources.storage import fresh_folder
 from modelmill.sources.tables import SCHEMAS, inline_table
@@ -31,19 +36,11 @@ from modelmill.sources.tables import SCHEMAS, inline_table
 # At rank 16, the equations of this many movies take about 220 MB in a task.
 MAX_BROADCAST_MOVIES = 200_000
 MIN_TASK_RATINGS = 100_000
-MAX_TASK_RATINGS = 4_000_000
-BLOCK_RATINGS = 1 << 18
-# Coordinate-descent sweeps per solve: enough to make progress while iterating, and to converge at the end.
-SWEEPS = 6
-FINAL_SWEEPS = 60
-SYSTEMS_PER_CHUNK = 2000
-
-# Ratings of whole users, laid out for both solves. ``users`` and ``movies`` ascend by their number of ratings.
-BLOCK_SCHEMA = (
-    "users array<bigint>, user_counts array<int>, movie_by_user array<int>, rating_by_user array<float>, "
-    "movies array<int>, movie_counts array<int>, user_by_movie array<int>, rating_by_movie array<float>"
-)
-Block = dict[str, np.ndarray]
+MAX_TASK_RATINGS = 8_000_000
+# Coordinate-descent sweeps per solve: few while iterating, and enough to converge in the last one.
+USER_SWEEPS = 6
+MOVIE_SWEEPS = 12
+FINAL_SWEEPS = 30
 
 
 @dataclass(frozen=True)
@@ -69,162 +66,88 @@ def als_fit(
     settings: AlsSettings = DEFAULT_ALS,
     folder: str | None = None,
     max_broadcast_movies: int = MAX_BROADCAST_MOVIES,
+    drawn_from: DataFrame | None = None,
 ) -> FactorModel:
-    """Fit factors for every user and rated movie, and store them in ``folder`` or a fresh shared one."""
+    """Fit factors for every user and rated movie, and store them in ``folder`` or a fresh shared one.
+
+    If ``ratings`` is a costly selection, such as one side of a split, name the table it is ``drawn_from``. The
+    size of the catalog is then checked there, and the selection is computed only once.
+    """
     spark = ratings.sparkSession
     folder = folder or fresh_folder(spark, "factors")
     ratings = ratings.selectExpr("bigint(user_id)", "bigint(movie_id)", "float(rating)")
-    per_movie = ratings.groupBy("movie_id").agg(F.count("*"), F.sum(F.abs("rating")))
+    per_movie = (ratings if drawn_from is None else drawn_from).groupBy("movie_id").count()
     catalog = collect_if_small(per_movie, max_broadcast_movies)
     if catalog is None:
-        return export_factors(_fit_with_mllib(ratings, settings), folder)
-    if catalog.num_rows == 0:
-        users, movies = (inline_table(spark, [], SCHEMAS[name]) for name in ("user_factors", "movie_factors"))
-        return export_factors(FactorModel(users, movies, settings.rank), folder)
-
-    movie_ids, movie_counts, rating_sums = (column.to_numpy() for column in catalog.sort_by("movie_id").columns)
-    n_ratings = int(movie_counts.sum())
-    tasks = min(task_slots(spark), math.ceil(n_ratings / MIN_TASK_RATINGS))
-    by_user = ratings.repartition(max(tasks, math.ceil(n_ratings / MAX_TASK_RATINGS)), "user_id")
-    broadcast = spark.sparkContext.broadcast
-    with cached(map_batches(by_user, partial(_pack_blocks, broadcast(movie_ids)), BLOCK_SCHEMA)) as blocks:
-        vectors = _initial_vectors(len(movie_ids), rating_sums.sum() / n_ratings, settings)
-        for _ in range(settings.iterations):
-            vectors = _next_movie_vectors(blocks, vectors, movie_counts, settings)
-        users = map_batches(blocks, partial(_user_factors, broadcast(vectors), settings), SCHEMAS["user_factors"])
-        movies = spark.createDataFrame(pa.table({"movie_id": movie_ids, "features": lists_of_matrix(vectors)}))
-        return export_factors(FactorModel(users, movies.coalesce(1), settings.rank), folder)
-
-
-def _initial_vectors(count: int, mean_rating: float, settings: AlsSettings) -> np.ndarray:
-    """Nearly equal vectors that predict the mean. From fully random ones, the noise outlasts the iterations."""
-    noise = np.random.default_rng(settings.seed).uniform(0.9, 1.1, (count, settings.rank))
-    return (math.sqrt(mean_rating / settings.rank) * noise).astype(np.float32)
-
-
-def _next_movie_vectors(
-    blocks: DataFrame, vectors: np.ndarray, counts: np.ndarray, settings: AlsSettings
-) -> np.ndarray:
-    """One iteration, which is one scan of the blocks. Only the upper half of each symmetric system travels."""
-    shape = (len(vectors), settings.rank, settings.rank + 1)
-    rows, columns = np.triu_indices(settings.rank, m=settings.rank + 1)
-    current = blocks.sparkSession.sparkContext.broadcast(vectors)
+        return export_factors(_fit_with_mllib(materialize(ratings), settings), folder)
 
-    def movie_equations(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(shape, np.float32)
-        for block in _unpack_blocks(batches):
-            users = _solve_users(block, current.value, settings, SWEEPS)
-            total[block["movies"]] += _normal_equations(
-                users, block["user_by_movie"], block["rating_by_movie"], block["movie_counts"]
-            )
-        return total[:, rows, columns]
+    movie_ids = np.sort(catalog["movie_id"].to_numpy()).astype(np.int64)
+    n_ratings = catalog["count"].to_numpy().sum()
+    to_keep_busy = min(task_slots(spark), math.ceil(n_ratings / MIN_TASK_RATINGS))
+    tasks = max(1, to_keep_busy, math.ceil(n_ratings / MAX_TASK_RATINGS))
+    # A shuffle on the plain id could be dropped after a join on it, which Spark may then split for skew.
+    by_user = ratings.repartition(tasks, F.xxhash64("user_id")).sortWithinPartitions("user_id")
+    with cached(map_batches(by_user, lambda batches: pack_blocks(batches, movie_ids), BLOCK_SCHEMA)) as blocks:
+        return export_factors(_fit_blocks(blocks, movie_ids, settings), folder)
+
+
+def _fit_blocks(blocks: DataFrame, movie_ids: np.ndarray, settings: AlsSettings) -> FactorModel:
+    spark = blocks.sparkSession
+    counts, rating_sum = _rating_totals(blocks, len(movie_ids))
+    if not counts.any():
+        return FactorModel(*(inline_table(spark, [], SCHEMAS[name]) for name in FACTOR_TABLES), settings.rank)
 
-    equations = np.zeros(shape, np.float32)
-    equations[:, rows, columns] = sum_partitions(blocks, movie_equations, (len(vectors), len(rows)), np.float32)
-    current.unpersist()
-    equations[:, :, :-1] += np.triu(equations[:, :, :-1], 1).transpose(0, 2, 1)
-    return _solve(equations, counts, settings, 3 * SWEEPS)
+    # Start from nearly equal vectors that predict the mean. The noise of fully random ones outlasts the fit.
+    noise = np.random.default_rng(settings.seed).uniform(0.9, 1.1, (len(movie_ids), settings.rank))
+    vectors = (math.sqrt(rating_sum / counts.sum() / settings.rank) * noise).astype(np.float32)
+    for _ in range(settings.iterations):
+        vectors = _solve(_movie_equations(blocks, vectors, settings), np.maximum(counts, 1), settings, MOVIE_SWEEPS)
 
+    def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in unpack_blocks(batches):
+            users = _solve(block.user_equations(vectors), block.user_counts, settings, FINAL_SWEEPS)
+            yield pa.record_batch({"user_id": block.users, "features": lists_of_matrix(users)})
 
-def _user_factors(
-    movie_vectors: Broadcast, settings: AlsSettings, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in _unpack_blocks(batches):
-        vectors = _solve_users(block, movie_vectors.value, settings, FINAL_SWEEPS)
-        yield pa.record_batch({"user_id": block["users"], "features": lists_of_matrix(vectors)})
+    rated = pa.table({"movie_id": movie_ids, "features": lists_of_matrix(vectors)}).filter(counts > 0)
+    movies = spark.createDataFrame(rated).coalesce(1)
+    return FactorModel(map_batches(blocks, solve_users, SCHEMAS["user_factors"]), movies, settings.rank)
 
 
-def _solve_users(block: Block, movie_vectors: np.ndarray, settings: AlsSettings, sweeps: int) -> np.ndarray:
-    counts = block["user_counts"]
-    equations = _normal_equations(movie_vectors, block["movie_by_user"], block["rating_by_user"], counts)
-    return _solve(equations, counts, settings, sweeps)
+def _rating_totals(blocks: DataFrame, n_movies: int) -> tuple[np.ndarray, float]:
+    """The number of ratings of each movie, and the sum of the magnitudes of all ratings."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        totals = np.zeros(n_movies + 1)
+        for block in unpack_blocks(batches):
+            totals[block.movies] += block.movie_counts
+            totals[-1] += np.abs(block.rating_by_user).sum(dtype=np.float64)
+        return totals
+
+    totals = sum_partitions(blocks, add_up, (n_movies + 1,))
+    return totals[:-1], totals[-1]
+
+
+def _movie_equations(blocks: DataFrame, vectors: np.ndarray, settings: AlsSettings) -> np.ndarray:
+    """One scan that solves all users and sums the movies' equations. Only their upper halves travel."""
+    shape = (len(vectors), settings.rank, settings.rank + 1)
+    rows, columns = np.triu_indices(settings.rank, m=settings.rank + 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(shape, np.float32)
+        for block in unpack_blocks(batches):
+            users = _solve(block.user_equations(vectors), block.user_counts, settings, USER_SWEEPS)
+            total[block.movies] += block.movie_equations(users)
+        return total[:, rows, columns]
 
-def _normal_equations(
-    vectors: np.ndarray, partners: np.ndarray, ratings: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    """``X'[X | r]`` for each run of ``counts`` ratings. Runs of one length share a batched matrix product."""
-    rank = vectors.shape[1]
-    terms = np.pad(vectors, ((0, 0), (0, 1))).take(partners, axis=0)
-    terms[:, rank] = ratings
-    equations = np.empty((len(counts), rank, rank + 1), np.float32)
-    offset = 0
-    for length, first, n_runs in zip(*np.unique(counts, return_index=True, return_counts=True)):
-        runs = terms[offset : offset + n_runs * length].reshape(n_runs, length, rank + 1)
-        np.matmul(runs[:, :, :rank].transpose(0, 2, 1), runs, out=equations[first : first + n_runs])
-        offset += n_runs * length
-    return equations
+    place = np.zeros((settings.rank + 1, settings.rank + 1), np.int64)
+    place[rows, columns] = place[columns, rows] = np.arange(len(rows))
+    halves = sum_partitions(blocks, add_up, (len(vectors), len(rows)), np.float32)
+    return halves.astype(np.float32)[:, place[:-1]]
 
 
 def _solve(equations: np.ndarray, counts: np.ndarray, settings: AlsSettings, sweeps: int) -> np.ndarray:
-    """Solve many small ridge systems, in chunks that stay in the processor's cache."""
     ridge = (settings.reg * counts).astype(np.float32)
-    if not settings.nonnegative:
-        penalized = equations[:, :, :-1] + ridge[:, None, None] * np.eye(settings.rank, dtype=np.float32)
-        return np.linalg.solve(penalized, equations[:, :, -1:])[:, :, 0]
-    chunks = (slice(start, start + SYSTEMS_PER_CHUNK) for start in range(0, len(counts), SYSTEMS_PER_CHUNK))
-    return np.vstack([_descend(equations[chunk], ridge[chunk], sweeps) for chunk in chunks])
-
-
-def _descend(equations: np.ndarray, ridge: np.ndarray, sweeps: int) -> np.ndarray:
-    """Non-negative solutions by projected coordinate descent, on all systems at once."""
-    diagonal = np.arange(equations.shape[1])
-    systems = np.ascontiguousarray(equations.transpose(1, 2, 0))
-    gram, target = systems[:, :-1], systems[:, -1]
-    gram[diagonal, diagonal] += ridge
-    # The best multiple of the right-hand side settles the dominant direction, where sweeps are slowest.
-    x = np.maximum(target, 0) / ridge
-    curvature = (x * np.einsum("ijn,jn->in", gram, x)).sum(axis=0)
-    x *= (x * target).sum(axis=0) / np.maximum(curvature, np.finfo(np.float32).tiny)
-    systems *= 1 / gram[diagonal, diagonal][:, None]
-    gram[diagonal, diagonal] = 0
-    # Correlated coordinates converge far faster in a new order each sweep (Lee and Wright 2019).
-    orders = np.random.default_rng(0).permuted(np.tile(diagonal, (sweeps, 1)), axis=1)
-    for order in orders:
-        for i in order:
-            np.maximum(target[i] - np.einsum("jn,jn->n", gram[i], x), 0, out=x[i])
-    return x.T
-
-
-def _pack_blocks(movie_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort a partition's ratings into blocks. It holds about ``MAX_TASK_RATINGS`` at most."""
-    batches = list(batches)
-    if not batches:
-        return
-    user_id, movie_id, rating = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-    movie = np.searchsorted(movie_ids.value, movie_id).astype(np.int32)
-    users, counts, order = _runs_by_length(user_id, movie)
-    # A user's equations take as much room as about 16 ratings.
-    cuts = np.flatnonzero(np.diff(np.cumsum(counts + 16) // BLOCK_RATINGS)) + 1
-    parts = np.split(users, cuts), np.split(counts, cuts), np.split(order, np.cumsum(counts)[cuts - 1])
-    for block_users, user_counts, by_user in zip(*parts):
-        user = np.repeat(np.arange(len(block_users), dtype=np.int32), user_counts)
-        movies, movie_counts, by_movie = _runs_by_length(movie[by_user], user)
-        block = {
-            "users": block_users,
-            "user_counts": user_counts,
-            "movie_by_user": movie[by_user],
-            "rating_by_user": rating[by_user],
-            "movies": movies,
-            "movie_counts": movie_counts,
-            "user_by_movie": user[by_movie],
-            "rating_by_movie": rating[by_user[by_movie]],
-        }
-        yield pa.record_batch({name: list_array([len(values)], values) for name, values in block.items()})
-
-
-def _runs_by_length(owners: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct owners from rarest to most frequent, their counts, and the rows in that order."""
-    distinct, owner_of_row, counts = np.unique(owners, return_inverse=True, return_counts=True)
-    by_count = np.argsort(counts, kind="stable")
-    rows = np.argsort(np.argsort(by_count)[owner_of_row] << 32 | partners)
-    return distinct[by_count], counts[by_count].astype(np.int32), rows
-
-
-def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            yield {name: batch[name][row].values.to_numpy() for name in batch.column_names}
+    return solve_nonnegative(equations, ridge, sweeps) if settings.nonnegative else solve_ridge(equations, ridge)
 
 
 def _fit_with_mllib(ratings: DataFrame, settings: AlsSettings) -> FactorModel:

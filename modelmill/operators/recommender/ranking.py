@@ -12,11 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelmill.execution import materialize
 from modelmill.operators.ordering import rank_within
+from modelmill.sources.tables import inline_table
 
 PAIR = ["user_id", "movie_id"]
 REPORT_KS = (5, 10)
 CANDIDATE_POOL = 100
+# What one user adds to each metric, from their ``hits`` and the sum of the ``precisions`` at those hits.
+USER_TERMS = {
+    "users": "1",
+    "users_with_hit": "int(hits > 0)",
+    "precision": "hits / k",
+    "recall": "hits / n_relevant",
+    "precision_per_hit": "try_divide(precisions, hits)",
+    "average_precision": "precisions / least(k, n_relevant)",
+}
 
 
 def user_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -90,14 +101,13 @@ def judge_lists(lists: DataFrame) -> DataFrame:
 
 def popularity_hit_lists(split: DataFrame, k: int = max(REPORT_KS), pool: int = CANDIDATE_POOL) -> DataFrame:
     """Hit lists when everyone is offered the ``pool`` movies with the most train ratings, less those seen."""
+    split = materialize(split.select(*PAIR, "split"))
     counts = split.where("split = 'train'").groupBy("movie_id").count()
     popular = counts.orderBy(F.desc("count"), "movie_id").limit(pool).collect()
     ids = ", ".join(f"{row.movie_id}L" for row in popular) or "NULL"
     sets = user_item_sets(split, keep=f"movie_id IN ({ids})").where("n_relevant > 0")
-    offered = {
-        "movie_ids": F.expr(f"slice(array_except(array_compact(array({ids})), seen_movies), 1, {k})"),
-        "scores": F.lit(None).cast("array<double>"),
-    }
+    unseen = f"array_except(slice(array({ids}), 1, {k} + size(seen_movies)), seen_movies)"
+    offered = {"movie_ids": F.expr(f"slice({unseen}, 1, {k})"), "scores": F.lit(None).cast("array<double>")}
     return judge_lists(sets.withColumns(offered))
 
 
@@ -120,37 +130,30 @@ def ranking_metrics(hit_lists: DataFrame, ks: Sequence[int] = REPORT_KS) -> Data
     ``map_at_k`` divides a user's summed precision by their hits and leaves out users without any, which
     flatters a model. ``map_standard`` divides by ``min(k, n_relevant)`` and covers everyone.
     """
-    per_user, reports = {}, []
-    for k in dict.fromkeys(ks):
-        hits = f"size(filter(hit_ranks, hit -> hit <= {k}))"
-        precisions = f"transform(hit_ranks, (hit, i) -> if(hit <= {k}, (i + 1) / hit, 0d))"
-        summed = f"aggregate({precisions}, 0d, (total, precision) -> total + precision)"
-        per_user[f"at_{k}"] = F.expr(f"struct({hits} AS hits, {summed} AS precision)")
-        mean = "try_divide(sum({}_" + str(k) + "), sum(users))"
-        reports.append(
-            f"struct({k} AS k, coalesce(sum(users), 0) AS n_users, {mean.format('hits')} / {k} AS precision_at_k, "
-            f"{mean.format('recall')} AS recall_at_k, {mean.format('lucky')} AS hit_rate, "
-            f"try_divide(sum(ap_{k}), sum(lucky_{k})) AS map_at_k, {mean.format('standard')} AS map_standard, "
-            f"count_if(best_place < {k}) AS n_listed_movies)"
+    per_user = (
+        hit_lists.withColumn("k", F.explode(F.lit(sorted(set(ks)))))
+        .withColumn("hit_ranks", F.expr("filter(hit_ranks, rank -> rank <= k)"))
+        .selectExpr(
+            "*",
+            "size(hit_ranks) AS hits",
+            "aggregate(transform(hit_ranks, (rank, i) -> (i + 1) / rank), 0d, (a, b) -> a + b) AS precisions",
         )
+    )
     # Grouping by movie counts the distinct listed movies. A user's own terms ride along on their first movie.
-    terms = {"users": "1"}
-    for k in ks:
-        terms |= {
-            f"hits_{k}": f"at_{k}.hits",
-            f"lucky_{k}": f"int(at_{k}.hits > 0)",
-            f"recall_{k}": f"at_{k}.hits / n_relevant",
-            f"ap_{k}": f"try_divide(at_{k}.precision, at_{k}.hits)",
-            f"standard_{k}": f"at_{k}.precision / least({k}, n_relevant)",
-        }
-    sums = [F.expr(f"sum({term}) FILTER (WHERE place = 0) AS {name}") for name, term in terms.items()]
-    return (
-        hit_lists.withColumns(per_user)
-        .selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
-        .groupBy("movie_id")
-        .agg(F.min("place").alias("best_place"), *sums)
-        .selectExpr(f"array({', '.join(reports)}) AS reports")
-        .select(F.inline("reports"))
+    per_movie = (
+        per_user.selectExpr("*", "posexplode(slice(movie_ids, 1, k)) AS (place, movie_id)")
+        .groupBy("k", "movie_id")
+        .agg(*[F.expr(f"sum({term}) FILTER (WHERE place = 0) AS {name}") for name, term in USER_TERMS.items()])
+    )
+    every_k = inline_table(hit_lists.sparkSession, [(k,) for k in ks], "k int")
+    return per_movie.unionByName(every_k, allowMissingColumns=True).groupBy("k").agg(
+        F.expr("coalesce(sum(users), 0) AS n_users"),
+        F.expr("sum(precision) / sum(users) AS precision_at_k"),
+        F.expr("sum(recall) / sum(users) AS recall_at_k"),
+        F.expr("sum(users_with_hit) / sum(users) AS hit_rate"),
+        F.expr("try_divide(sum(precision_per_hit), sum(users_with_hit)) AS map_at_k"),
+        F.expr("sum(average_precision) / sum(users) AS map_standard"),
+        F.expr("count(movie_id) AS n_listed_movies"),
     )
 
 

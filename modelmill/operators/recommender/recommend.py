@@ -43,14 +43,16 @@ def factor_top_k(
         raise ValueError(f"Requests need a user_id column, but have {requests.columns}")
     requests = with_defaults(requests, {"k": default_k}).fillna(default_k, "k")
     matrix = MovieMatrix.if_small(model, max_values)
+    # Adaptive execution splits a user who asks very often. The joins start from the model's side to be planned in
+    # its session, because that of a stateful stream has adaptive execution off.
     if matrix is not None:
-        # Nothing later needs this join's partitioning, so Spark is free to split a user who asks very often.
-        return broadcast_search(requests.join(model.users, "user_id", "left"), matrix)
+        asking = model.users.join(requests, "user_id", "right").select(*requests.columns, "features")
+        return broadcast_search(asking, matrix)
 
     longest = requests.groupBy("user_id").agg(F.max("k").alias("k"))
-    lists = ranking.ranked_lists(blocked_search(model, longest, max_values))
-    cut = {name: F.expr(f"slice(coalesce({name}, array()), 1, greatest(k, 0))") for name in ("movie_ids", "scores")}
-    return requests.join(materialize(lists), "user_id", "left").withColumns(cut).drop("k")
+    lists = materialize(ranking.ranked_lists(blocked_search(model, longest, max_values)))
+    cut = [F.expr(f"slice(nvl({name}, array()), 1, greatest(k, 0)) AS {name}") for name in ("movie_ids", "scores")]
+    return lists.join(requests, "user_id", "right").select(*requests.columns, *cut).drop("k")
 
 
 def recommend_candidates(

@@ -127,7 +127,7 @@ def blocked_search(model: FactorModel, wanted: DataFrame, max_values: int = MAX_
     """For each ``user_id`` of ``wanted``, its ``k`` best movies as rows with ``score`` and ``rank``."""
     n_user_blocks = max(1, math.ceil(model.users.count() / USERS_PER_BLOCK))
     n_movie_blocks = max(1, math.ceil(model.movies.count() * model.rank / max_values))
-    users = wanted.join(model.users, "user_id").selectExpr(
+    users = model.users.join(wanted, "user_id").selectExpr(
         "user_id",
         "features",
         "bigint(k)",

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelmill.execution import broadcast_if_small
@@ -14,6 +14,7 @@ from modelmill.functions.text import has_content
 from modelmill.operators.ordering import MIN_SLICE_ROWS, rank_within
 
 DRAW_BUCKET_BITS = 16
+MAX_BROADCAST_DIGESTS = 1_000_000
 
 
 def temporal_split(
@@ -24,10 +25,9 @@ def temporal_split(
     slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
     """Add ``split``: each user's earliest ``max(floor(train_frac * n), 1)`` rows are train, the rest test."""
-    ranked = rank_within(ratings, [user], order, slice_rows=slice_rows)
-    n_train = F.greatest(F.floor(F.col("group_size") * _share(train_frac)), F.lit(1))
-    split = F.when(F.col("position") <= n_train, "train").otherwise("test")
-    return ranked.select(*ratings.columns, split.alias("split"))
+    part, whole = _ratio(train_frac)
+    split = F.expr(f"if(position = 1 OR position * {whole} <= group_size * {part}, 'train', 'test') AS split")
+    return rank_within(ratings, [user], order, slice_rows=slice_rows).select(*ratings.columns, split)
 
 
 def drop_blank_text(df: DataFrame, text: str = "full_text") -> DataFrame:
@@ -44,9 +44,9 @@ def random_sample(df: DataFrame, n: int | None, seed: int = DEFAULT_SEED) -> Dat
     """
     if not n:
         return df
-    as_json = F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-                                                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    keyed = df.withColumn("_digest", F.unhex(F.sha2(as_json, 256)))
+    # A hash skips nulls, so their positions are hashed too.
+    content = [*df.columns, *map(F.isnull, df.columns)]
+    keyed = df.withColumn("_digest", F.struct(random_bits("high", 0, *content), random_bits("low", 0, *content)))
     gap = exponential("sample", seed, "_digest", "copy") / F.expr("count - copy + 1")
     drawn = (
         keyed.groupBy("_digest")
@@ -58,7 +58,7 @@ def random_sample(df: DataFrame, n: int | None, seed: int = DEFAULT_SEED) -> Dat
         .groupBy("_digest")
         .agg(F.count("*").alias("_times"))
     )
-    winners = keyed.join(broadcast_if_small(drawn, max_rows=1_000_000), "_digest").distinct()
+    winners = keyed.join(broadcast_if_small(drawn, MAX_BROADCAST_DIGESTS), "_digest").distinct()
     return winners.withColumn("_times", F.expr("explode(sequence(1, _times))")).select(*df.columns)
 
 
@@ -74,7 +74,7 @@ def train_eval_split(
     The side is drawn from the text itself, so copies of a text never leak from train into eval.
     """
     kept = random_sample(drop_blank_text(df, text), max_samples, seed)
-    is_eval = uniform("eval side", seed, text) < _share(eval_frac)
+    is_eval = uniform("eval side", seed, text) < _checked(eval_frac)
     return kept.withColumn("split", F.when(is_eval, "eval").otherwise("train"))
 
 
@@ -93,12 +93,13 @@ def stratified_split(
         label, F.shiftright(draw, 64 - DRAW_BUCKET_BITS).alias("bucket"), ticket.alias("_last_test")
     )
     by_class = Window.partitionBy(label)
-    n_test = F.floor(F.sum("count").over(by_class) * _share(test_frac) + Decimal("0.5"))
-    n_earlier = F.sum("count").over(by_class.orderBy("bucket")) - F.col("count")
+    part, whole = _ratio(test_frac)
     last_buckets = (
         tickets.groupBy(label, "bucket")
         .count()
-        .withColumn("n_missing", n_test - n_earlier)
+        .withColumn("n_class", F.sum("count").over(by_class))
+        .withColumn("n_so_far", F.sum("count").over(by_class.orderBy("bucket")))
+        .withColumn("n_missing", F.expr(f"({2 * part} * n_class + {whole}) div {2 * whole} - (n_so_far - count)"))
         .where("n_missing BETWEEN 1 AND count")
     )
     last_tickets = (
@@ -111,8 +112,12 @@ def stratified_split(
     return df.join(broadcast_if_small(last_tickets), label, "left").select(*df.columns, split.alias("split"))
 
 
-def _share(fraction: float) -> Column:
-    """A share as an exact decimal. In binary floating point, 0.29 of 100 rows would be 28."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"A share must lie between 0 and 1, not {fraction}")
-    return F.lit(Decimal(str(fraction)))
+def _checked(share: float) -> float:
+    if not 0 <= share <= 1:
+        raise ValueError(f"A share must lie between 0 and 1, not {share}")
+    return share
+
+
+def _ratio(share: float) -> tuple[int, int]:
+    """A share as two integers. In floating point, 0.29 of 100 rows would be 28."""
+    return Fraction(_checked(share)).limit_denominator().as_integer_ratio()

@@ -39,12 +39,14 @@ def generation_stats(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pairs.groupBy(*by).agg(*completion_aggregates()).drop("n_refusals")
 
 
-def generation_metrics(pairs: DataFrame, by: Sequence[str] = (), word_order: int = WORD_ORDER) -> DataFrame:
+def generation_metrics(
+    pairs: DataFrame, by: Sequence[str] = (), stem: bool = True, word_order: int = WORD_ORDER
+) -> DataFrame:
     """``n_samples`` and all ``QUALITY_FIGURES`` per group, in one pass. Figures not selected are not computed."""
     ship_package(pairs.sparkSession)
     words = chrf_words("prediction"), chrf_words("reference_text")
     per_row = {
-        "_rouge_l": rouge_l_score("prediction", "reference_text"),
+        "_rouge_l": rouge_l_score("prediction", "reference_text", stem),
         "_ngrams": ngram_counts(*words, CHAR_ORDER, word_order),
     }
     orders = ", ".join(
@@ -64,11 +66,11 @@ def generation_metrics(pairs: DataFrame, by: Sequence[str] = (), word_order: int
     return totals.withColumns(means).withColumn("chrf", f_score).select(*by, "n_samples", *QUALITY_FIGURES)
 
 
-def rouge_l(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def rouge_l(pairs: DataFrame, by: Sequence[str] = (), stem: bool = True) -> DataFrame:
     """The mean ROUGE-L F-measure per group, from 0 to 1. A row without tokens scores 0 and still counts."""
-    return generation_metrics(pairs, by).select(*by, "n_samples", "rouge_l")
+    return generation_metrics(pairs, by, stem=stem).select(*by, "n_samples", "rouge_l")
 
 
 def chrf(pairs: DataFrame, by: Sequence[str] = (), word_order: int = WORD_ORDER) -> DataFrame:
     """Corpus-level chrF++ per group, from 0 to 100. It pools the n-gram counts; it is no mean of row scores."""
-    return generation_metrics(pairs, by, word_order).select(*by, "n_samples", "chrf")
+    return generation_metrics(pairs, by, word_order=word_order).select(*by, "n_samples", "chrf")

@@ -81,7 +81,8 @@ def predict_heldout_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's later ratings as predicted by a model fitted on everyone's earlier ones."""
     split = ratings_time_split(spark, data_dir)
     test = split.where("split = 'test'").select("user_id", "movie_id", "rating")
-    return predict_ratings(als_fit(split.where("split = 'train'")), test)
+    model = als_fit(split.where("split = 'train'"), drawn_from=load_table(spark, data_dir, "ratings"))
+    return predict_ratings(model, test)
 
 
 def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:

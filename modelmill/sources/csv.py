@@ -5,6 +5,7 @@ A null is an empty field and an empty string is ``""``. Quotes are doubled, and
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from modelmill.sources.parquet import check_replaceable, parquet_scan
 
+log = logging.getLogger(__name__)
+
 DIALECT = {
     "header": True,
     "quote": '"',
@@ -83,4 +86,6 @@ def parquet_to_csv(
     flat = table.withColumns({name: F.to_json(name) for name in nested})
     csv_overwrite(flat, destination, sep, encoding)
     rows = csv_load(spark, destination, flat.schema, multiline=True, sep=sep, encoding=encoding)
-    return CsvExport(table.count(), len(flat.columns), rows)
+    export = CsvExport(table.count(), len(flat.columns), rows)
+    log.info("Exported %d rows and %d columns to %s", export.n_rows, export.n_columns, destination)
+    return export

@@ -6,24 +6,36 @@ with the same rows and the same number, and every sink here then replaces what t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from modelmill.execution import task_slots
 from modelmill.sources import storage
 from modelmill.sources.parquet import parquet_overwrite
 from modelmill.sources.tables import SCHEMAS
 
 BATCH_PREFIX = "batch-"
-# Spark's default state store lives on the executors' heap, which a key per message would outgrow.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Daily figures are a few thousand rows, for which a state store per shuffle partition would be all overhead.
+SMALL_STATE = {STATE_PARTITIONS: "2"}
+
+
+def large_state(spark: SparkSession, partitions: int | None = None) -> dict[str, str]:
+    """Settings for a state key per message, which would outgrow the heap: RocksDB, by default one per core.
+
+    The number of partitions is fixed when a stream first starts.
+    """
+    return {
+        STATE_PARTITIONS: str(partitions or task_slots(spark)),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
 
 def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,23 +50,31 @@ def start(
     write_batch: Callable[[DataFrame, int], object],
     interval: str | None = None,
     output_mode: str = "append",
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream. Without an ``interval`` such as '1 minute', it ends once it has caught up.
 
-    ``large_state`` keeps this stream's state in RocksDB, unless the session has made its own choice.
+    A stream copies the session as it starts, so ``settings`` are in force only for that moment.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    conf = stream.sparkSession.conf
-    borrowed = [name for name in STATE_ON_DISK if large_state and conf.get(name, None) is None]
-    try:
-        for name in borrowed:
-            conf.set(name, STATE_ON_DISK[name])
+    with _overridden(stream.sparkSession, settings or {}):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        for name in borrowed:
-            conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def batch_path(table: str, batch_id: int) -> str:

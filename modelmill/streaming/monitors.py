@@ -6,6 +6,8 @@ model, and each batch replaces the stored table with all of them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,9 @@ from modelmill.sources.parquet import parquet_overwrite
 from modelmill.streaming import files
 
 
-def monitor_ratings(feed: DataFrame, movies: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def monitor_ratings(
+    feed: DataFrame, movies: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Count, range, mean and deviation of the valid ratings per UTC day on which they were given.
 
     A message counts once however late its copies come, which takes one state key per ``feed_id``.
@@ -27,7 +31,7 @@ def monitor_ratings(feed: DataFrame, movies: DataFrame, folder: str, interval: s
     dated = valid_ratings(feed, movies).select("feed_id", "rating", utc_date("rated_at").alias("rated_day"))
     messages = dated.where("rated_day IS NOT NULL").dropDuplicates(["feed_id"])
     figures = messages.groupBy("rated_day").agg(F.count("*").alias("n_ratings"), *rating_aggregates())
-    return _keep_current(figures, folder, interval, large_state=True)
+    return _keep_current(figures, folder, interval, files.large_state(feed.sparkSession, state_partitions))
 
 
 def monitor_generations(calls: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -48,8 +52,10 @@ def current_figures(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/figures")
 
 
-def _keep_current(figures: DataFrame, folder: str, interval: str | None, large_state: bool = False) -> StreamingQuery:
+def _keep_current(
+    figures: DataFrame, folder: str, interval: str | None, settings: Mapping[str, str] = files.SMALL_STATE
+) -> StreamingQuery:
     def store(table: DataFrame, batch_id: int) -> None:
         parquet_overwrite(table, f"{folder}/figures")
 
-    return files.start(figures, folder, store, interval, "complete", large_state)
+    return files.start(figures, folder, store, interval, "complete", settings)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelmill.jobs.recommender import fit_and_recommend, published_model, train_and_publish
 from modelmill.operators.recommender import als
 from modelmill.operators.recommender.als import AlsSettings, als_fit
+from modelmill.operators.recommender.blocks import BLOCK_RATINGS
 from modelmill.operators.recommender.factors import load_factors, predict_ratings, regression_metrics
 from modelmill.plans import recommender, recommender_sql
 from modelmill.sources.tables import load_table
@@ -48,8 +49,9 @@ def test_the_fit_does_not_depend_on_row_order_or_task_count(low_rank, monkeypatc
         np.testing.assert_allclose(vector, expected[user], atol=1e-4)
 
 
-def test_a_large_partition_with_a_hot_movie_is_cut_into_blocks(spark):
-    n_users = als.BLOCK_RATINGS // 8
+def test_a_large_partition_with_a_hot_movie_is_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(als, "MIN_TASK_RATINGS", als.MAX_TASK_RATINGS)
+    n_users = 2 * BLOCK_RATINGS
     ratings = spark.range(n_users).selectExpr(
         "id AS user_id", "explode(array(0L, 1 + id % 50)) AS movie_id", "1 + id % 4 AS rating"
     )

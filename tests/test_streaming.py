@@ -86,6 +86,7 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
 
 
 def test_daily_rating_stats(spark, load, folder, run_with_crash):
+    settings = spark.conf.getAll
     run_with_crash("rating_feed", lambda feed: monitors.monitor_ratings(feed, load("movies"), folder))
     expected = [
         (date(1970, 1, 1), 2, 0.5, 5.0, 2.75, 4.5 / 2**0.5),
@@ -93,7 +94,7 @@ def test_daily_rating_stats(spark, load, folder, run_with_crash):
         (date(2020, 9, 13), 2, 2.25, 4.0, 3.125, 1.75 / 2**0.5),
     ]
     assert_same_rows(rows(monitors.current_figures(spark, folder)), expected)
-    assert [spark.conf.get(name, None) for name in files.STATE_ON_DISK] == [None, None]
+    assert spark.conf.getAll == settings
 
 
 def test_daily_generation_stats(spark, load, folder, run_with_crash):

@@ -93,6 +93,8 @@ def test_bit_vector_subsequence_equals_the_table(first, second):
 def test_worked_examples(table):
     schema = "model string, prediction string, reference_text string"
     assert rouge_l(table(schema, ("m", "A b c", "a c d e"), ("m", "x", ""))).first() == pytest.approx((2, 2 / 7))
+    inflected = table(schema, ("m", "cats running", "cat runs"))
+    assert [rouge_l(inflected, stem=stemmed).first().rouge_l for stemmed in (True, False)] == [1, 0]
     extremes = table(schema, ("same", "a b, c", "a b, c"), ("unrelated", "abc", "xyz"))
     assert rows(chrf(extremes, ["model"])) == [pytest.approx(("same", 1, 100)), ("unrelated", 1, 0)]
 
