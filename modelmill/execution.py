@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -15,7 +15,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,13 +41,12 @@ def ship_package(spark: SparkSession) -> None:
         # A package that is not a folder was given to --py-files, which has shipped it already.
         if spark.sparkContext in _shipped_to or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        # Spark serves the archive to every executor, late ones too, and removes its own folder on exit.
+        path = Path(SparkFiles.getRootDirectory()) / f"{package.name}-{uuid.uuid4().hex}.zip"
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.write(source, source.relative_to(package.parent))
-        path = storage.fresh_folder(spark, package.name) + ".zip"
-        storage.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(storage.full_uri(spark, path))
+        spark.sparkContext.addPyFile(str(path))
         _shipped_to.add(spark.sparkContext)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from modelmill.execution import cached
 from modelmill.operators import rating_profile, text_profile
 from modelmill.operators.columns import preview
 from modelmill.sources.parquet import write_tables
@@ -21,7 +22,9 @@ def profile_ratings(ratings: DataFrame, movies: DataFrame, folder: str) -> dict[
         "top_movies": rating_profile.top_items(ratings, movies),
         "top_genres": rating_profile.top_tags(movies),
     }
-    return write_tables(report, folder)
+    # The count per user is the only large shuffle, and two parts need it.
+    with cached(rating_profile.user_activity(ratings)):
+        return write_tables(report, folder)
 
 
 def profile_instructions(instructions: DataFrame, folder: str) -> dict[str, DataFrame]:

@@ -27,14 +27,20 @@ def rating_stats(ratings: DataFrame) -> DataFrame:
     return ratings.agg(*rating_aggregates())
 
 
+def user_activity(ratings: DataFrame) -> DataFrame:
+    """How many ``users`` gave each number of ``ratings``. From n ratings, that is under ``sqrt(2 * n)`` rows."""
+    per_user = ratings.groupBy("user_id").agg(F.count("*").alias("ratings"))
+    return per_user.groupBy("ratings").agg(F.count("*").alias("users"))
+
+
 def user_activity_stats(ratings: DataFrame) -> DataFrame:
     """One row: the numbers of users and ratings, and the fewest, most and mean ratings per user."""
-    return ratings.groupBy("user_id").count().selectExpr(
-        "count(*) AS n_users",
-        "coalesce(sum(count), 0) AS n_ratings",
-        "min(count) AS min_user_ratings",
-        "max(count) AS max_user_ratings",
-        "coalesce(avg(count), 0d) AS ratings_per_user",
+    return user_activity(ratings).selectExpr(
+        "coalesce(sum(users), 0) AS n_users",
+        "coalesce(sum(users * ratings), 0) AS n_ratings",
+        "min(ratings) AS min_user_ratings",
+        "max(ratings) AS max_user_ratings",
+        "coalesce(sum(users * ratings) / sum(users), 0d) AS ratings_per_user",
     )
 
 
@@ -87,8 +93,8 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
 
 def user_activity_buckets(ratings: DataFrame, cap: int = 200) -> DataFrame:
     """Users per number of ratings given. Those with more than ``cap`` share the bucket '<cap>+'."""
-    bucket = F.expr(f"if(count > {cap}, '{cap}+', string(count)) AS activity_bucket")
-    return ratings.groupBy("user_id").count().groupBy(bucket).agg(F.count("*").alias("n_users"))
+    bucket = F.expr(f"if(ratings > {cap}, '{cap}+', string(ratings)) AS activity_bucket")
+    return user_activity(ratings).groupBy(bucket).agg(F.sum("users").alias("n_users"))
 
 
 def attach_items(df: DataFrame, movies: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ USER_TERMS = {
 
 def user_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """The movies rated by the given users, who may repeat, with each user's total as ``n_seen``."""
-    history = ratings.select(PAIR).join(users.select("user_id").distinct(), "user_id", "left_semi")
+    # Spark splits a hot key only in a join whose sides come straight from a shuffle, and not from an aggregate.
+    distinct_users = materialize(users.select("user_id").distinct())
+    history = ratings.select(PAIR).join(distinct_users, "user_id", "left_semi")
     return rank_within(history, ["user_id"], ["movie_id"], probe=ratings).selectExpr(*PAIR, "group_size AS n_seen")
 
 
