@@ -21,6 +21,8 @@ from modelmill.sources.csv import parquet_to_csv
 from modelmill.sources.jdbc import KeyRanges, jdbc_scan
 from modelmill.sources.parquet import parquet_overwrite
 from modelmill.sources.tables import load_table
+from modelmill.streaming.files import read_file_stream
+from modelmill.streaming.upserts import upsert_rating_stream
 
 
 def query(spark: SparkSession, name: str, data: str, output: str = "") -> DataFrame:
@@ -40,19 +42,20 @@ def ingest_table(
     options_file: str = "",
     range_column: str = "",
     ranges: int = 16,
+    as_double: str = "",
 ) -> DataFrame:
     """Snapshot a database table and register it. Credentials come from a JSON file of JDBC options."""
     options = json.loads(Path(options_file).read_text()) if options_file else {}
     source = jdbc_scan(spark, url, table, KeyRanges(range_column, ranges) if range_column else None, **options)
-    return ingest.ingest_table(ingest.Snapshot(source, folder, table.rpartition(".")[2]), database)
+    casts = {name: "double" for name in as_double.split(",") if name}
+    return ingest.ingest_table(ingest.Snapshot(source, folder, table.rpartition(".")[2], casts), database)
 
 
 def export_csv(
     spark: SparkSession, source: str, destination: str, recursive: bool = False, sep: str = ",", encoding: str = "utf-8"
 ) -> None:
     """Convert a Parquet file or folder to a folder of CSV files."""
-    export = parquet_to_csv(spark, source, destination, recursive, sep, encoding)
-    print(f"{export.n_rows} rows, {export.n_columns} columns")
+    parquet_to_csv(spark, source, destination, recursive, sep, encoding)
 
 
 def load_csv(spark: SparkSession, movies: str, ratings: str, folder: str) -> DataFrame:
@@ -66,6 +69,13 @@ def merge_feed(spark: SparkSession, data: str, folder: str) -> DataFrame:
     return ingest.merge_feed(*tables, folder)["ratings"].groupBy("outcome").count()
 
 
+def follow_feed(spark: SparkSession, data: str, incoming: str, folder: str, interval: str = "") -> None:
+    """Upsert the feed files that arrive in a folder. Without an interval such as '1 minute', stop when caught up."""
+    ratings, movies = load_table(spark, data, "ratings"), load_table(spark, data, "movies")
+    feed = read_file_stream(spark, incoming, "rating_feed")
+    upsert_rating_stream(feed, ratings, movies, folder, interval).awaitTermination()
+
+
 def profile_ratings(spark: SparkSession, data: str, folder: str) -> DataFrame:
     """Write the profile of the rating matrix."""
     ratings, movies = load_table(spark, data, "ratings"), load_table(spark, data, "movies")
@@ -114,6 +124,7 @@ COMMANDS = (
     export_csv,
     load_csv,
     merge_feed,
+    follow_feed,
     profile_ratings,
     profile_instructions,
     train_recommender,

@@ -83,6 +83,7 @@ def spread(df: DataFrame) -> DataFrame:
     """Give idle cores a share of the rows before costly per-row work.
 
     This shuffles only an input of few, small files. One that already has a split per core is left alone.
+    Rows are dealt out in sorted order, so a recomputed row must be identical, down to the order in its arrays.
     """
     if df.isStreaming:
         return df

@@ -12,12 +12,10 @@ from modelmill.functions.text import or_empty, strip
 # The fixed texts of the format. A model only follows prompts that match the ones it was trained on.
 PREAMBLE_OPENING = "Below is an instruction"
 PREAMBLE = (
-    "Below is an instruction that describes a task. "
-    "Write a response that appropriately completes the request.\n\n"
+    "Below is an instruction that describes a task. Write a response that appropriately completes the request.\n\n"
 )
 SYSTEM_TEXT = (
-    "Below is an instruction that describes a task. "
-    "Write a response that appropriately completes the request. "
+    "Below is an instruction that describes a task. Write a response that appropriately completes the request. "
     "Answer helpfully; do not refuse general knowledge or lifestyle questions."
 )
 INSTRUCTION_HEADER = "### Instruction:"

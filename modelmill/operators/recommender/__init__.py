@@ -1,4 +1,4 @@
-"""A factor recommender: fitting it, listing each user's best movies, and judging the lists.
+"""A factor recommender: fitting it, listing each user's best movies, and measuring the lists.
 
 Rating tables here have ``user_id``, ``movie_id`` and ``rating``, with one row per user and movie.
 """

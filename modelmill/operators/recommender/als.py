@@ -1,10 +1,10 @@
 """Alternating least squares for a rating matrix that grows by users.
 
 Ratings are shuffled once, by user. In each iteration every task solves its own users against the broadcast
-movie vectors and adds up its share of the movies' normal equations. Those sums have the size of the catalog,
-so neither ratings nor user vectors move again, and a movie with a third of all ratings costs no more than any
-other. MLlib's ALS would gather such a movie's ratings in one task; it takes over only where the catalog is
-too large to broadcast.
+movie vectors and adds up its share of the movies' normal equations. Only those sums, which have the size of the
+catalog, are shuffled to solve the movies. Neither ratings nor user vectors move again, and a movie with a third
+of all ratings costs no more than any other. MLlib's ALS would gather such a movie's ratings in one task; it takes
+over only where the catalog is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from modelmill.sources.tables import SCHEMAS, inline_table
 
 # At rank 16, the equations of this many movies take about 220 MB in a task.
 MAX_BROADCAST_MOVIES = 200_000
+MIN_TASKS = 4
 MIN_TASK_RATINGS = 100_000
 MAX_TASK_RATINGS = 8_000_000
 # Coordinate-descent sweeps per solve: few while iterating, and enough to converge in the last one.
@@ -84,7 +85,7 @@ def als_fit(
     movie_ids = np.sort(catalog["movie_id"].to_numpy()).astype(np.int64)
     n_ratings = catalog["count"].to_numpy().sum()
     to_keep_busy = min(task_slots(spark), math.ceil(n_ratings / MIN_TASK_RATINGS))
-    tasks = max(1, to_keep_busy, math.ceil(n_ratings / MAX_TASK_RATINGS))
+    tasks = max(MIN_TASKS, to_keep_busy, math.ceil(n_ratings / MAX_TASK_RATINGS))
     # A shuffle on the plain id could be dropped after a join on it, which Spark may then split for skew.
     by_user = ratings.repartition(tasks, F.xxhash64("user_id")).sortWithinPartitions("user_id")
     with cached(map_batches(by_user, lambda batches: pack_blocks(batches, movie_ids), BLOCK_SCHEMA)) as blocks:
@@ -101,7 +102,7 @@ def _fit_blocks(blocks: DataFrame, movie_ids: np.ndarray, settings: AlsSettings)
     noise = np.random.default_rng(settings.seed).uniform(0.9, 1.1, (len(movie_ids), settings.rank))
     vectors = (math.sqrt(rating_sum / counts.sum() / settings.rank) * noise).astype(np.float32)
     for _ in range(settings.iterations):
-        vectors = _solve(_movie_equations(blocks, vectors, settings), np.maximum(counts, 1), settings, MOVIE_SWEEPS)
+        vectors = _next_movie_vectors(blocks, vectors, settings)
 
     def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpack_blocks(batches):
@@ -127,22 +128,25 @@ def _rating_totals(blocks: DataFrame, n_movies: int) -> tuple[np.ndarray, float]
     return totals[:-1], totals[-1]
 
 
-def _movie_equations(blocks: DataFrame, vectors: np.ndarray, settings: AlsSettings) -> np.ndarray:
-    """One scan that solves all users and sums the movies' equations. Only their upper halves travel."""
-    shape = (len(vectors), settings.rank, settings.rank + 1)
-    rows, columns = np.triu_indices(settings.rank, m=settings.rank + 1)
+def _next_movie_vectors(blocks: DataFrame, vectors: np.ndarray, settings: AlsSettings) -> np.ndarray:
+    """One iteration. Per movie, a task sends the upper half of its symmetric equations, and its count last."""
+    size = settings.rank + 1
+    rows, columns = np.triu_indices(size)
+    place = np.zeros((size, size), np.int64)
+    place[rows, columns] = place[columns, rows] = np.arange(len(rows))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(shape, np.float32)
+        total = np.zeros((len(vectors), size, size), np.float32)
         for block in unpack_blocks(batches):
             users = _solve(block.user_equations(vectors), block.user_counts, settings, USER_SWEEPS)
-            total[block.movies] += block.movie_equations(users)
+            total[block.movies, :-1] += block.movie_equations(users)
+            total[block.movies, -1, -1] += block.movie_counts
         return total[:, rows, columns]
 
-    place = np.zeros((settings.rank + 1, settings.rank + 1), np.int64)
-    place[rows, columns] = place[columns, rows] = np.arange(len(rows))
-    halves = sum_partitions(blocks, add_up, (len(vectors), len(rows)), np.float32)
-    return halves.astype(np.float32)[:, place[:-1]]
+    def solve_movies(sums: np.ndarray) -> np.ndarray:
+        return _solve(sums.astype(np.float32)[:, place[:-1]], np.maximum(sums[:, -1], 1), settings, MOVIE_SWEEPS)
+
+    return sum_partitions(blocks, add_up, (len(vectors), len(rows)), solve_movies).astype(np.float32)
 
 
 def _solve(equations: np.ndarray, counts: np.ndarray, settings: AlsSettings, sweeps: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Judging recommendation lists against what users went on to rate.
+"""Measuring recommendation lists against what users went on to rate.
 
 The metrics read *hit lists*: one row per user with the ranked ``movie_ids`` and their ``scores``, the
 ``hit_ranks`` at which test movies appear, and ``n_relevant``, the user's number of test rows. All three
@@ -84,7 +84,7 @@ def ranked_rows(lists: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def judge_candidates(candidates: DataFrame, split: DataFrame, k: int) -> DataFrame:
+def hit_lists_by_join(candidates: DataFrame, split: DataFrame, k: int) -> DataFrame:
     """Hit lists from any table of scored user and movie pairs, by joins alone. Train movies are removed."""
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     trained = candidates.join(train.select("user_id").distinct(), "user_id", "left_semi")
@@ -95,7 +95,7 @@ def judge_candidates(candidates: DataFrame, split: DataFrame, k: int) -> DataFra
     )
 
 
-def judge_lists(lists: DataFrame) -> DataFrame:
+def hit_lists_from_sets(lists: DataFrame) -> DataFrame:
     """Hit lists from lists that already carry their user's ``relevant_movies``, without a shuffle."""
     ranks = "transform(array_intersect(movie_ids, relevant_movies), hit -> int(array_position(movie_ids, hit)))"
     return lists.selectExpr("user_id", "movie_ids", "scores", f"{ranks} AS hit_ranks", "n_relevant")
@@ -110,7 +110,7 @@ def popularity_hit_lists(split: DataFrame, k: int = max(REPORT_KS), pool: int =
     sets = user_item_sets(split, keep=f"movie_id IN ({ids})").where("n_relevant > 0")
     unseen = f"array_except(slice(array({ids}), 1, {k} + size(seen_movies)), seen_movies)"
     offered = {"movie_ids": F.expr(f"slice({unseen}, 1, {k})"), "scores": F.lit(None).cast("array<double>")}
-    return judge_lists(sets.withColumns(offered))
+    return hit_lists_from_sets(sets.withColumns(offered))
 
 
 def running_precision(hit_lists: DataFrame) -> DataFrame:

@@ -21,12 +21,7 @@ from modelmill.operators.columns import with_defaults
 from modelmill.operators.rating_profile import attach_items
 from modelmill.operators.recommender import ranking
 from modelmill.operators.recommender.factors import FactorModel
-from modelmill.operators.recommender.search import (
-    MAX_CATALOG_VALUES,
-    MovieMatrix,
-    blocked_search,
-    broadcast_search,
-)
+from modelmill.operators.recommender.search import MAX_CATALOG_VALUES, MovieMatrix, blocked_search, broadcast_search
 
 DEFAULT_K = 10
 RANKED_COLUMNS = ["user_id", "rank", "movie_id", "score"]
@@ -87,7 +82,7 @@ def recommend_unseen(
         ranked = ranking.top_k_per_user(ranking.exclude_seen(candidates, history), n)
     else:
         scorable = history.join(F.broadcast(model.movies.select("movie_id")), "movie_id", "left_semi")
-        seen = scorable.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen_movies"))
+        seen = scorable.groupBy("user_id").agg(F.sort_array(F.collect_list("movie_id")).alias("seen_movies"))
         asking = model.users.join(seen, "user_id", "left").withColumn("k", F.lit(n))
         ranked = ranking.ranked_rows(broadcast_search(asking, matrix))
     return attach_items(ranked.select(RANKED_COLUMNS), movies)
@@ -105,12 +100,12 @@ def factor_hit_lists(
     matrix = MovieMatrix.if_small(model, max_values)
     if matrix is None:
         candidates = recommend_candidates(model, pool, split.where("split = 'test'"), max_values)
-        return ranking.judge_candidates(candidates, split, k)
+        return ranking.hit_lists_by_join(candidates, split, k)
 
     scorable = F.broadcast(model.movies.selectExpr("movie_id", "true AS _is_scorable"))
     sets = ranking.user_item_sets(split.join(scorable, "movie_id", "left"), keep="_is_scorable")
     asking = sets.where("n_relevant > 0").join(model.users, "user_id").withColumn("k", F.lit(k))
-    return ranking.judge_lists(broadcast_search(asking, matrix, pool))
+    return ranking.hit_lists_from_sets(broadcast_search(asking, matrix, pool))
 
 
 def shortlisted(

@@ -2,7 +2,7 @@
 
 A batch appends its valid rows to ``changes``, at a cost that depends on the batch alone. Readers get the newest
 ``snapshots`` entry with the later changes upserted. Every so often that result is stored as the next snapshot,
-numbered by the first batch it does not include.
+numbered by the first batch it does not include. Nothing older is read again, so it can be expired.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """One row per user and movie, with the ``feed_id`` that set it or null for an original rating."""
     newest = files.finished_batches(spark, f"{folder}/snapshots")[-1]
     snapshot = spark.read.schema(TABLE_SCHEMA).parquet(files.batch_path(f"{folder}/snapshots", newest))
+    if newest not in files.finished_batches(spark, f"{folder}/changes"):
+        return snapshot
     changes = files.read_batches(spark, f"{folder}/changes", TABLE_SCHEMA, first=newest)
     return upsert_ratings(snapshot, changes).drop("outcome")
 

@@ -145,7 +145,7 @@ ROWS = {
         (i, f"model-{i % 2}", MIDNIGHT + timedelta(hours=i), *verdict)
         for i, *verdict in zip(range(70), cycle([0, 1, 1, None, 0]), cycle([1, 0, None]), cycle(SCORES))
     ]
-    + [(100, "one-class", MIDNIGHT, 0, 0, 0.3), (101, "unjudged", MIDNIGHT, None, 1, None)],
+    + [(100, "one-class", MIDNIGHT, 0, 0, 0.3), (101, "unconfirmed", MIDNIGHT, None, 1, None)],
     "model_runs": [
         (f"run-{i}", f"study-{i % 2}", name, kind, status, MIDNIGHT + timedelta(i % 3), f1, 0.99, None, NAN)
         for i, name, kind, status, f1 in zip(

@@ -50,6 +50,7 @@ def test_the_fit_does_not_depend_on_row_order_or_task_count(low_rank, monkeypatc
 
 
 def test_a_large_partition_with_a_hot_movie_is_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(als, "MIN_TASKS", 1)
     monkeypatch.setattr(als, "MIN_TASK_RATINGS", als.MAX_TASK_RATINGS)
     n_users = 2 * BLOCK_RATINGS
     ratings = spark.range(n_users).selectExpr(

@@ -17,10 +17,10 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_a_query_result_is_written_and_exported(small, tmp_path, capsys):
+def test_a_query_result_is_written_and_exported(small, tmp_path, caplog):
     cli.main(["query", "top_genres", small, "--output", str(tmp_path / "genres")])
     cli.main(["export-csv", str(tmp_path), str(tmp_path / "csv"), "--recursive", "--sep", ";"])
-    assert capsys.readouterr().out.endswith("12 rows, 3 columns\n")
+    assert "Exported 12 rows and 3 columns" in caplog.text
     assert next((tmp_path / "csv").glob("*.csv")).read_text().startswith("genre;rank;n_mentions\n")
 
 

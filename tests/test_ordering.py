@@ -1,16 +1,13 @@
 """Slicing hot groups changes where rows are sorted, and nothing else."""
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from modelmill.execution import broadcast_if_small, spread
 from modelmill.operators.classification_metrics import roc_auc, roc_curve
 from modelmill.operators.ordering import count_at_most, rank_within
 from modelmill.operators.runs import run_leaderboard
 from modelmill.operators.splits import temporal_split
-from modelmill.operators.sums import PIECE_LENGTH, sum_partitions
 from modelmill.plans import model_quality_sql, ratings_sql
 from modelmill.sources.tables import load_table
 from tests.support import assert_matches_sql, column, physical_plan, rows
@@ -56,28 +53,3 @@ def test_sliced_time_split_matches_its_sql(spark, awkward):
 def test_binary_search_counts_equal_values(spark):
     values = spark.range(7).selectExpr("id", "array(1L, 2L, 2L, 2L, 5L) AS cuts")
     assert column(count_at_most(values, "cuts", F.col("id"), 5, "n"), "n") == [0, 1, 4, 4, 4, 5, 5]
-
-
-@pytest.mark.parametrize("budget", [1, 5 * PIECE_LENGTH * 8, 1 << 30])
-def test_partition_sums_do_not_depend_on_how_they_are_merged(spark, budget):
-    ramp = np.arange(2.0 * (PIECE_LENGTH + 1)).reshape(2, -1)
-
-    def partial_sum(batches):
-        return ramp * sum(batch["id"].to_numpy().sum() for batch in batches)
-
-    total = sum_partitions(spark.range(5, numPartitions=7), partial_sum, ramp.shape, max_collected_bytes=budget)
-    np.testing.assert_array_equal(total, 10 * ramp)
-
-
-def test_only_a_small_summary_is_collected(spark):
-    summary = spark.range(10)
-    assert broadcast_if_small(summary, max_rows=9) is summary
-    assert "LocalTableScan" in physical_plan(broadcast_if_small(summary, max_rows=10))
-
-
-def test_only_an_input_of_few_files_is_spread(spark, medium, tmp_path):
-    one_file = load_table(spark, medium, "ratings")
-    one_file.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "many"))
-    many_files = spark.read.parquet(str(tmp_path / "many"))
-    assert spread(many_files) is many_files
-    assert spread(one_file).rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)

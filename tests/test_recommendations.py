@@ -98,7 +98,7 @@ def test_ranking_metrics_of_a_worked_example(spark, table):
     candidates = [(user, movie, -float(i)) for user, movies in listed.items() for i, movie in enumerate([0, *movies])]
     tests = [(1, 1), (1, 3), (1, 8), (1, 9), (2, 7), (3, 1)]
     split = [(1, 0, "train"), (2, 0, "train"), *[(*pair, "test") for pair in tests]]
-    hit_lists = ranking.judge_candidates(
+    hit_lists = ranking.hit_lists_by_join(
         table("user_id int, movie_id int, score double", *candidates),
         table("user_id int, movie_id int, split string", *split),
         k=3,

@@ -110,7 +110,7 @@ def test_daily_classifier_quality(spark, load, folder, run_with_crash):
     expected = binary_metrics(entries, ["model_name", "scored_day"]).drop("pos_precision", "pos_recall")
     figures = monitors.current_figures(spark, folder)
     assert_same_rows(rows(figures.where("accuracy IS NOT NULL"), *expected.columns), rows(expected))
-    assert rows(figures.where("model_name = 'unjudged'"), "n_entries", "accuracy", "pos_f1") == [(1, None, 0)]
+    assert rows(figures.where("model_name = 'unconfirmed'"), "n_entries", "accuracy", "pos_f1") == [(1, None, 0)]
 
 
 def test_each_request_is_answered_once(spark, load, folder, run_with_crash):
