@@ -104,6 +104,12 @@ def test_curved_boundaries_separate_held_out_spells(spark, medium, query):
     assert accuracy(test).first().accuracy >= 0.9 and roc_auc(test).first().roc_auc >= 0.92
 
 
+def test_the_svm_converges_when_the_loss_dwarfs_the_penalty_as_on_a_huge_table(spark, medium):
+    samples = load_table(spark, medium, "spell_samples")
+    model = TRAINERS["svm"](samples, FEATURES, penalty=1e6)
+    assert accuracy(batch_predict(model, samples)).first().accuracy >= 0.94
+
+
 @settings(deadline=None, max_examples=60)
 @given(seed=st.integers(0, 10**6), n=st.integers(1, 600), width=st.integers(1, 4), k=st.integers(1, 7))
 def test_tree_search_equals_brute_force(seed, n, width, k):
