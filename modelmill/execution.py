@@ -29,6 +29,7 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 MIN_TASK_BYTES = 128 * 1024
 FILE_SPLIT_BYTES = 128 * 1024 * 1024
 MAX_BROADCAST_ROWS = 10_000
+WAVES = 4
 
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -97,6 +98,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if tasks > max(len(files), size // FILE_SPLIT_BYTES) else df
 
 
+def in_few_waves(df: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, down to a few per core.
+
+    Use it before a step that emits a sizeable summary per task, such as a sketch. The number of summaries to
+    merge then follows the size of the cluster and not that of the input.
+    """
+    spark = df.sparkSession
+    return df.coalesce(WAVES * max(task_slots(spark), shuffle_partitions(spark)))
+
+
 def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of ``df``, or ``None`` if there are more than ``max_rows``."""
     table = df.limit(max_rows + 1).toArrow()

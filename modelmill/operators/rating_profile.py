@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelmill.execution import in_few_waves
 from modelmill.functions.numeric import utc_date
 from modelmill.operators.ordering import top_ranked
 
@@ -67,7 +68,7 @@ def approx_matrix_summary(ratings: DataFrame) -> DataFrame:
 
     Only sketches are shuffled. The overall row merges the yearly ones, so a user counts once in it.
     """
-    yearly = ratings.groupBy(F.year(utc_date("rated_at")).alias("year")).agg(
+    yearly = in_few_waves(ratings).groupBy(F.year(utc_date("rated_at")).alias("year")).agg(
         F.count("*").alias("n_ratings"),
         F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"),
         F.hll_sketch_agg("movie_id", SKETCH_BITS).alias("movies"),

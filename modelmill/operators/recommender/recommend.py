@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.arrays import matrix_of_lists
 from modelmill.execution import materialize
-from modelmill.functions.draws import DEFAULT_SEED, random_bits
+from modelmill.functions.draws import DEFAULT_SEED, uniform
 from modelmill.operators.columns import with_defaults
 from modelmill.operators.rating_profile import attach_items
 from modelmill.operators.recommender import ranking
@@ -112,21 +111,26 @@ def shortlisted(
     model: FactorModel,
     n: int = DEFAULT_K,
     min_recall: float = 0.97,
-    sample_users: int = 6000,
+    sample_users: int = 3000,
     seed: int = DEFAULT_SEED,
 ) -> FactorModel:
     """The model cut down to the movies that make anyone's top ``n``, as far as a sample of users tells.
 
     Few movies ever win, so searching only those is much cheaper and nearly exact. Half of the sample proposes
     the shortlist and the other half tests it. Unless it holds ``min_recall`` of their best movies, and half
-    of those of all but one user in a thousand, the model is returned whole.
+    of those of all but one user in a thousand, the model is returned whole, as it is for very few users.
     """
-    sample = model.users.orderBy(random_bits("shortlist", seed, "user_id")).limit(sample_users)
-    lists = factor_top_k(sample.select("user_id"), model, n).select("user_id", "movie_ids").toArrow()
-    winners = matrix_of_lists(lists.sort_by("user_id")["movie_ids"])
-    if lists.num_rows == sample_users and winners.size:
-        recall = np.isin(winners[1::2], winners[::2]).mean(axis=1)
-        if recall.mean() < min_recall or (recall < 0.5).mean() > 0.001:
-            return model
+    share = sample_users / max(model.users.count(), 1)
+    if share >= 1:
+        return model
+    sample = replace(model, users=model.users.where(uniform("shortlist", seed, "user_id") < share))
+    best = recommend_candidates(sample, n).toArrow().sort_by("user_id")
+    n_sampled = len(best["user_id"].unique())
+    if n_sampled < 2:
+        return model
+    winners = best["movie_id"].to_numpy().reshape(n_sampled, -1)
+    recall = np.isin(winners[1::2], winners[::2]).mean(axis=1)
+    if recall.mean() < min_recall or (recall < 0.5).mean() > 0.001:
+        return model
     shortlist = model.movies.sparkSession.createDataFrame(pa.table({"movie_id": np.unique(winners)}))
     return replace(model, movies=model.movies.join(F.broadcast(shortlist), "movie_id", "left_semi"))

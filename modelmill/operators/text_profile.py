@@ -29,8 +29,6 @@ PROFILE_QUANTILES = (
     ("text_len_median", "full_text", 50),
     ("output_len_p95", "output_text", 95),
 )
-# An estimated quantile is off by at most the inverse of this, as a share of the records.
-SKETCH_ACCURACY = 40_000
 
 
 def text_lengths(
@@ -62,26 +60,15 @@ def top_words(df: DataFrame, n: int = 25, column: str = "instruction") -> DataFr
 
 
 def length_quantiles(
-    df: DataFrame,
-    percents: Sequence[int] = (50, 95, 99),
-    fields: Sequence[str] = TEXT_FIELDS,
-    exact: bool = True,
+    df: DataFrame, percents: Sequence[int] = (50, 95, 99), fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
     """Per field and ``pct``, the smallest ``length`` that at least so many percent of the records keep to."""
-    if exact:
-        return (
-            _length_counts(df, fields)
-            .withColumn("pct", F.explode(F.lit(list(percents))))
-            .where("100 * n_at_most >= pct * n_all")
-            .groupBy("field_name", "pct")
-            .agg(F.min("length").alias("length"), F.max("n_all").alias("n_records"))
-        )
-    estimates = F.percentile_approx("length", [percent / 100 for percent in percents], SKETCH_ACCURACY)
     return (
-        _lengths(df, fields)
-        .groupBy("field_name")
-        .agg(F.lit(list(percents)).alias("pct"), estimates.alias("length"), F.count("*").alias("n_records"))
-        .selectExpr("field_name", "inline(arrays_zip(pct, length))", "n_records")
+        _length_counts(df, fields)
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where("100 * n_at_most >= pct * n_all")
+        .groupBy("field_name", "pct")
+        .agg(F.min("length").alias("length"), F.max("n_all").alias("n_records"))
     )
 
 
@@ -123,13 +110,10 @@ def text_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def _lengths(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    lengths = df.select(*[F.length(or_empty(field)).alias(field) for field in fields])
-    return lengths.unpivot([], list(fields), "field_name", "length")
-
-
 def _length_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return _lengths(df, fields).groupBy("field_name", "length").count().selectExpr(
+    lengths = df.select(*[F.length(or_empty(field)).alias(field) for field in fields])
+    counts = lengths.unpivot([], list(fields), "field_name", "length").groupBy("field_name", "length").count()
+    return counts.selectExpr(
         "*",
         "sum(count) OVER (PARTITION BY field_name ORDER BY length) AS n_at_most",
         "sum(count) OVER (PARTITION BY field_name) AS n_all",

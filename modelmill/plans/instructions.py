@@ -64,9 +64,8 @@ def length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same percentiles from a sketch, off by at most one record in ten thousand."""
-    estimates = text_profile.length_quantiles(_corpus(spark, data_dir), exact=False)
-    return estimates.withColumnRenamed("length", "approx_len")
+    """The same percentiles for callers who allow an error. There is none: exact counts cost less than a sketch."""
+    return length_quantiles(spark, data_dir).withColumnRenamed("length", "approx_len")
 
 
 def top_instruction_words(spark: SparkSession, data_dir: str) -> DataFrame:

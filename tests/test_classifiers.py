@@ -110,6 +110,13 @@ def test_the_svm_converges_when_the_loss_dwarfs_the_penalty_as_on_a_huge_table(s
     assert accuracy(batch_predict(model, samples)).first().accuracy >= 0.94
 
 
+@pytest.mark.parametrize("kind", ["logistic", "svm"])
+@pytest.mark.parametrize("share", [0.1, 0.9])
+def test_constant_features_score_the_class_balance(spark, kind, share):
+    samples = spark.range(1000).selectExpr("0.1d AS x", f"int(id < {1000 * share}) AS label")
+    assert TRAINERS[kind](samples, ["x"]).score(samples).first().score == pytest.approx(share, abs=0.01)
+
+
 @settings(deadline=None, max_examples=60)
 @given(seed=st.integers(0, 10**6), n=st.integers(1, 600), width=st.integers(1, 4), k=st.integers(1, 7))
 def test_tree_search_equals_brute_force(seed, n, width, k):

@@ -36,12 +36,12 @@ def test_empty_input_share_rounds_halves_to_even(spark, n_empty, percent):
     assert text_profile.text_profile(corpus).first().empty_input_pct == percent
 
 
-def test_estimated_quantiles_keep_to_their_rank_error(spark):
+def test_quantiles_of_many_partitions_have_no_rank_error(spark):
     n = 120_000
     texts = spark.range(n, numPartitions=6).selectExpr(f"repeat('x', int(id * 7919 % {n} div 100)) AS text")
-    for _, percent, length, n_records in rows(text_profile.length_quantiles(texts, fields=["text"], exact=False)):
+    for _, percent, length, n_records in rows(text_profile.length_quantiles(texts, fields=["text"])):
         first, last = 100 * length + 1, 100 * length + 100
-        assert n_records == n and first - 13 <= n * percent / 100 <= last + 13
+        assert n_records == n and first <= n * percent / 100 <= last
 
 
 def test_estimated_quantiles_of_small_tables(spark, medium, empty):

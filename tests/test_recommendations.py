@@ -139,7 +139,7 @@ def test_a_shortlist_that_fails_its_check_is_not_used(spark):
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
-def test_a_sample_of_all_users_gives_exact_lists(spark, request, tables):
+def test_very_few_users_get_exact_lists(spark, request, tables):
     folder = request.getfixturevalue(tables)
     lists = recommender.approx_top_recommendations(spark, folder)
     assert_matches_sql(lists, recommender_sql.TOP_RECOMMENDATIONS, folder)
