@@ -64,7 +64,7 @@ def length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same percentiles for callers who allow an error. There is none: exact counts cost less than a sketch."""
+    """Length percentiles for callers who allow an error. There is none: exact counts cost less than a sketch."""
     return length_quantiles(spark, data_dir).withColumnRenamed("length", "approx_len")
 
 

@@ -31,7 +31,7 @@ def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That area to within 0.002, without sorting or shuffling the log."""
+    """Each classifier's ROC area to within 0.002, without sorting or shuffling the log."""
     return classification_metrics.approx_roc_auc(load_table(spark, data_dir, "score_log"), BY_MODEL)
 
 

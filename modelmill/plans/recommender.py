@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelmill.jobs import recommender
 from modelmill.operators.recommender import ranking, recommend
@@ -65,11 +66,20 @@ def ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popularity_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same figures when everyone is offered the most rated movies: the bar that a model has to clear."""
+    """Ranking quality when everyone is offered the most rated movies: the bar that a model has to clear."""
     hit_lists = ranking.popularity_hit_lists(ratings_time_split(spark, data_dir))
     return ranking.ranking_report(hit_lists, load_table(spark, data_dir, "movies"))
 
 
+def served_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality of the lists that requests were sent, in which rated movies take up places."""
+    requests = load_table(spark, data_dir, "rec_requests").fillna(recommend.DEFAULT_K, "k")
+    longest = requests.groupBy("user_id").agg(F.max("k").alias("k"))
+    served = ranking.ranked_rows(recommend.factor_top_k(longest, _stored_model(spark, data_dir)))
+    hit_lists = ranking.hit_lists_by_join(served, ratings_time_split(spark, data_dir), max(ranking.REPORT_KS))
+    return ranking.ranking_report(hit_lists, load_table(spark, data_dir, "movies"))
+
+
 def fit_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-negative vectors for every user and rated movie, fitted on all ratings and read back from storage."""
     model = als_fit(load_table(spark, data_dir, "ratings"))

@@ -88,3 +88,13 @@ WITH {TIME_SPLIT_TABLES}, candidates AS ({FACTOR_CANDIDATES}), {HITS_OF_CANDIDAT
 POPULARITY_BASELINE_REPORT = f"""
 WITH {TIME_SPLIT_TABLES}, candidates AS ({POPULAR_CANDIDATES}), {HITS_OF_CANDIDATES}, {METRICS_OF_HITS}
 """
+
+SERVED_RANKING_REPORT = f"""
+WITH {TIME_SPLIT_TABLES},
+candidates AS (
+    SELECT DISTINCT user_id, movie_id, score, n_relevant
+    FROM ({ANSWER_RECOMMENDATION_REQUESTS}) JOIN test_users USING (user_id)
+    WHERE rank > 0
+),
+{HITS_OF_CANDIDATES}, {METRICS_OF_HITS}
+"""
