@@ -80,6 +80,17 @@ def running_totals(
     )
 
 
+def count_at_most(df: DataFrame, sorted_values: str, value: Column, max_length: int, output: str) -> DataFrame:
+    """Add the number of elements of a sorted array column that are at most ``value``, by binary search."""
+    found = F.col(output)
+    df = df.withColumn(output, F.lit(0))
+    for bit in reversed(range(max_length.bit_length())):
+        stride = 1 << bit
+        is_reached = F.get(sorted_values, found + (stride - 1)) <= value
+        df = df.withColumn(output, F.when(is_reached, found + stride).otherwise(found))
+    return df
+
+
 def _window_sums(
     measures: Mapping[str, Column | str], keys: Sequence[str], order: Sequence[Column | str]
 ) -> dict[str, Column]:
@@ -102,19 +113,19 @@ def _slice_hot_groups(
     df: DataFrame, probe: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_rows: int
 ) -> DataFrame | None:
     """``df`` with ``_group``, ``_is_hot`` and ``_slice``; ``None`` if no group fills two slices."""
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    if probe.sample(step / slice_rows, seed=0).groupBy(*keys).count().where(f"count >= {2 * step}").isEmpty():
+    sample, per_slice = _sample(probe, slice_rows)
+    if sample.groupBy(*keys).count().where(f"count >= {2 * per_slice}").isEmpty():
         return None
 
     # Slices grow with the table, so the sample and the cuts depend on the partition count and not on the data.
-    slice_rows = max(slice_rows, probe.count() // (SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)))
+    max_slices = SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    sample, per_slice = _sample(probe, max(slice_rows, probe.count() // max_slices))
     order_value = F.struct(*order)
     hot_groups = (
-        probe.sample(step / slice_rows, seed=0)
-        .groupBy(_group(keys).alias("_group"))
+        sample.groupBy(_group(keys).alias("_group"))
         .agg(F.sort_array(F.collect_list(order_value)).alias("sample"))
-        .where(f"size(sample) >= {2 * step}")
-        .selectExpr("_group", f"filter(sample, (value, i) -> i > 0 AND i % {step} = 0) AS _cuts")
+        .where(f"size(sample) >= {2 * per_slice}")
+        .selectExpr("_group", f"filter(sample, (value, i) -> i > 0 AND i % {per_slice} = 0) AS _cuts")
     )
     cuts = hot_groups.toArrow()
     if cuts.num_rows == 0:
@@ -129,12 +140,7 @@ def _slice_hot_groups(
     return count_at_most(sliced, "_cuts", order_value, most_cuts, "_slice").drop("_cuts")
 
 
-def count_at_most(df: DataFrame, sorted_values: str, value: Column, max_length: int, output: str) -> DataFrame:
-    """Add the number of elements of a sorted array column that are at most ``value``, by binary search."""
-    found = F.col(output)
-    df = df.withColumn(output, F.lit(0))
-    for bit in reversed(range(max_length.bit_length())):
-        stride = 1 << bit
-        is_reached = F.get(sorted_values, found + (stride - 1)) <= value
-        df = df.withColumn(output, F.when(is_reached, found + stride).otherwise(found))
-    return df
+def _sample(df: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
+    """A sample, and how many of its rows stand for one slice."""
+    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    return df.sample(fraction=per_slice / slice_rows, seed=0), per_slice
