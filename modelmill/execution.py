@@ -29,6 +29,7 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 MIN_TASK_BYTES = 128 * 1024
 FILE_SPLIT_BYTES = 128 * 1024 * 1024
 MAX_BROADCAST_ROWS = 10_000
+MAX_CONCURRENT_ACTIONS = 16
 WAVES = 4
 
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
@@ -126,6 +127,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 def run_concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark actions together, so that one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         futures = {key: pool.submit(inheritable_thread_target(spark)(run)) for key, run in actions.items()}
         return {key: future.result() for key, future in futures.items()}

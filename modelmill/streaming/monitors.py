@@ -19,6 +19,7 @@ from modelmill.operators.rating_profile import rating_aggregates
 from modelmill.operators.text_metrics import completion_aggregates
 from modelmill.sources.parquet import parquet_overwrite
 from modelmill.streaming import files
+from modelmill.streaming.redeliveries import first_deliveries
 
 
 def monitor_ratings(
@@ -29,7 +30,7 @@ def monitor_ratings(
     A message counts once however late its copies come, which takes one state key per ``feed_id``.
     """
     dated = valid_ratings(feed, movies).select("feed_id", "rating", utc_date("rated_at").alias("rated_day"))
-    messages = dated.where("rated_day IS NOT NULL").dropDuplicates(["feed_id"])
+    messages = first_deliveries(dated.where("rated_day IS NOT NULL"), "feed_id")
     figures = messages.groupBy("rated_day").agg(F.count("*").alias("n_ratings"), *rating_aggregates())
     return _keep_current(figures, folder, interval, files.large_state(feed.sparkSession, state_partitions))
 
