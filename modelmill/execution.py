@@ -74,6 +74,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism
 
 

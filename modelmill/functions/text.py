@@ -24,6 +24,7 @@ def or_empty(text: Column | str) -> Column:
 
 
 def strip(text: Column | str) -> Column:
+    """The text without Unicode white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 

@@ -54,6 +54,7 @@ def pack_blocks(batches: Iterable[pa.RecordBatch], movie_ids: np.ndarray) -> Ite
 
 
 def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[RatingBlock]:
+    """The blocks in the rows that :func:`pack_blocks` made."""
     for batch in batches:
         for row in zip(*batch.columns):
             yield RatingBlock(*(values.values.to_numpy() for values in row))

@@ -20,6 +20,7 @@ def trimmed(rows: str) -> str:
 
 
 def refuses(text: str, own_phrase: str) -> str:
+    """The condition that ``text`` holds a common refusal phrase or ``own_phrase``."""
     phrases = (
         r"i[''’]?m sorry|(i cannot|i can[''’]t|as an ai)([^\pL\pN_]|\z)|outside of my area|programming-related"
         f"|only answer questions related to computer science|{own_phrase}"

@@ -8,6 +8,7 @@ MARKER = "'### Response:\n'"
 
 
 def stripped(text: str) -> str:
+    """The expression for ``text`` without Unicode white space at either end."""
     return rf"regexp_replace({text}, '\A{SPACE}+|{SPACE}+\z', '', 'g')"
 
 
@@ -22,6 +23,7 @@ def sections_of(text: str) -> str:
 
 
 def prompt_of(instruction: str, material: str) -> str:
+    """The expression for the prompt of a stripped instruction and input."""
     return f"""'{PREAMBLE}### Instruction:\n' || {instruction} || '\n\n'
                || CASE WHEN {material} = '' THEN '' ELSE '### Input:\n' || {material} || '\n\n' END || {MARKER}"""
 

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 READ_ONLY_SIGNS = ("safemodeexception", "safe mode", "read-only file system")
 # How the names begin that a finished or interrupted Spark write leaves in its folder.
 SPARK_OUTPUT_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging", "__magic")
+# Streams tell a finished folder by its _SUCCESS file, which some clusters turn off by default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def parquet_scan(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -36,7 +38,7 @@ def parquet_overwrite(
 ) -> DataFrame:
     """Replace the snapshot at ``path``, in at most ``files`` files, and return it as read back."""
     check_replaceable(df, path)
-    writer = (df.coalesce(files) if files else df).write.mode("overwrite")
+    writer = (df.coalesce(files) if files else df).write.mode("overwrite").options(**MARK_SUCCESS)
     retry_while_read_only(partial(writer.parquet, path), attempts, pause_seconds)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -79,9 +79,10 @@ def test_the_table_is_readable_before_any_batch(spark, load, folder, tmp_path):
 
 
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
-    files.append_batch(spark.range(2), str(tmp_path), 0)
-    unfinished = spark.range(5, 7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(files.batch_path(str(tmp_path), 1))
+    unmarking = spark.newSession()
+    unmarking.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    files.append_batch(unmarking.range(2), str(tmp_path), 0)
+    unmarking.range(5, 7).write.parquet(files.batch_path(str(tmp_path), 1))
     assert rows(files.read_batches(spark, str(tmp_path), "id bigint")) == [(0,), (1,)]
 
 
