@@ -69,6 +69,8 @@ def csv_load(
 def csv_overwrite(df: DataFrame, path: str, sep: str = ",", encoding: str = "utf-8") -> None:
     """Replace the CSV folder at ``path``. Every file starts with a header line."""
     check_replaceable(df, path)
+    if len(df.columns) == 1 and not df.toDF("only").where("`only` IS NULL").isEmpty():
+        raise ValueError("CSV cannot hold a null in a table's only column: the row would be a blank line")
     df.write.mode("overwrite").options(**DIALECT, sep=sep, encoding=encoding, lineSep="\n").csv(path)
 
 
