@@ -29,6 +29,7 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 MIN_TASK_BYTES = 128 * 1024
 FILE_SPLIT_BYTES = 128 * 1024 * 1024
 MAX_BROADCAST_ROWS = 10_000
+MAX_LOOKUP_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 16
 WAVES = 4
 
@@ -126,6 +127,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return df if table is None else F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
 
 
+def lookup_table(df: DataFrame) -> DataFrame:
+    """A table of narrow rows to join to, computed once and marked for broadcast if it proves small.
+
+    A larger one is shuffled anew by each join. Unlike an aggregate that is already partitioned by the key, it then
+    lets adaptive execution split a hot key of the other side.
+    """
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= MAX_LOOKUP_ROWS else stored
+
+
 def run_concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark actions together, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
