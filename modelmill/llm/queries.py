@@ -14,6 +14,12 @@ from modelmill.execution import spread
 from modelmill.llm.decontamination import find_contamination
 from modelmill.llm.dedup.near_duplicates import near_duplicate_groups
 from modelmill.llm.dedup.shingles import Nearness
+from modelmill.llm.pages.extraction import extract_text
+from modelmill.llm.pii.detection import find_pii
+from modelmill.llm.pii.examples import planted_examples
+from modelmill.llm.pii.model import fit_span_model
+from modelmill.llm.quality.model import DocumentModel, fit_document_model
+from modelmill.llm.quality.sites import classify_documents
 from modelmill.llm.secret_scan import PATTERNS, scan_secrets
 from modelmill.llm.spans import format_spans
 from modelmill.llm.tokens.counts import count_tokens
@@ -25,6 +31,9 @@ from modelmill.sources.tables import table_path
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+DEFECTS = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
+# Documents have no URL. Their source stands for the host, and its section in one language for the path.
+SITE = {"host": "source", "path": "lang"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +44,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def document_model(spark: SparkSession, data_dir: str) -> DocumentModel:
+    return fit_document_model(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"), DEFECTS)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies by four-word shingles, and whether it is the one that stays."""
     return near_duplicate_groups(read_documents(spark, data_dir), Nearness(shingle_words=4))
@@ -53,9 +66,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each web page, laid out as a reader sees it."""
+    return extract_text(spread(read_table(spark, data_dir, "pages"))).select("page_id", "url", "text")
+
+
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document: counts and a digest of the pattern matches, and all spans."""
-    return _span_report(scan_secrets(read_documents(spark, data_dir)), "secrets", list(PATTERNS))
+    matches = F.filter("secrets", lambda span: span.kind.isin(*PATTERNS))
+    return _span_report(scan_secrets(read_documents(spark, data_dir)), F.col("secrets"), matches, list(PATTERNS))
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +90,11 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be junk or toxic, given its text and its site, and whether to keep it."""
+    return classify_documents(read_documents(spark, data_dir), document_model(spark, data_dir), **SITE)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus to a token store, and report each document's place and checksum as read back from it."""
     folder = fresh_folder(spark, "token-store")
@@ -79,15 +103,18 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def _span_report(found: DataFrame, spans: str, base_kinds: Sequence[str]) -> DataFrame:
-    """Counts and a digest of the spans that fixed rules found, and all spans as text."""
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the certain spans, and all spans."""
+    found = find_pii(read_documents(spark, data_dir), fit_span_model(planted_examples(spark)))
+    certain = F.filter("pii", lambda span: span.certain)
+    return _span_report(found, F.col("pii"), certain, ["email", "ip", "card", "phone"])
 
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter(spans, lambda span: span.kind.isin(*kinds))
 
-    return found.select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
-        F.sha2(format_spans(of_kinds(*base_kinds)), 256).alias("base_sha256"),
-        format_spans(F.col(spans)).alias("spans"),
-    )
+def _span_report(found: DataFrame, spans: Column, base: Column, base_kinds: Sequence[str]) -> DataFrame:
+    """Counts and a digest of the ``base`` spans, which fixed rules found, and all ``spans`` as text."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(format_spans(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, base_kinds), digest, format_spans(spans).alias("spans"))
