@@ -16,7 +16,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,7 @@ T = TypeVar("T")
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 MIN_TASK_BYTES = 128 * 1024
+MIN_TASK_ROWS = 10_000
 FILE_SPLIT_BYTES = 128 * 1024 * 1024
 MAX_BROADCAST_ROWS = 10_000
 MAX_LOOKUP_ROWS = 200_000
@@ -127,14 +128,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return df if table is None else F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` for the narrow tables of an iterative job, with their number of rows.
+
+    A small result is read by few tasks. It also forgets Spark's estimate of its size, which a checkpoint would keep:
+    every join multiplies the estimates, and after some thirty of them planning stalls on the huge numbers.
+    """
+    spark, observation = df.sparkSession, Observation()
+    stored = materialize(df.observe(observation, F.count("*").alias("n_rows")))._jdf
+    n_rows = observation.get["n_rows"]
+    unestimated = DataFrame(spark._jsparkSession.createDataFrame(stored.javaRDD(), stored.schema()), spark)
+    return unestimated.coalesce(1 + n_rows // MIN_TASK_ROWS), n_rows
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
     """A table of narrow rows to join to, computed once and marked for broadcast if it proves small.
 
     A larger one is shuffled anew by each join. Unlike an aggregate that is already partitioned by the key, it then
     lets adaptive execution split a hot key of the other side.
     """
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= MAX_LOOKUP_ROWS else stored
+    stored, n_rows = materialize_counted(df)
+    return F.broadcast(stored) if n_rows <= MAX_LOOKUP_ROWS else stored
 
 
 def run_concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
