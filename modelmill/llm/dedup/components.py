@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.execution import materialize
+from modelmill.execution import lookup_table, materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,11 +15,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     limit on them. A node's neighbours are reduced by an aggregate, never gathered, so a hub may have any degree.
     """
     ordered = links.select(F.greatest("doc_id", "partner").alias("node"), F.least("doc_id", "partner").alias("parent"))
-    edges = materialize(ordered.where("node != parent").distinct())
+    edges, _ = materialize_counted(ordered.where("node != parent").distinct())
     while True:
         both_ways = edges.union(edges.select("parent", "node"))
         smallest = F.least(F.min("parent"), "node").alias("smallest")
-        nodes = materialize(both_ways.groupBy("node").agg(smallest, F.count("*").alias("degree")))
+        nodes = lookup_table(both_ways.groupBy("node").agg(smallest, F.count("*").alias("degree")))
         if nodes.where("smallest < node AND degree > 1").isEmpty():
             return edges.toDF("doc_id", "partner")
 
@@ -27,7 +27,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         raised = edges.join(nodes.selectExpr("node AS parent", "smallest"), "parent")
         raised = raised.selectExpr("node", "smallest AS parent")
         # Small star: a node keeps only its smallest parent, and hands its other parents to that one.
-        kept = raised.groupBy("node").agg(F.min("parent").alias("smallest"))
-        kept = materialize(kept)
+        kept = lookup_table(raised.groupBy("node").agg(F.min("parent").alias("smallest")))
         handed = raised.join(kept, "node").where("parent != smallest").select("parent", "smallest")
-        edges = materialize(kept.union(handed).distinct().toDF("node", "parent"))
+        edges, _ = materialize_counted(kept.union(handed).distinct().toDF("node", "parent"))

@@ -4,6 +4,9 @@ Only pairs from different components can still change the result. Order all shin
 first shingle that two documents share leaves r of one's shingles to come, they share at most r, which limits how
 large the other may be. Boilerplate comes last in every document and so pairs nothing up, and a group of copies that
 is already connected costs no comparison at all.
+
+A straggler beside a large component may pass the filters with most of its members, yet one link is enough. So it
+is tried against the most typical members first, and against more of them only while it stays apart.
 """
 
 from __future__ import annotations
@@ -11,40 +14,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelmill.execution import lookup_table, materialize
+from modelmill.execution import lookup_table, materialize_counted
+from modelmill.llm.dedup.components import connected_components
+from modelmill.llm.dedup.shingles import Nearness
+from modelmill.operators.ordering import rank_within
+
+FIRST_TRIED = 4
+WIDENING = 16
+PAIRS_PER_DOCUMENT = 8
+CAN_MATCH = "reach >= other_size AND other_reach >= size"
 
 
-def remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """``doc_id`` and ``partner`` of every pair from different components that may have a similarity of ``percent``.
+def finish_components(components: DataFrame, crowded: DataFrame, sets: DataFrame, nearness: Nearness) -> DataFrame:
+    """Join the ``components`` that any two ``crowded`` documents link, given their ``shingles`` in ``sets``.
 
-    ``members`` has ``doc_id``, ``component`` and ``shingles``, and is read twice.
+    The last pass tries every pair that is left, so no link is missed.
     """
-    postings = materialize(_prefix_postings(members, percent))
-    summaries = postings.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    summaries = materialize(summaries)
-
-    # The unprefixed side is the smaller document. Components are matched first, so that no two members of one meet.
-    can_match = "reach >= other_size AND other_reach >= size"
-    meetings = (
-        summaries.where("reach >= size")
-        .join(_as_other(summaries), "shingle")
-        .where(f"component != other_component AND {can_match}")
-        .select("shingle", "component", "other_component")
-    )
-    return (
-        postings.where("reach >= size")
-        .join(meetings, ["shingle", "component"])
-        .join(_as_other(postings), ["shingle", "other_component"])
-        .where(f"(size < other_size OR size = other_size AND doc_id < other_doc_id) AND {can_match}")
-        .select("doc_id", F.col("other_doc_id").alias("partner"))
-        .distinct()
-    )
+    members = sets.join(lookup_table(_labelled(crowded, components)), "doc_id")
+    postings, _ = materialize_counted(_prefix_postings(members, nearness.percent))
+    unsettled, n_unsettled = materialize_counted(postings.select("doc_id", "typicality").distinct())
+    n_tried, is_last = FIRST_TRIED, n_unsettled == 0
+    while not is_last:
+        labelled, _ = materialize_counted(_labelled(unsettled, components))
+        ranked = lookup_table(rank_within(labelled, ["component"], [-F.col("typicality"), "doc_id"]))
+        current = postings.drop("typicality").join(ranked, "doc_id")
+        meetings = lookup_table(_meetings(current))
+        largest = meetings.agg(F.max("host_size")).first()[0] or 0
+
+        pairs, n_pairs = materialize_counted(_pairs(current, meetings, n_tried))
+        is_last = largest <= n_tried or n_pairs * largest <= PAIRS_PER_DOCUMENT * n_unsettled * n_tried
+        if is_last and largest > n_tried:
+            pairs, n_pairs = materialize_counted(_pairs(current, meetings, largest))
+        links, n_links = materialize_counted(nearness.confirm(pairs, sets)) if n_pairs else (pairs, 0)
+        if n_links:
+            components = connected_components(components.union(links))
+        n_tried *= WIDENING
+    return components
+
+
+def _labelled(docs: DataFrame, components: DataFrame) -> DataFrame:
+    return docs.join(components, "doc_id", "left").selectExpr(*docs.columns, "coalesce(partner, doc_id) AS component")
 
 
 def _prefix_postings(members: DataFrame, percent: int) -> DataFrame:
-    """The shingles that can be the first one a document shares with a near one, and the ``reach`` of each.
+    """The shingles that can be the first one a document shares with a near one of another component.
 
-    The reach is the largest size that such a partner can have.
+    ``reach`` is the largest size that such a partner can have, and ``typicality`` the mean frequency of the
+    document's shingles.
     """
     size = F.size("shingles").cast("long").alias("size")
     postings = members.select("doc_id", "component", size, "shingles")
@@ -59,14 +75,45 @@ def _prefix_postings(members: DataFrame, percent: int) -> DataFrame:
         .where("is_contested")
         .drop("is_contested")
     )
-    to_come = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("shingle")))
+    of_document = Window.partitionBy("doc_id")
+    to_come = F.row_number().over(of_document.orderBy(F.desc("frequency"), F.desc("shingle"))).cast("long")
     return (
         postings.join(lookup_table(contested), "shingle")
-        .withColumn("to_come", to_come.cast("long"))
+        .withColumns({"to_come": to_come, "typicality": F.sum("frequency").over(of_document) / F.col("size")})
         .where(f"100 * to_come >= {percent} * size")
         .withColumn("reach", F.expr(f"({100 + percent} * to_come) DIV {percent} - size"))
         .where("reach >= least_size")
-        .select("shingle", "component", "doc_id", "size", "reach")
+        .select("shingle", "doc_id", "size", "reach", "typicality")
+    )
+
+
+def _meetings(postings: DataFrame) -> DataFrame:
+    """Each shingle's pairs of a host component and a smaller one that may match. Members of one never meet."""
+    sides = postings.groupBy("shingle", "group_size", "component")
+    sides, _ = materialize_counted(sides.agg(F.min("size").alias("size"), F.max("reach").alias("reach")))
+    sides = sides.withColumn("side", F.struct("group_size", "component", "size", "reach"))
+    # The smaller document of a pair must reach at least its own size, which few postings do.
+    return (
+        sides.where("reach >= size")
+        .join(_as_other(sides), "shingle")
+        .where(f"component != other_component AND {CAN_MATCH}")
+        .selectExpr("shingle", "greatest(side, other_side) AS host", "least(side, other_side) AS guest")
+        .selectExpr("shingle", "host.component", "host.group_size AS host_size", "guest")
+        .distinct()
+    )
+
+
+def _pairs(postings: DataFrame, meetings: DataFrame, n_tried: int) -> DataFrame:
+    """The pairs that pass the filters, of any guest and one of the ``n_tried`` most typical members of its host."""
+    return (
+        postings.where(f"position <= {n_tried}")
+        .join(meetings, ["shingle", "component"])
+        .where("reach >= guest.size AND guest.reach >= size")
+        .withColumn("other_component", F.col("guest.component"))
+        .join(_as_other(postings), ["shingle", "other_component"])
+        .where(CAN_MATCH)
+        .selectExpr("other_doc_id AS doc_id", "doc_id AS partner")
+        .distinct()
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from modelmill.execution import lookup_table, materialize
 from modelmill.llm.dedup.components import connected_components
-from modelmill.llm.dedup.crowds import remaining_pairs
+from modelmill.llm.dedup.crowds import finish_components
 from modelmill.llm.dedup.forest import Forest
 from modelmill.llm.dedup.shingles import Nearness
 from modelmill.llm.documents import unique_documents, with_fields
@@ -69,9 +69,4 @@ def _components(docs: DataFrame, sketches: DataFrame, nearness: Nearness, forest
     wanted = candidates.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).union(crowded).distinct()
     texts = docs.join(lookup_table(wanted), "doc_id", "left_semi")
     sets = materialize(texts.select("doc_id", nearness.shingles("text").alias("shingles")))
-    components = connected_components(nearness.confirm(candidates, sets))
-
-    labels = crowded.join(components, "doc_id", "left").selectExpr("doc_id", "coalesce(partner, doc_id) AS component")
-    pairs = remaining_pairs(sets.join(lookup_table(labels), "doc_id"), nearness.percent)
-    more_links = materialize(nearness.confirm(pairs, sets))
-    return components if more_links.isEmpty() else connected_components(components.union(more_links))
+    return finish_components(connected_components(nearness.confirm(candidates, sets)), crowded, sets, nearness)
