@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from modelmill.functions.draws import DEFAULT_SEED
 from modelmill.llm.batches import binary_array, map_texts
 from modelmill.llm.hashing import hash_bytes, min_hashes
+from modelmill.llm.spans import computed_once
 
 N_HASHES = 128
 DIGIT = np.dtype("<u2")
@@ -41,14 +42,18 @@ def fingerprint(text: Column | str, n_hashes: int = N_HASHES, seed: int = DEFAUL
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of hashes on which two fingerprints agree, from 0 to 1.
+    """The share of hashes on which two fingerprints agree, from 0 to 1, or null if either is null.
 
     With 128 hashes, its standard error as an estimate of the phrase sets' similarity is at most 0.045.
     """
-    places = F.sequence(F.lit(1), F.length(first), F.lit(DIGIT.itemsize))
     width = F.lit(DIGIT.itemsize)
-    agreeing = F.filter(places, lambda place: F.substring(first, place, width) == F.substring(second, place, width))
-    return F.size(agreeing) * DIGIT.itemsize / F.length(first)
+
+    def share(pair: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(pair[0]), width)
+        agreeing = F.filter(places, lambda i: F.substring(pair[0], i, width) == F.substring(pair[1], i, width))
+        return F.size(agreeing) * width / F.length(pair[1])
+
+    return computed_once(F.array(first, second), share)
 
 
 def phrases(text: str) -> set[str]:

@@ -53,9 +53,10 @@ def redact(text: Column, spans: Column) -> Column:
             marker = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
             return F.when(span.start >= covered, F.concat(between(covered, span.start), marker))
 
-        rest = F.substr(text, F.element_at(given.covered, -1) + 1)
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+        rest = F.substr(given.text, F.element_at(given.covered, -1) + 1)
+        return F.concat(F.array_join(F.transform(given.spans, up_to), ""), rest)
 
     # With four bytes to a character, cutting a part out does not mean counting from the start of the text.
-    given = F.struct(F.encode(text, "UTF-32").alias("wide"), running(spans["end"], F.greatest).alias("covered"))
+    wide, covered = F.encode(text, "UTF-32").alias("wide"), running(spans["end"], F.greatest).alias("covered")
+    given = F.struct(text.alias("text"), spans.alias("spans"), wide, covered)
     return F.when(F.size(spans) > 0, computed_once(given, rewrite)).otherwise(text)
