@@ -1,8 +1,12 @@
-"""The document classifier: for each defect, a sparse logistic regression on style measures and cue terms."""
+"""The document classifier: for each defect, a logistic regression on style measures and on the strongest cues.
+
+A cue is a word or stem that is clearly commoner in a defect's examples. One insult makes a text toxic, so the model
+sees the strength of a text's few strongest cues and not their sum.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.arrays import list_array, lists_of_matrix
+from modelmill.arrays import list_array, lists_of_matrix, places_in_runs
 from modelmill.execution import materialize
 from modelmill.functions.draws import DEFAULT_SEED, random_bits
 from modelmill.llm.batches import map_texts
@@ -19,7 +23,9 @@ from modelmill.llm.documents import unique_documents, with_fields
 from modelmill.llm.quality.features import N_MEASURES, Features, features_of
 
 MAX_TRAINING_ROWS = 20_000
-MAX_CUES = 512
+MAX_CUES = 2000
+STRONGEST_CUES = 4
+MIN_CUE_EXAMPLES = 3
 MIN_CHI_SQUARE = 10.83  # One in a thousand by chance.
 MIN_CUE_LIFT = 3
 PENALTY = 0.5
@@ -35,14 +41,14 @@ class Detector:
     bias: float
     medians: np.ndarray
     spreads: np.ndarray
-    style_weights: np.ndarray
     cues: pa.StringArray
-    cue_weights: np.ndarray
+    strengths: np.ndarray
+    weights: np.ndarray
 
     def log_odds(self, features: Features) -> np.ndarray:
         owners, cues = features.occurrences(self.cues)
-        from_cues = np.bincount(owners, self.cue_weights[cues], len(features.style))
-        return self.bias + _distances(features.style, self.medians, self.spreads) @ self.style_weights + from_cues
+        style = (features.style - self.medians) / self.spreads
+        return self.bias + _design(style, owners, self.strengths[cues]) @ self.weights
 
 
 @dataclass(frozen=True)
@@ -105,8 +111,8 @@ def _screen_terms(sample: DataFrame, n_defects: int) -> list[list[str]]:
     totals = sample.selectExpr(*tallies).first()
     terms = map_texts(lambda texts: _term_lists(features_of(texts)), "array<string>", "text")
     by_term = sample.withColumn("terms", terms).select("flags", F.explode("terms").alias("term")).groupBy("term")
-    in_two_examples = " OR ".join(f"n{place}_1 > 1" for place in range(n_defects))
-    counts = materialize(by_term.agg(*map(F.expr, tallies)).where(in_two_examples))
+    in_enough = " OR ".join(f"n{place}_1 >= {MIN_CUE_EXAMPLES}" for place in range(n_defects))
+    counts = materialize(by_term.agg(*map(F.expr, tallies)).where(in_enough))
 
     def best(place: int) -> list[str]:
         sound, flawed = (F.col(f"n{place}_{flag}").cast("double") for flag in (0, 1))
@@ -125,53 +131,59 @@ def _screen_terms(sample: DataFrame, n_defects: int) -> list[list[str]]:
 def _fit_detector(rows: pa.Table, cues: pa.StringArray) -> Detector:
     flags = rows["flag"].to_numpy()
     if len(np.unique(flags)) < 2:
-        rare, no_style = -np.log(len(flags) + 2), np.zeros(2 * N_MEASURES)
-        return Detector(rare, rare, np.zeros(N_MEASURES), np.ones(N_MEASURES), no_style, cues[:0], np.zeros(0))
+        rare, no_weights = -np.log(len(flags) + 2), np.zeros(2 * N_MEASURES + STRONGEST_CUES)
+        return Detector(rare, rare, np.zeros(N_MEASURES), np.ones(N_MEASURES), cues[:0], np.zeros(0), no_weights)
+    rate = flags.mean()
+
+    def strength(flawed: np.ndarray, sound: np.ndarray) -> np.ndarray:
+        """How far a cue raises the log odds, with one imagined example at the base rate."""
+        return np.log((flawed / rate + 1) / (sound / (1 - rate) + 1)).clip(0) * (flawed >= MIN_CUE_EXAMPLES)
+
+    terms = rows["terms"].combine_chunks()
+    places = pc.index_in(terms.flatten(), cues)
+    owners, places = pc.list_parent_indices(terms).filter(places.is_valid()).to_numpy(), places.drop_null().to_numpy()
+    flawed, sound = (np.bincount(places, counted[owners], len(cues)) for counted in (flags, 1 - flags))
+    # A training row must not count toward the strength of its own cues, or chance words would look decisive.
+    from_others = strength(flawed[places] - flags[owners], sound[places] - (1 - flags[owners]))
 
     style = pc.list_flatten(rows["style"]).to_numpy().reshape(-1, N_MEASURES)
     medians, spreads = np.median(style, axis=0), np.maximum(style.std(axis=0), 0.01)
-    terms = rows["terms"].combine_chunks()
-    places = pc.index_in(terms.flatten(), cues).fill_null(-1).to_numpy()
-    owners = pc.list_parent_indices(terms).to_numpy()
-    columns = [
-        *((slice(None), values) for values in np.ascontiguousarray(_distances(style, medians, spreads).T)),
-        *((owners[places == place], 1.0) for place in range(len(cues))),
-    ]
-    bias, weights = _fit_lasso(columns, flags)
-    style_weights, cue_weights = np.split(weights, [2 * N_MEASURES])
-    base_log_odds, is_used = np.log(flags.mean() / (1 - flags.mean())), cue_weights != 0
-    return Detector(base_log_odds, bias, medians, spreads, style_weights, cues.filter(is_used), cue_weights[is_used])
-
-
-def _distances(style: np.ndarray, medians: np.ndarray, spreads: np.ndarray) -> np.ndarray:
-    """How far each measure lies above, and how far below, its median. Either may point to a defect."""
-    scores = (style - medians) / spreads
-    return np.hstack([scores, -scores]).clip(0, MAX_STYLE_DISTANCE)
-
-
-def _fit_lasso(
-    columns: Sequence[tuple[slice | np.ndarray, np.ndarray | float]], flags: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Logistic regression with penalized, non-negative weights, by Newton steps on one weight at a time.
-
-    A column is its rows and its values there. Only steps that lower the loss are taken, and the fit ends when a
-    sweep over all weights has lowered it by less than ``TOLERANCE`` of itself.
+    bias, weights = _fit_lasso(_design((style - medians) / spreads, owners, from_others), flags)
+    return Detector(np.log(rate / (1 - rate)), bias, medians, spreads, cues, strength(flawed, sound), weights)
+
+
+def _design(style: np.ndarray, owners: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    """Per text: how far each scaled measure lies above its median, how far below, and its strongest cues."""
+    order = np.lexsort((-strengths, owners))
+    places, strongest = places_in_runs(owners[order]), np.zeros((len(style), STRONGEST_CUES))
+    kept = order[places < STRONGEST_CUES]
+    strongest[owners[kept], places[places < STRONGEST_CUES]] = strengths[kept]
+    return np.hstack([np.hstack([style, -style]).clip(0, MAX_STYLE_DISTANCE), strongest])
+
+
+def _fit_lasso(design: np.ndarray, flags: np.ndarray) -> tuple[float, np.ndarray]:
+    """The bias and the penalized, non-negative weights of a logistic regression, by Newton steps on one at a time.
+
+    Only steps that lower the loss are taken, and the fit ends when a sweep over all weights has lowered it by less
+    than ``TOLERANCE`` of itself.
     """
-    columns, signs = [(slice(None), 1.0), *columns], 2.0 * flags - 1
-    weights, margins, loss = np.zeros(len(columns)), np.zeros(len(flags)), np.inf
+    pulls = np.vstack([np.ones(len(flags)), design.T]) * (2 * flags - 1)
+    weights, margins, loss = np.zeros(len(pulls)), np.zeros(len(flags)), np.inf
     while True:
-        for place, (rows, values) in enumerate(columns):
-            pull, before, penalty = signs[rows] * values, margins[rows], PENALTY * (place > 0)
-            errors = (1 - np.tanh(before / 2)) / 2
+        for place, pull in enumerate(np.ascontiguousarray(pulls)):
+            errors, penalty = (1 - np.tanh(margins / 2)) / 2, PENALTY * (place > 0)
             step = (errors @ pull - penalty) / ((errors * (1 - errors)) @ pull**2 + 1e-9)
             step = max(step, -weights[place]) if place else step
             while abs(step) > 1e-6:
-                after = before + step * pull
-                if (np.logaddexp(0, -after) - np.logaddexp(0, -before)).sum() + penalty * step < 0:
-                    weights[place] += step
-                    margins[rows] = after
+                moved = margins + step * pull
+                if _log_loss(moved) + penalty * step < _log_loss(margins):
+                    weights[place], margins = weights[place] + step, moved
                     break
                 step /= 2
-        previous, loss = loss, np.logaddexp(0, -margins).sum() + PENALTY * weights[1:].sum()
+        previous, loss = loss, _log_loss(margins) + PENALTY * weights[1:].sum()
         if previous - loss <= TOLERANCE * loss:
             return weights[0], weights[1:]
+
+
+def _log_loss(margins: np.ndarray) -> float:
+    return (np.log1p(np.exp(-np.abs(margins))) - np.minimum(margins, 0)).sum()
