@@ -25,7 +25,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     def render_pages(markups: pa.Array) -> pa.Array:
-        return pa.array([render(*parse(markup.removeprefix("﻿"))) for markup in markups.to_pylist()], pa.string())
+        return pa.array([render(*parse(markup.removeprefix("\ufeff"))) for markup in markups.to_pylist()], pa.string())
 
     markup = F.col("html")
     for written, read in (("\r\n", "\n"), ("\r", "\n"), ("\0", "")):

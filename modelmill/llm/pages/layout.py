@@ -200,7 +200,8 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
             taken_until.update(dict.fromkeys(columns, number + cell.n_rows))
             placed[number].append((columns, cell.lines))
             column = columns.stop
-    for columns, lines in sorted((cell for cells in placed for cell in cells if cell[1]), key=lambda cell: len(cell[0])):
+    filled = [(columns, lines) for cells in placed for columns, lines in cells if lines]
+    for columns, lines in sorted(filled, key=lambda cell: len(cell[0])):
         needed = min(max(map(len, lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP
         widths[columns[-1]] += max(0, needed - sum(widths[column] for column in columns))
     starts = list(accumulate((widths[column] for column in range(max(taken_until, default=0))), initial=0))

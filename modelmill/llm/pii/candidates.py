@@ -40,8 +40,11 @@ def digits_of(value: Column) -> Column:
 
 def luhn_remainder(digits: Column) -> Column:
     """0 for a valid card number. Every second digit from the right counts as the digit sum of its double."""
-    places = F.split(F.reverse(digits), "")
-    weighted = F.transform(places, lambda d, i: F.when(i % 2 == 1, F.translate(d, "123456789", "246813579")).otherwise(d))
+
+    def weigh(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, F.translate(digit, "123456789", "246813579")).otherwise(digit)
+
+    weighted = F.transform(F.split(F.reverse(digits), ""), weigh)
     return F.aggregate(weighted, F.lit(0), lambda total, digit: (total + F.ascii(digit) - ord("0")) % 10)
 
 
@@ -137,8 +140,12 @@ def _located(found: Column) -> Column:
     ends = running(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)), operator.add)
 
     def proposal(end: Column, i: Column) -> Column:
-        before, after = F.right(gaps[i], F.lit(CONTEXT_CHARACTERS)), F.left(gaps[i + 1], F.lit(CONTEXT_CHARACTERS))
-        seen = F.struct(found.kind.alias("kind"), values[i].alias("value"), before.alias("before"), after.alias("after"))
+        seen = F.struct(
+            found.kind.alias("kind"),
+            values[i].alias("value"),
+            F.right(gaps[i], F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            F.left(gaps[i + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+        )
         fields = [
             found.kind.alias("kind"),
             (end - F.length(values[i])).alias("start"),

@@ -44,7 +44,9 @@ def _sort_key(span: Column) -> Column:
 
 
 def _without_covered(ordered: Column) -> Column:
+    spans = ordered["span"]
+
     def uncovered(reached: Column) -> Column:
-        return F.filter(ordered["span"], lambda span, i: span.certain | (span.end > F.zeroifnull(F.get(reached, i - 1))))
+        return F.filter(spans, lambda span, i: span.certain | (span.end > F.zeroifnull(F.get(reached, i - 1))))
 
-    return computed_once(running(ordered["span"]["end"], F.greatest), uncovered)
+    return computed_once(running(spans["end"], F.greatest), uncovered)

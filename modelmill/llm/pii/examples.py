@@ -24,9 +24,11 @@ EVIDENT = {
     "ip": "2001:db8:&&&&:&&&:&&&&:&&&&:&&:&&&&, fe80::&&&&:&&&&:&&&&, 2a0#:&&&&::&&, 1##[.]##[.]1##[.]%, %#.#.1#[.]%#",
     "card": "4##############$, 5##############$, 4###.####.####.###$, 5### #### #### ###$, 4###########$, "
     "37## ###### ####$, 6011-####-####-###$",
-    "phone": "(%##) %##-####, %##-%##-####, %##.%##.####, +1 (%##) %##-####, 0% ## ## ## ##, (0%#) ### ####, +%# ### ###",
+    "phone": "(%##) %##-####, %##-%##-####, %##.%##.####, +1 (%##) %##-####, 0% ## ## ## ##, "
+    "(0%#) ### ####, +%# ### ###",
     "ssn": "%##-##-####, 1##-##-####",
-    "iban": "DE** #### #### #### #### ##, FR**#######################, ES** #### #### #### #### ####, GB**BANK##############",
+    "iban": "DE** #### #### #### #### ##, FR**#######################, ES** #### #### #### #### ####, "
+    "GB**BANK##############",
 }
 # Shapes that are personal data only after a word that announces their kind.
 AMBIGUOUS = {

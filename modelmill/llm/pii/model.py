@@ -50,8 +50,7 @@ def fit_span_model(
     """
     texts = examples.select(whole_text("text").alias("text"), "spans")
     texts = texts.orderBy(random_bits("pii sample", seed, "text"), "text").limit(max_examples)
-    span = F.col("span")
-    is_right = F.exists("spans", lambda known: (known.kind == span.kind) & (known.start < span.end) & (span.start < known.end))
+    is_right = F.expr("exists(spans, it -> it.kind = span.kind AND it.start < span.end AND span.start < it.end)")
     proposals = materialize(
         texts.repartition(task_slots(examples.sparkSession))
         .withColumn("span", F.explode(candidates(F.col("text"))))

@@ -81,7 +81,7 @@ class PieceCodec(Codec):
     def __init__(self, content: bytes) -> None:
         self.model = SentencePieceProcessor(model_proto=content)
         pieces = self.model.id_to_piece(list(range(self.model.get_piece_size())))
-        keeps_text = self.model.normalize(" a  \t ﬁ ") == "▁▁a▁▁\t ﬁ▁"
+        keeps_text = self.model.normalize(" a  \t\u00a0\ufb01 ") == "▁▁a▁▁\t\u00a0\ufb01▁"
         self.can_cut = keeps_text and not any("▁" in piece.lstrip("▁") for piece in pieces)
 
     def split(self, texts: pa.Array) -> PreTokens:
