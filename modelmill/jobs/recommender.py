@@ -48,7 +48,7 @@ def train_and_publish(
     spark = ratings.sparkSession
     model_path = f"{folder}/models/{uuid.uuid4().hex}"
     split = materialize(temporal_split(ratings, train_frac).drop("rated_at"))
-    model = als_fit(split.where("split = 'train'"), settings, model_path, drawn_from=ratings)
+    model = als_fit(split.where("split = 'train'"), settings, model_path)
     overall, by_k = _measure(model, split, movies, ks)
 
     metrics = overall | {f"{name.removesuffix('_at_k')}_at_{k}": by_k[k][name] for k in ks for name in LIST_METRICS}
@@ -87,15 +87,21 @@ def answer_requests(requests: DataFrame, model: FactorModel, path: str) -> DataF
 
 
 def store_recommendations(
-    model: FactorModel, ratings: DataFrame, movies: DataFrame, path: str, n: int = DEFAULT_K
+    model: FactorModel,
+    ratings: DataFrame,
+    movies: DataFrame,
+    path: str,
+    n: int = DEFAULT_K,
+    users: DataFrame | None = None,
 ) -> DataFrame:
-    """Write every user's ``n`` best unrated movies, with the catalog's columns."""
-    return parquet_overwrite(recommend_unseen(model, ratings, movies, n), path)
+    """Write the ``n`` best unrated movies of ``users``, by default of everyone, with the catalog's columns."""
+    return parquet_overwrite(recommend_unseen(model, ratings, movies, n, users=users), path)
 
 
 def fit_and_recommend(
     ratings: DataFrame, movies: DataFrame, folder: str, settings: AlsSettings = DEFAULT_ALS, n: int = DEFAULT_K
 ) -> DataFrame:
     """Fit on each user's earlier ratings, then write the factors and everyone's best never-rated movies."""
-    model = als_fit(temporal_split(ratings).where("split = 'train'"), settings, folder, drawn_from=ratings)
+    train = materialize(temporal_split(ratings).where("split = 'train'").select("user_id", "movie_id", "rating"))
+    model = als_fit(train, settings, folder)
     return store_recommendations(model, ratings, movies, f"{folder}/recommendations", n)

@@ -1,47 +1,42 @@
-"""Alternating least squares for a rating matrix that grows by users.
+"""Alternating least squares with both sides sharded, and one method at every size.
 
-Ratings are shuffled once, by user. In each iteration every task solves its own users against the broadcast
-movie vectors and adds up its share of the movies' normal equations. Only those sums, which have the size of the
-catalog, are shuffled to solve the movies. Neither ratings nor user vectors move again, and a movie with a third
-of all ratings costs no more than any other. MLlib's ALS would gather such a movie's ratings in one task; it takes
-over only where the catalog is too large to broadcast.
+Ratings are packed once and stay where they are: in their user's shard, or in their movie's if the user is heavy.
+In a half-step, a shard solves its own users or movies and answers the other side. To a shard that holds some of
+their ratings it sends their vectors. For the ratings that it holds itself, it sends the partners' normal equations,
+summed, and only for the partners that it has. So neither a hit movie nor a heavy user is ever gathered in one task,
+and no vector passes through the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.arrays import lists_of_matrix
-from modelmill.execution import cached, collect_if_small, map_batches, materialize, shuffle_partitions, task_slots
-from modelmill.operators.ordering import rank_within
-from modelmill.operators.recommender.blocks import (
-    BLOCK_SCHEMA,
-    pack_blocks,
-    solve_nonnegative,
-    solve_ridge,
-    unpack_blocks,
-)
-from modelmill.operators.recommender.factors import FACTOR_TABLES, FactorModel, export_factors
-from modelmill.operators.sums import sum_partitions
+from modelmill.execution import cached, lookup_table, map_batches, materialize, run_concurrently, task_slots
+from modelmill.operators.recommender.blocks import BLOCK_SCHEMA, pack_blocks, solve_nonnegative, solve_ridge
+from modelmill.operators.recommender.factors import FactorModel, export_factors
+from modelmill.operators.recommender.shards import MESSAGE_SCHEMA, RESULT, HalfStep, read_messages, shard_column
 from modelmill.sources.storage import fresh_folder
-from modelmill.sources.tables import SCHEMAS, inline_table
+from modelmill.sources.tables import inline_table
 
-# At rank 16, the equations of this many movies take about 220 MB in a task.
-MAX_BROADCAST_MOVIES = 200_000
-MIN_TASKS = 4
-MIN_TASK_RATINGS = 100_000
-MAX_TASK_RATINGS = 8_000_000
-# Coordinate-descent sweeps per solve: few while iterating, and enough to converge in the last one.
-USER_SWEEPS = 6
-MOVIE_SWEEPS = 12
-FINAL_SWEEPS = 30
+# These decide only where the work is done. At rank 16, the equations of a full shard take about 250 MB in a task.
+MAX_SHARD_ENTITIES = 200_000
+MIN_SHARD_RATINGS = 70_000
+MAX_SHARD_RATINGS = 8_000_000
+HEAVY_USER_RATINGS = 50_000
+
+ITERATIONS_PER_CHECKPOINT = 3
+TOLERANCE = 1e-2
+FINAL_TOLERANCE = 2e-4
 
 
 @dataclass(frozen=True)
@@ -55,8 +50,8 @@ class AlsSettings:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if self.rank < 1 or self.reg <= 0:
-            raise ValueError("Rank and regularization must be positive")
+        if self.rank < 1 or self.iterations < 1 or self.reg <= 0:
+            raise ValueError("Rank, iterations and regularization must be positive")
 
 
 DEFAULT_ALS = AlsSettings()
@@ -66,117 +61,103 @@ def als_fit(
     ratings: DataFrame,
     settings: AlsSettings = DEFAULT_ALS,
     folder: str | None = None,
-    max_broadcast_movies: int = MAX_BROADCAST_MOVIES,
-    drawn_from: DataFrame | None = None,
+    shard_entities: int = MAX_SHARD_ENTITIES,
 ) -> FactorModel:
     """Fit factors for every user and rated movie, and store them in ``folder`` or a fresh shared one.
 
-    If ``ratings`` is a costly selection, such as one side of a split, name the table it is ``drawn_from``. The
-    size of the catalog is then checked there, and the selection is computed only once.
+    ``ratings`` is read a few times, so store a costly selection first. Users are solved once more at the end.
     """
     spark = ratings.sparkSession
-    folder = folder or fresh_folder(spark, "factors")
     ratings = ratings.selectExpr("bigint(user_id)", "bigint(movie_id)", "float(rating)")
-    per_movie = (ratings if drawn_from is None else drawn_from).groupBy("movie_id").count()
-    catalog = collect_if_small(per_movie, max_broadcast_movies)
-    if catalog is None:
-        return export_factors(_fit_with_mllib(materialize(ratings), settings), folder)
-
-    movie_ids = np.sort(catalog["movie_id"].to_numpy()).astype(np.int64)
-    n_ratings = catalog["count"].to_numpy().sum()
-    to_keep_busy = min(task_slots(spark), math.ceil(n_ratings / MIN_TASK_RATINGS))
-    tasks = max(MIN_TASKS, to_keep_busy, math.ceil(n_ratings / MAX_TASK_RATINGS))
-    # A shuffle on the plain id could be dropped after a join on it, which Spark may then split for skew.
-    by_user = ratings.repartition(tasks, F.xxhash64("user_id")).sortWithinPartitions("user_id")
-    with cached(map_batches(by_user, lambda batches: pack_blocks(batches, movie_ids), BLOCK_SCHEMA)) as blocks:
-        return export_factors(_fit_blocks(blocks, movie_ids, settings), folder)
-
-
-def _fit_blocks(blocks: DataFrame, movie_ids: np.ndarray, settings: AlsSettings) -> FactorModel:
-    spark = blocks.sparkSession
-    counts, rating_sum = _rating_totals(blocks, len(movie_ids))
-    if not counts.any():
-        return FactorModel(*(inline_table(spark, [], SCHEMAS[name]) for name in FACTOR_TABLES), settings.rank)
-
-    # Start from nearly equal vectors that predict the mean. The noise of fully random ones outlasts the fit.
-    noise = np.random.default_rng(settings.seed).uniform(0.9, 1.1, (len(movie_ids), settings.rank))
-    vectors = (math.sqrt(rating_sum / counts.sum() / settings.rank) * noise).astype(np.float32)
-    for _ in range(settings.iterations):
-        vectors = _next_movie_vectors(blocks, vectors, settings)
-
-    def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in unpack_blocks(batches):
-            users = _solve(block.user_equations(vectors), block.user_counts, settings, FINAL_SWEEPS)
-            yield pa.record_batch({"user_id": block.users, "features": lists_of_matrix(users)})
-
-    rated = pa.table({"movie_id": movie_ids, "features": lists_of_matrix(vectors)}).filter(counts > 0)
-    movies = spark.createDataFrame(rated).coalesce(1)
-    return FactorModel(map_batches(blocks, solve_users, SCHEMAS["user_factors"]), movies, settings.rank)
-
-
-def _rating_totals(blocks: DataFrame, n_movies: int) -> tuple[np.ndarray, float]:
-    """The number of ratings of each movie, and the sum of the magnitudes of all ratings."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(n_movies + 1)
-        for block in unpack_blocks(batches):
-            totals[block.movies] += block.movie_counts
-            totals[-1] += np.abs(block.rating_by_user).sum(dtype=np.float64)
-        return totals
-
-    totals = sum_partitions(blocks, add_up, (n_movies + 1,))
-    return totals[:-1], totals[-1]
-
-
-def _next_movie_vectors(blocks: DataFrame, vectors: np.ndarray, settings: AlsSettings) -> np.ndarray:
-    """One iteration. Per movie, a task sends the upper half of its symmetric equations, and its count last."""
-    size = settings.rank + 1
-    rows, columns = np.triu_indices(size)
-    place = np.zeros((size, size), np.int64)
-    place[rows, columns] = place[columns, rows] = np.arange(len(rows))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros((len(vectors), size, size), np.float32)
-        for block in unpack_blocks(batches):
-            users = _solve(block.user_equations(vectors), block.user_counts, settings, USER_SWEEPS)
-            total[block.movies, :-1] += block.movie_equations(users)
-            total[block.movies, -1, -1] += block.movie_counts
-        return total[:, rows, columns]
-
-    def solve_movies(sums: np.ndarray) -> np.ndarray:
-        return _solve(sums.astype(np.float32)[:, place[:-1]], np.maximum(sums[:, -1], 1), settings, MOVIE_SWEEPS)
-
-    return sum_partitions(blocks, add_up, (len(vectors), len(rows)), solve_movies).astype(np.float32)
-
-
-def _solve(equations: np.ndarray, counts: np.ndarray, settings: AlsSettings, sweeps: int) -> np.ndarray:
+    layout = _Layout.of(ratings, shard_entities)
+    start = partial(_start_vectors, settings, layout.mean_rating)
+    of_users = HalfStep(settings.rank, layout.n_movie_shards, partial(_solve, settings, TOLERANCE), start)
+    of_movies = HalfStep(settings.rank, layout.n_user_shards, of_users.solver)
+
+    user_blocks, movie_blocks = layout.blocks(ratings)
+    with cached(user_blocks), cached(movie_blocks):
+        # Spark knows how a cached table is partitioned only once it is filled.
+        run_concurrently(spark, {"users": user_blocks.count, "movies": movie_blocks.count})
+        users = partial(_answers, user_blocks, layout.n_user_shards)
+        movies = partial(_answers, movie_blocks, layout.n_movie_shards)
+
+        to_users = movies(replace(of_movies, solver=start), inline_table(spark, [], MESSAGE_SCHEMA))
+        for iteration in range(1, settings.iterations + 1):
+            is_last = iteration == settings.iterations
+            to_users = movies(replace(of_movies, reports=is_last), users(of_users, to_users))
+            if is_last or iteration % ITERATIONS_PER_CHECKPOINT == 0:
+                to_users = materialize(to_users)
+        final_step = replace(of_users, solver=partial(_solve, settings, FINAL_TOLERANCE), reports=True)
+        from_users = users(final_step, to_users.where(F.col("shard") != RESULT))
+        model = FactorModel(_factors(from_users, "user_id"), _factors(to_users, "movie_id"), settings.rank)
+        return export_factors(model, folder or fresh_folder(spark, "factors"))
+
+
+@dataclass(frozen=True)
+class _Layout:
+    n_user_shards: int
+    n_movie_shards: int
+    heavy_users: DataFrame | None
+    mean_rating: float
+
+    @classmethod
+    def of(cls, ratings: DataFrame, shard_entities: int) -> _Layout:
+        spark = ratings.sparkSession
+        totals = ratings.selectExpr("count(*)", "approx_count_distinct(movie_id)", "nvl(avg(abs(rating)), 0)")
+        heavy = ratings.groupBy("user_id").count().where(f"count > {HEAVY_USER_RATINGS}")
+        actions = {"totals": totals.collect, "heavy": partial(lookup_table, heavy)}
+        [(n_ratings, n_movies, mean_rating)], heavy = run_concurrently(spark, actions).values()
+        n_heavy = heavy.selectExpr("nvl(sum(count), 0)").collect()[0][0]
+
+        # A user shard meets no more movies than it has ratings, nor than there are.
+        shard_ratings = MAX_SHARD_RATINGS if n_movies <= shard_entities else max(shard_entities, MIN_SHARD_RATINGS)
+        to_keep_busy = min(task_slots(spark), math.ceil(n_ratings / MIN_SHARD_RATINGS))
+        n_user_shards = max(1, to_keep_busy, math.ceil(n_ratings / shard_ratings))
+        n_sums = min(n_user_shards * n_movies, n_ratings)
+        n_movie_shards = max(1, math.ceil(n_sums / shard_entities), math.ceil(n_heavy / shard_ratings))
+        return cls(n_user_shards, n_movie_shards, heavy if n_heavy else None, mean_rating)
+
+    def blocks(self, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The packed ratings of the user shards and of the movie shards."""
+        light, heavy = ratings, ratings.limit(0)
+        if self.heavy_users is not None:
+            light, heavy = (ratings.join(self.heavy_users, "user_id", how) for how in ("left_anti", "left_semi"))
+        return (
+            _packed(light.select("user_id", "movie_id", "rating"), self.n_user_shards),
+            _packed(heavy.select("movie_id", "user_id", "rating"), self.n_movie_shards),
+        )
+
+
+def _packed(ratings: DataFrame, n_shards: int) -> DataFrame:
+    dealt = ratings.toDF("owner", "partner", "rating").select(shard_column("owner", n_shards), "*")
+    by_owner = dealt.repartitionById(n_shards, "shard").sortWithinPartitions("owner")
+    blocks = map_batches(by_owner, pack_blocks, BLOCK_SCHEMA)
+    # Spark forgets the partitioning in Python. Stated again, it lets every half-step leave the blocks in place.
+    return blocks.repartitionById(n_shards, "shard").sortWithinPartitions("shard")
+
+
+def _answers(blocks: DataFrame, n_shards: int, step: HalfStep, messages: DataFrame) -> DataFrame:
+    shards = blocks.groupBy("shard").cogroup(messages.repartitionById(n_shards, "shard").groupBy("shard"))
+    return shards.applyInArrow(lambda key, packed, inbox: step.run(key, packed, inbox), MESSAGE_SCHEMA)
+
+
+def _factors(messages: DataFrame, key: str) -> DataFrame:
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for message in (message for batch in batches for message in read_messages(batch)):
+            yield pa.record_batch({key: message.ids, "features": lists_of_matrix(message.numbers)})
+
+    return map_batches(messages.where(F.col("shard") == RESULT), as_rows, f"{key} bigint, features array<float>")
+
+
+def _solve(
+    settings: AlsSettings, tolerance: float, ids: np.ndarray, equations: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     ridge = (settings.reg * counts).astype(np.float32)
-    return solve_nonnegative(equations, ridge, sweeps) if settings.nonnegative else solve_ridge(equations, ridge)
-
-
-def _fit_with_mllib(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
-    """MLlib partitions both sides, but takes only 32-bit ids, so ids are numbered first and restored after."""
-    from pyspark.ml.recommendation import ALS
-
-    def numbered(key: str) -> DataFrame:
-        ranked = rank_within(materialize(ratings.select(key).distinct()), [], [key])
-        return materialize(ranked.select(key, F.col("position").cast("int").alias("id")))
-
-    users, movies = numbered("user_id"), numbered("movie_id")
-    indexed = ratings.join(users.toDF("user_id", "user"), "user_id").join(movies.toDF("movie_id", "item"), "movie_id")
-    blocks = shuffle_partitions(ratings.sparkSession)
-    fitted = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg,
-        nonnegative=settings.nonnegative,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=4,
-    ).fit(indexed)
-    return FactorModel(
-        users.join(fitted.userFactors, "id").drop("id"),
-        movies.join(fitted.itemFactors, "id").drop("id"),
-        settings.rank,
-    )
+    return solve_nonnegative(equations, ridge, tolerance) if settings.nonnegative else solve_ridge(equations, ridge)
+
+
+def _start_vectors(settings: AlsSettings, mean_rating: float, movie_ids: np.ndarray, *_: np.ndarray) -> np.ndarray:
+    """Nearly equal vectors that predict the mean, drawn from the ids. Fully random ones leave noise in the fit."""
+    keys = pd.util.hash_array(movie_ids)[:, None] ^ np.random.PCG64(settings.seed).random_raw(settings.rank)
+    draws = pd.util.hash_array(keys.ravel()).reshape(keys.shape) / 2**64
+    return (math.sqrt(mean_rating / settings.rank) * (0.9 + 0.2 * draws)).astype(np.float32)

@@ -1,4 +1,8 @@
-"""Ratings packed for least squares, and the many small solves that a task makes on them."""
+"""Ratings packed for least squares, and the many small solves that a task makes on them.
+
+A rating belongs to an *owner*, whose vector is solved where the rating is stored, and names a *partner* on the
+other side of the matrix. Equations are ``[X'X | X'r]``.
+"""
 
 from __future__ import annotations
 
@@ -11,68 +15,77 @@ import pyarrow as pa
 from modelmill.arrays import list_array
 
 BLOCK_SCHEMA = (
-    "users array<bigint>, user_counts array<int>, movie_by_user array<int>, rating_by_user array<float>, "
-    "movies array<int>, movie_counts array<int>, user_by_movie array<int>, rating_by_movie array<float>"
+    "shard int, owners array<bigint>, owner_counts array<int>, partner_by_owner array<int>, "
+    "rating_by_owner array<float>, partners array<bigint>, partner_counts array<int>, owner_by_partner array<int>, "
+    "rating_by_partner array<float>"
 )
 BLOCK_RATINGS = 150_000
 SYSTEMS_PER_CHUNK = 2000
+SWEEPS_PER_CHECK = 3
+MAX_CHECKS = 20_000
 
 
 class RatingBlock(NamedTuple):
-    """All ratings of some users, once in the order of ``users`` and once in the order of ``movies``.
+    """A shard's ratings of some owners, once in the order of ``owners`` and once in the order of ``partners``.
 
-    Both ascend by their number of ratings. Movies are rows of the catalog, and ``user_by_movie`` has rows of
-    ``users``.
+    Both ascend by their number of ratings, and each order names the other side by its place in the other list.
     """
 
-    users: np.ndarray
-    user_counts: np.ndarray
-    movie_by_user: np.ndarray
-    rating_by_user: np.ndarray
-    movies: np.ndarray
-    movie_counts: np.ndarray
-    user_by_movie: np.ndarray
-    rating_by_movie: np.ndarray
-
-    def user_equations(self, movie_vectors: np.ndarray) -> np.ndarray:
-        return _normal_equations(movie_vectors, self.movie_by_user, self.rating_by_user, self.user_counts)
-
-    def movie_equations(self, user_vectors: np.ndarray) -> np.ndarray:
-        return _normal_equations(user_vectors, self.user_by_movie, self.rating_by_movie, self.movie_counts)
-
-
-def pack_blocks(batches: Iterable[pa.RecordBatch], movie_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per block, from ratings that arrive user by user. ``movie_ids`` is the sorted catalog."""
-    for ratings in _whole_users(batches):
-        user_id, movie_id, rating = (column.to_numpy() for column in ratings.columns)
-        movie = np.searchsorted(movie_ids, movie_id).astype(np.int32)
-        users, user_counts, by_user = _runs_by_length(user_id, movie)
-        user, movie, rating = np.arange(len(users), dtype=np.int32).repeat(user_counts), movie[by_user], rating[by_user]
-        movies, movie_counts, by_movie = _runs_by_length(movie, user)
-        block = RatingBlock(users, user_counts, movie, rating, movies, movie_counts, user[by_movie], rating[by_movie])
-        yield pa.record_batch({name: list_array([len(values)], values) for name, values in block._asdict().items()})
-
-
-def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[RatingBlock]:
+    owners: np.ndarray
+    owner_counts: np.ndarray
+    partner_by_owner: np.ndarray
+    rating_by_owner: np.ndarray
+    partners: np.ndarray
+    partner_counts: np.ndarray
+    owner_by_partner: np.ndarray
+    rating_by_partner: np.ndarray
+
+    def owner_equations(self, partner_vectors: np.ndarray) -> np.ndarray:
+        return _normal_equations(partner_vectors, self.partner_by_owner, self.rating_by_owner, self.owner_counts)
+
+    def partner_equations(self, owner_vectors: np.ndarray) -> np.ndarray:
+        return _normal_equations(owner_vectors, self.owner_by_partner, self.rating_by_partner, self.partner_counts)
+
+
+def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block, from one shard's ``shard``, ``owner``, ``partner`` and ``rating``, sorted by owner."""
+    for ratings in _whole_owners(batches):
+        shard, owner_id, partner_id, rating = (column.to_numpy() for column in ratings.columns)
+        owners, owner_counts, owner = _rarest_first(owner_id)
+        partners, partner_counts, partner = _rarest_first(partner_id)
+        by_owner = np.argsort(owner.astype(np.int64) << 32 | partner)
+        by_partner = np.argsort(partner.astype(np.int64) << 32 | owner)
+        block = RatingBlock(
+            *(owners, owner_counts, partner[by_owner], rating[by_owner]),
+            *(partners, partner_counts, owner[by_partner], rating[by_partner]),
+        )
+        lists = {name: list_array([len(values)], values) for name, values in block._asdict().items()}
+        yield pa.record_batch({"shard": shard[:1], **lists})
+
+
+def unpack_blocks(table: pa.Table) -> list[RatingBlock]:
     """The blocks in the rows that :func:`pack_blocks` made."""
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield RatingBlock(*(values.values.to_numpy() for values in row))
+    rows = zip(*table.select(RatingBlock._fields).columns)
+    return [RatingBlock(*(values.values.to_numpy() for values in row)) for row in rows]
 
 
 def solve_ridge(equations: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    """The solution of each ``[X'X | X'r]`` with its ``ridge`` added to the diagonal."""
+    """The solution of each system with its ``ridge`` added to the diagonal."""
     penalized = equations[:, :, :-1] + ridge[:, None, None] * np.eye(equations.shape[1], dtype=np.float32)
     return np.linalg.solve(penalized, equations[:, :, -1:])[:, :, 0]
 
 
-def solve_nonnegative(equations: np.ndarray, ridge: np.ndarray, sweeps: int) -> np.ndarray:
-    """:func:`solve_ridge` without negative values, in chunks that stay in the processor's cache."""
+def solve_nonnegative(equations: np.ndarray, ridge: np.ndarray, tolerance: float) -> np.ndarray:
+    """:func:`solve_ridge` without negative values, in chunks that stay in the processor's cache.
+
+    A system is solved once a few sweeps move no value by more than ``tolerance`` of the largest. Each stops on its
+    own, so its solution does not depend on the others in its chunk.
+    """
     chunks = (slice(start, start + SYSTEMS_PER_CHUNK) for start in range(0, len(ridge), SYSTEMS_PER_CHUNK))
-    return np.vstack([_coordinate_descent(equations[chunk], ridge[chunk], sweeps) for chunk in chunks])
+    return np.vstack([_coordinate_descent(equations[chunk], ridge[chunk], tolerance) for chunk in chunks])
 
 
-def _coordinate_descent(equations: np.ndarray, ridge: np.ndarray, sweeps: int) -> np.ndarray:
+def _coordinate_descent(equations: np.ndarray, ridge: np.ndarray, tolerance: float) -> np.ndarray:
     diagonal = np.arange(equations.shape[1])
     systems = equations.transpose(1, 2, 0).copy()
     gram, target = systems[:, :-1], systems[:, -1]
@@ -83,14 +96,26 @@ def _coordinate_descent(equations: np.ndarray, ridge: np.ndarray, sweeps: int) -
     x *= (x * target).sum(axis=0) / np.maximum(curvature, np.finfo(np.float32).tiny)
     systems *= 1 / gram[diagonal, diagonal][:, None]
     gram[diagonal, diagonal] = 0
-    # Correlated coordinates converge far faster in a new order each sweep (Lee and Wright 2019).
-    for i in np.random.default_rng(0).permuted(np.tile(diagonal, (sweeps, 1)), axis=1).flat:
-        np.maximum(target[i] - np.einsum("jn,jn->n", gram[i], x), 0, out=x[i])
-    return x.T
+
+    solutions, rows, is_open = np.empty_like(x.T), np.arange(len(ridge)), np.ones(len(ridge), bool)
+    orders = np.random.default_rng(0)
+    for _ in range(MAX_CHECKS):
+        before = x.copy()
+        # Correlated coordinates converge far faster in a new order each sweep (Lee and Wright 2019).
+        for i in orders.permuted(np.tile(diagonal, (SWEEPS_PER_CHECK, 1)), axis=1).flat:
+            np.maximum(systems[i, -1] - np.einsum("jn,jn->n", systems[i, :-1], x), 0, out=x[i])
+        has_settled = is_open & (np.abs(x - before).max(axis=0) <= tolerance * x.max(axis=0))
+        solutions[rows[has_settled]] = x.T[has_settled]
+        is_open &= ~has_settled
+        if not is_open.any():
+            return solutions
+        if is_open.mean() < 0.25:
+            systems, x, rows, is_open = (np.compress(is_open, each, axis=-1) for each in (systems, x, rows, is_open))
+    raise ArithmeticError("A non-negative solve did not converge. Check the ratings, or raise the regularization")
 
 
 def _normal_equations(vectors: np.ndarray, partners: np.ndarray, ratings: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``[X'X | X'r]`` for each run of ``counts`` ratings. Runs of one length share a batched matrix product."""
+    """The equations of each run of ``counts`` ratings. Runs of one length share a batched matrix product."""
     rank = vectors.shape[1]
     terms = np.pad(vectors, ((0, 0), (0, 1))).take(partners, axis=0)
     terms[:, rank] = ratings
@@ -103,22 +128,21 @@ def _normal_equations(vectors: np.ndarray, partners: np.ndarray, ratings: np.nda
     return equations
 
 
-def _whole_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows in tables of about ``BLOCK_RATINGS``, cut only between users."""
+def _whole_owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``BLOCK_RATINGS``, cut only between owners."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        new_users = np.flatnonzero(np.diff(batch["user_id"].to_numpy())) + 1
-        if len(new_users) and sum(map(len, held)) + new_users[-1] >= BLOCK_RATINGS:
-            yield pa.Table.from_batches([*held, batch[: new_users[-1]]])
-            held, batch = [], batch[new_users[-1] :]
+        new_owners = np.flatnonzero(np.diff(batch["owner"].to_numpy())) + 1
+        if len(new_owners) and sum(map(len, held)) + new_owners[-1] >= BLOCK_RATINGS:
+            yield pa.Table.from_batches([*held, batch[: new_owners[-1]]])
+            held, batch = [], batch[new_owners[-1] :]
         held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
 
 
-def _runs_by_length(owners: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct owners from rarest to most frequent, their counts, and the rows in that order."""
-    distinct, owner_of_row, counts = np.unique(owners, return_inverse=True, return_counts=True)
+def _rarest_first(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids from rarest to most frequent, their counts, and each row's place among them."""
+    distinct, of_row, counts = np.unique(ids, return_inverse=True, return_counts=True)
     by_count = np.argsort(counts, kind="stable")
-    rows = np.argsort(np.argsort(by_count)[owner_of_row] << 32 | partners)
-    return distinct[by_count], counts[by_count].astype(np.int32), rows
+    return distinct[by_count], counts[by_count].astype(np.int32), np.argsort(by_count).astype(np.int32)[of_row]

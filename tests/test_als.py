@@ -6,14 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelmill.jobs.recommender import fit_and_recommend, published_model, train_and_publish
-from modelmill.operators.recommender import als
+from modelmill.operators.recommender import als, blocks, shards
 from modelmill.operators.recommender.als import AlsSettings, als_fit
-from modelmill.operators.recommender.blocks import BLOCK_RATINGS
 from modelmill.operators.recommender.factors import load_factors, predict_ratings, regression_metrics
 from modelmill.plans import recommender, recommender_sql
 from modelmill.sources.tables import load_table
 from modelmill.sources.tracking import ARCHIVED, PRODUCTION, ModelRegistry, RunLog
-from tests.support import duck, rows
+from tests.support import duck, physical_plan, rows
 
 QUICK = AlsSettings(rank=3, iterations=2)
 
@@ -33,26 +32,57 @@ def low_rank(spark):
     return spark.createDataFrame(cells[is_train]), spark.createDataFrame(cells[~is_train])
 
 
-@pytest.mark.parametrize(("nonnegative", "limit"), [(True, 40), (False, 40), (True, 39)])
-def test_a_low_rank_matrix_is_completed_with_or_without_a_broadcast(low_rank, nonnegative, limit):
+@pytest.mark.parametrize(("nonnegative", "limit"), [(True, 1000), (False, 1000), (True, 15)])
+def test_a_low_rank_matrix_is_completed_in_one_movie_shard_or_several(low_rank, nonnegative, limit):
     train, test = low_rank
     model = als_fit(train, AlsSettings(rank=2, iterations=10, reg=0.005, nonnegative=nonnegative), None, limit)
     metrics = regression_metrics(predict_ratings(model, test)).first()
     assert metrics.n_predictions == test.count() and metrics.r2 > 0.97
 
 
-def test_the_fit_does_not_depend_on_row_order_or_task_count(low_rank, monkeypatch):
+@pytest.mark.parametrize("heavy_from", [10**6, 27, 0])
+def test_the_fit_does_not_depend_on_row_order_or_on_where_ratings_are_kept(low_rank, monkeypatch, heavy_from):
     train, _ = low_rank
-    expected = vectors(als_fit(train, QUICK).users)
-    monkeypatch.setattr(als, "MAX_TASK_RATINGS", 100)
-    for user, vector in vectors(als_fit(train.orderBy(F.rand(1)), QUICK).users).items():
-        np.testing.assert_allclose(vector, expected[user], atol=1e-4)
-
-
-def test_a_large_partition_with_a_hot_movie_is_cut_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(als, "MIN_TASKS", 1)
-    monkeypatch.setattr(als, "MIN_TASK_RATINGS", als.MAX_TASK_RATINGS)
-    n_users = 2 * BLOCK_RATINGS
+    expected = als_fit(train, QUICK)
+    monkeypatch.setattr(als, "MIN_SHARD_RATINGS", 500)
+    monkeypatch.setattr(als, "HEAVY_USER_RATINGS", heavy_from)
+    sharded = als_fit(train.orderBy(F.rand(1)), QUICK, shard_entities=50)
+    for side in ("users", "movies"):
+        found, wanted = rows(getattr(sharded, side)), rows(getattr(expected, side))
+        assert [key for key, _ in found] == [key for key, _ in wanted]
+        np.testing.assert_allclose([vector for _, vector in found], [vector for _, vector in wanted], atol=1e-4)
+
+
+def test_a_hot_movie_and_a_hot_user_are_both_split_and_no_step_moves_the_ratings(spark, table, monkeypatch):
+    monkeypatch.setattr(als, "MIN_SHARD_RATINGS", 2000)
+    monkeypatch.setattr(als, "HEAVY_USER_RATINGS", 1000)
+    ratings = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, -1, id) AS user_id", "if(id % 3 = 1, -1, id) AS movie_id", "float(3) AS rating"
+    )
+    layout = als._Layout.of(ratings, shard_entities=2000)
+    sides = layout.blocks(ratings)
+    loads = [side.groupBy("shard").agg(F.sum(F.size("rating_by_owner"))) for side in sides]
+    sizes = [size for load in loads for _, size in load.collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 2500
+
+    sides[0].persist().count()
+    messages = table(shards.MESSAGE_SCHEMA, (0, 0, False, [1], bytes(4)))
+    step = als._answers(sides[0], layout.n_user_shards, shards.HalfStep(1, 1, np.zeros), messages)
+    assert "Exchange" not in physical_plan(step).partition("InMemoryTableScan")[0]
+    sides[0].unpersist()
+
+
+def test_a_solve_that_does_not_converge_says_so(monkeypatch):
+    equations, ridge = np.float32([[[1, 0.999, 1.5], [0.999, 1, 1.4995]]]), np.float32([1e-6])
+    np.testing.assert_allclose(blocks.solve_nonnegative(equations, ridge, 1e-5), [[1, 0.5]], atol=0.01)
+    monkeypatch.setattr(blocks, "MAX_CHECKS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        blocks.solve_nonnegative(equations, ridge, 1e-5)
+
+
+def test_a_large_shard_with_a_hot_movie_is_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(als, "MIN_SHARD_RATINGS", als.MAX_SHARD_RATINGS)
+    n_users = 2 * blocks.BLOCK_RATINGS
     ratings = spark.range(n_users).selectExpr(
         "id AS user_id", "explode(array(0L, 1 + id % 50)) AS movie_id", "1 + id % 4 AS rating"
     )
