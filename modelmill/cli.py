@@ -1,4 +1,4 @@
-"""Run a job or a ready-made query from the command line."""
+"""Run a job or a ready-made query from the command line. DATA is a folder of tables, or catalog:<database>."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from modelmill.plans.index import QUERIES
 from modelmill.session import build_session
 from modelmill.sources.csv import parquet_to_csv
 from modelmill.sources.jdbc import KeyRanges, jdbc_scan
-from modelmill.sources.parquet import parquet_overwrite
+from modelmill.sources.parquet import parquet_overwrite, parquet_scan
 from modelmill.sources.tables import load_table
 from modelmill.streaming.files import read_file_stream
 from modelmill.streaming.upserts import upsert_rating_stream
@@ -92,10 +92,11 @@ def train_recommender(spark: SparkSession, data: str, folder: str) -> DataFrame:
     return recommender.train_and_publish(load_table(spark, data, "ratings"), load_table(spark, data, "movies"), folder)
 
 
-def recommend(spark: SparkSession, data: str, folder: str, output: str, n: int = 10) -> DataFrame:
-    """Write every user's best unrated movies under the published recommender."""
+def recommend(spark: SparkSession, data: str, folder: str, output: str, n: int = 10, users: str = "") -> DataFrame:
+    """Write the best unrated movies under the published recommender, for everyone or a Parquet table of users."""
     ratings, movies = load_table(spark, data, "ratings"), load_table(spark, data, "movies")
-    return recommender.store_recommendations(recommender.published_model(spark, folder), ratings, movies, output, n)
+    model, chosen = recommender.published_model(spark, folder), parquet_scan(spark, users) if users else None
+    return recommender.store_recommendations(model, ratings, movies, output, n, chosen)
 
 
 def compare_classifiers(spark: SparkSession, data: str, folder: str) -> DataFrame:

@@ -34,9 +34,12 @@ def sigmoid(margin: Column) -> Column:
 def dot_product(left: str, right: str, length: int) -> Column:
     """The dot product of two array columns, summed in doubles from first to last element.
 
-    It is spelled out term by term because higher-order functions are not compiled by whole-stage codegen.
+    It is spelled out term by term because higher-order functions are not compiled by whole-stage codegen. An array
+    of another length is an error.
     """
-    return F.expr(" + ".join(f"double(`{left}`[{i}]) * double(`{right}`[{i}])" for i in range(length)) or "0d")
+    terms = " + ".join(f"double(`{left}`[{i}]) * double(`{right}`[{i}])" for i in range(length)) or "0d"
+    misfits = f"abs(array_size(`{left}`) - {length}) + abs(array_size(`{right}`) - {length})"
+    return F.expr(f"if({misfits} > 0, raise_error('Vectors must have {length} values'), {terms})")
 
 
 def utc_date(epoch_seconds: str) -> Column:

@@ -70,8 +70,10 @@ def running_totals(
     for name in measures:
         corrections[f"{name}_so_far"] = F.col(f"{name}_so_far") + F.zeroifnull(f"_before.{name}")
         corrections[f"{name}_total"] = F.coalesce(f"_whole.{name}", f"{name}_total")
+    # Rows that a join left partitioned by their group would do for the window, and the slices would stay together.
     return (
         sliced.drop("_group", "_is_hot")
+        .repartition(*keys, "_slice")
         .withColumns(_window_sums(measures, [*keys, "_slice"], order))
         .withColumn("_group", _group(keys))
         .join(F.broadcast(offsets), ["_group", "_slice"], "left")

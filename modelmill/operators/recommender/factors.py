@@ -23,6 +23,12 @@ class FactorModel:
     movies: DataFrame
     rank: int
 
+    @classmethod
+    def of(cls, users: DataFrame, movies: DataFrame) -> FactorModel:
+        """The model of two stored tables, whose rank is the length of their vectors."""
+        any_movie = movies.select(F.size("features")).first()
+        return cls(users, movies, any_movie[0] if any_movie else 0)
+
 
 def export_factors(model: FactorModel, folder: str) -> FactorModel:
     """Write ``user_factors`` and ``movie_factors`` under ``folder``, and return the model as read back."""
@@ -32,9 +38,7 @@ def export_factors(model: FactorModel, folder: str) -> FactorModel:
 
 def load_factors(spark: SparkSession, folder: str) -> FactorModel:
     """Read what :func:`export_factors` wrote."""
-    users, movies = (spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in FACTOR_TABLES)
-    any_movie = movies.first()
-    return FactorModel(users, movies, len(any_movie.features) if any_movie else 0)
+    return FactorModel.of(*(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in FACTOR_TABLES))
 
 
 def predict_ratings(model: FactorModel, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:

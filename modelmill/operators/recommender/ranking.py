@@ -32,9 +32,11 @@ USER_TERMS = {
 
 def user_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """The movies rated by the given users, who may repeat, with each user's total as ``n_seen``."""
-    # Spark splits a hot key only in a join whose sides come straight from a shuffle, and not from an aggregate.
-    distinct_users = materialize(users.select("user_id").distinct())
-    history = ratings.select(PAIR).join(distinct_users, "user_id", "left_semi")
+    # Spark splits a hot key only in a join whose sides come straight from a shuffle, and whose partitioning the
+    # next step has no use for. Hence the stored side, and a key that is not the window's.
+    key = F.bitwise_not("user_id")
+    distinct_users = materialize(users.select(key.alias("chosen")).distinct())
+    history = ratings.select(PAIR).join(distinct_users, key == F.col("chosen"), "left_semi")
     return rank_within(history, ["user_id"], ["movie_id"], probe=ratings).selectExpr(*PAIR, "group_size AS n_seen")
 
 
@@ -89,8 +91,13 @@ def hit_lists_by_join(candidates: DataFrame, split: DataFrame, k: int) -> DataFr
     split = materialize(split.select(*PAIR, "split"))
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     trained = candidates.join(train.select("user_id").distinct(), "user_id", "left_semi")
+    return hit_lists_of_ranks(top_k_per_user(exclude_seen(trained, train), k), test)
+
+
+def hit_lists_of_ranks(top_k: DataFrame, test: DataFrame) -> DataFrame:
+    """Hit lists of ranked rows exactly as they stand, for the users who have test rows."""
     return ranked_lists(
-        mark_hits(top_k_per_user(exclude_seen(trained, train), k), test),
+        mark_hits(top_k, test),
         F.expr("sort_array(collect_list(if(is_hit, rank, NULL))) AS hit_ranks"),
         F.expr("max(n_relevant) AS n_relevant"),
     )

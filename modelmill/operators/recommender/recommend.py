@@ -7,20 +7,18 @@ of catalog movies, so their size is bounded too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.execution import materialize
-from modelmill.functions.draws import DEFAULT_SEED, uniform
+from modelmill.execution import lookup_table, materialize
 from modelmill.operators.columns import with_defaults
 from modelmill.operators.rating_profile import attach_items
 from modelmill.operators.recommender import ranking
 from modelmill.operators.recommender.factors import FactorModel
-from modelmill.operators.recommender.search import MAX_CATALOG_VALUES, MovieMatrix, blocked_search, broadcast_search
+from modelmill.operators.recommender.search import MAX_CATALOG_VALUES, blocked_search, broadcast_search, share_catalog
 
 DEFAULT_K = 10
 RANKED_COLUMNS = ["user_id", "rank", "movie_id", "score"]
@@ -33,33 +31,52 @@ def factor_top_k(
 
     A missing or null ``k`` means ``default_k``. An unknown user or a ``k`` below 1 gives empty lists.
     """
-    if "user_id" not in requests.columns:
-        raise ValueError(f"Requests need a user_id column, but have {requests.columns}")
-    requests = with_defaults(requests, {"k": default_k}).fillna(default_k, "k")
-    matrix = MovieMatrix.if_small(model, max_values)
-    # Adaptive execution splits a user who asks very often. The joins start from the model's side to be planned in
-    # its session, because that of a stateful stream has adaptive execution off.
-    if matrix is not None:
-        asking = model.users.join(requests, "user_id", "right").select(*requests.columns, "features")
-        return broadcast_search(asking, matrix)
-
-    longest = requests.groupBy("user_id").agg(F.max("k").alias("k"))
-    lists = materialize(ranking.ranked_lists(blocked_search(model, longest, max_values)))
-    cut = [F.expr(f"slice(nvl({name}, array()), 1, greatest(k, 0)) AS {name}") for name in ("movie_ids", "scores")]
-    return lists.join(requests, "user_id", "right").select(*requests.columns, *cut).drop("k")
+    return request_scorer(model, default_k, max_values)(requests)
+
+
+def request_scorer(
+    model: FactorModel, default_k: int = DEFAULT_K, max_values: int = MAX_CATALOG_VALUES
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`factor_top_k` for many tables of requests, such as a stream's batches. The catalog is sent out once."""
+    catalog = share_catalog(model, max_values)
+
+    def score(requests: DataFrame) -> DataFrame:
+        if "user_id" not in requests.columns:
+            raise ValueError(f"Requests need a user_id column, but have {requests.columns}")
+        requests = with_defaults(requests, {"k": default_k}).fillna(default_k, "k")
+        # Adaptive execution splits a user who asks very often. The joins start from the model's side to be planned
+        # in its session, because that of a stateful stream has adaptive execution off.
+        if catalog is not None:
+            asking = model.users.join(requests, "user_id", "right").select(*requests.columns, "features")
+            return broadcast_search(asking, catalog)
+
+        longest = requests.groupBy("user_id").agg(F.max("k").alias("k"))
+        lists = materialize(ranking.ranked_lists(blocked_search(model, longest, max_values)))
+        cut = [F.expr(f"slice(nvl({name}, array()), 1, greatest(k, 0)) AS {name}") for name in ("movie_ids", "scores")]
+        return lists.join(requests, "user_id", "right").select(*requests.columns, *cut).drop("k")
+
+    return score
 
 
 def recommend_candidates(
-    model: FactorModel, n: int, users: DataFrame | None = None, max_values: int = MAX_CATALOG_VALUES
+    model: FactorModel,
+    n: int,
+    users: DataFrame | None = None,
+    max_values: int = MAX_CATALOG_VALUES,
+    reach: float | None = None,
 ) -> DataFrame:
-    """The ``n`` best movies of each of ``users``, by default of everyone with factors, as ranked rows."""
+    """The ``n`` best movies of each of ``users``, by default of everyone with factors, as ranked rows.
+
+    A ``reach`` below 1 allows an error for every user alike: a movie may be missed only if it scores less than
+    ``1 / reach`` times the last one listed.
+    """
     if users is not None:
         model = replace(model, users=model.users.join(users.select("user_id").distinct(), "user_id", "left_semi"))
     asking = model.users.withColumn("k", F.lit(n))
-    matrix = MovieMatrix.if_small(model, max_values)
-    if matrix is None:
-        return blocked_search(model, asking.drop("features"), max_values).select(RANKED_COLUMNS)
-    return ranking.ranked_rows(broadcast_search(asking, matrix))
+    catalog = share_catalog(model, max_values, reach)
+    if catalog is None:
+        return blocked_search(model, asking.drop("features"), max_values, reach=reach).select(RANKED_COLUMNS)
+    return ranking.ranked_rows(broadcast_search(asking, catalog))
 
 
 def recommend_unseen(
@@ -68,22 +85,28 @@ def recommend_unseen(
     movies: DataFrame,
     n: int = DEFAULT_K,
     max_values: int = MAX_CATALOG_VALUES,
+    users: DataFrame | None = None,
 ) -> DataFrame:
-    """Every user's ``n`` best movies among those they have not rated, with the catalog's columns.
+    """Each user's ``n`` best movies among those they have not rated, with the catalog's columns.
 
-    Ranks are given first, so a movie that the catalog lacks leaves a gap.
+    Ranks are given first, so a movie that the catalog lacks leaves a gap. Given a table of ``users``, who may repeat,
+    only those are scored, and ``n_seen`` tells how many rows of ``history`` each has.
     """
-    matrix = MovieMatrix.if_small(model, max_values)
-    if matrix is None:
-        counts = history.groupBy("user_id").count()
-        deep_enough = model.users.join(counts, "user_id", "left").selectExpr("user_id", f"{n} + nvl(count, 0) AS k")
-        candidates = blocked_search(model, deep_enough, max_values)
-        ranked = ranking.top_k_per_user(ranking.exclude_seen(candidates, history), n)
+    if users is not None:
+        chosen = lookup_table(users.select("user_id").distinct())
+        model = replace(model, users=model.users.join(chosen, "user_id", "left_semi"))
+        history = history.join(chosen, "user_id", "left_semi")
+        counts = history.groupBy("user_id").agg(F.count("*").alias("n_seen"))
+        lists = recommend_unseen(model, history, movies, n, max_values)
+        return lists.join(counts, "user_id", "left").fillna(0, "n_seen")
+
+    catalog, asking = share_catalog(model, max_values), model.users.withColumn("k", F.lit(n))
+    if catalog is None:
+        ranked = blocked_search(model, asking.drop("features"), max_values, history)
     else:
         scorable = history.join(F.broadcast(model.movies.select("movie_id")), "movie_id", "left_semi")
         seen = scorable.groupBy("user_id").agg(F.sort_array(F.collect_list("movie_id")).alias("seen_movies"))
-        asking = model.users.join(seen, "user_id", "left").withColumn("k", F.lit(n))
-        ranked = ranking.ranked_rows(broadcast_search(asking, matrix))
+        ranked = ranking.ranked_rows(broadcast_search(asking.join(seen, "user_id", "left"), catalog))
     return attach_items(ranked.select(RANKED_COLUMNS), movies)
 
 
@@ -96,41 +119,12 @@ def factor_hit_lists(
 ) -> DataFrame:
     """Hit lists of the test users: the ``pool`` best movies first, and only then without their train movies."""
     pool = max(pool, k)
-    matrix = MovieMatrix.if_small(model, max_values)
-    if matrix is None:
+    catalog = share_catalog(model, max_values)
+    if catalog is None:
         candidates = recommend_candidates(model, pool, split.where("split = 'test'"), max_values)
         return ranking.hit_lists_by_join(candidates, split, k)
 
     scorable = F.broadcast(model.movies.selectExpr("movie_id", "true AS _is_scorable"))
     sets = ranking.user_item_sets(split.join(scorable, "movie_id", "left"), keep="_is_scorable")
     asking = sets.where("n_relevant > 0").join(model.users, "user_id").withColumn("k", F.lit(k))
-    return ranking.hit_lists_from_sets(broadcast_search(asking, matrix, pool))
-
-
-def shortlisted(
-    model: FactorModel,
-    n: int = DEFAULT_K,
-    min_recall: float = 0.97,
-    sample_users: int = 3000,
-    seed: int = DEFAULT_SEED,
-) -> FactorModel:
-    """The model cut down to the movies that make anyone's top ``n``, as far as a sample of users tells.
-
-    Few movies ever win, so searching only those is much cheaper and nearly exact. Half of the sample proposes
-    the shortlist and the other half tests it. Unless it holds ``min_recall`` of their best movies, and half
-    of those of all but one user in a thousand, the model is returned whole, as it is for very few users.
-    """
-    share = sample_users / max(model.users.count(), 1)
-    if share >= 1:
-        return model
-    sample = replace(model, users=model.users.where(uniform("shortlist", seed, "user_id") < share))
-    best = recommend_candidates(sample, n).toArrow().sort_by("user_id")
-    n_sampled = len(best["user_id"].unique())
-    if n_sampled < 2:
-        return model
-    winners = best["movie_id"].to_numpy().reshape(n_sampled, -1)
-    recall = np.isin(winners[1::2], winners[::2]).mean(axis=1)
-    if recall.mean() < min_recall or (recall < 0.5).mean() > 0.001:
-        return model
-    shortlist = model.movies.sparkSession.createDataFrame(pa.table({"movie_id": np.unique(winners)}))
-    return replace(model, movies=model.movies.join(F.broadcast(shortlist), "movie_id", "left_semi"))
+    return ranking.hit_lists_from_sets(broadcast_search(asking, catalog, pool))

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +28,7 @@ USERS_PER_BLOCK = 200_000
 SCORES_PER_CHUNK = 1 << 20
 ENTRIES_PER_BATCH = 1 << 21
 SCREEN_GROUP = 8
+FIRST_TIER_MOVIES = 512
 
 
 class MovieMatrix:
@@ -39,11 +41,6 @@ class MovieMatrix:
         longest = np.linalg.norm(self.columns.astype(np.float64), axis=0).max(initial=0)
         self.scaled = (self.columns / (longest or 1)).astype(np.float32)
 
-    @classmethod
-    def if_small(cls, model: FactorModel, max_values: int = MAX_CATALOG_VALUES) -> MovieMatrix | None:
-        movies = collect_if_small(model.movies, max_values // max(model.rank, 1))
-        return None if movies is None else cls(movies)
-
     def best(self, users: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """User rows, movie ids and scores of each user's ``depths`` best, by user, falling score and id."""
         depths = np.clip(depths, 0, len(self.ids))
@@ -79,41 +76,93 @@ class MovieMatrix:
         return np.divmod(np.flatnonzero(rough >= (bounds - slack)[:, None]), n_movies)
 
 
-def broadcast_search(users: DataFrame, matrix: MovieMatrix, pool: int | None = None) -> DataFrame:
+class TieredMatrix:
+    """Movies in tiers of falling length, searched only as far down as each user needs.
+
+    A score is at most the product of the two lengths, so a user is done once their last place reaches ``reach``
+    times that bound for the next tier (Teflioudi and Gemulla 2016). With a reach of 1 the lists are exact. With
+    less, no movie that is left out scores more than ``1 / reach`` times the user's last place.
+    """
+
+    def __init__(self, movies: pa.Table, reach: float) -> None:
+        lengths = np.linalg.norm(matrix_of_lists(movies["features"]).astype(np.float64), axis=1)
+        self.ids, self.reach = movies["movie_id"].to_numpy(), reach
+        cuts = FIRST_TIER_MOVIES * 2 ** np.arange((len(lengths) // FIRST_TIER_MOVIES).bit_length())
+        tiers = filter(len, np.split(np.lexsort((self.ids, -lengths)), cuts))
+        self.tiers = [(lengths[rows[0]], MovieMatrix(movies.take(rows))) for rows in tiers]
+
+    def best(self, users: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`MovieMatrix.best`."""
+        user, movie, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        bounds = self.reach * np.linalg.norm(users.astype(np.float64), axis=1) * (1 + 1e-12)
+        last_place = np.full(len(users), -np.inf)
+        for longest, tier in self.tiers:
+            found = tier.best(users, np.where(bounds * longest >= last_place, depths, 0))
+            is_better = found[2] >= last_place[found[0]]
+            if is_better.any():
+                user, movie, scores = (np.r_[old, new[is_better]] for old, new in zip((user, movie, scores), found))
+                ranked = np.lexsort((movie, -scores, user))
+                to_go = depths[user[ranked]] - 1 - places_in_runs(user[ranked])
+                last_place[user[ranked[to_go == 0]]] = scores[ranked[to_go == 0]]
+                user, movie, scores = (values[ranked[to_go >= 0]] for values in (user, movie, scores))
+        return user, movie, scores
+
+
+def share_catalog(model: FactorModel, max_values: int, reach: float | None = None) -> Broadcast | None:
+    """The movies as a broadcast matrix, in tiers if a ``reach`` is given; ``None`` above ``max_values`` numbers."""
+    movies = collect_if_small(model.movies, max_values // max(model.rank, 1))
+    return None if movies is None else model.movies.sparkSession.sparkContext.broadcast(_matrix(movies, reach))
+
+
+def broadcast_search(users: DataFrame, catalog: Broadcast, pool: int | None = None) -> DataFrame:
     """Replace ``features`` and ``k`` by the lists ``movie_ids`` and ``scores``, empty for null features.
 
-    If ``users`` has ``seen_movies``, those are skipped, and only a user's ``pool`` best movies are eligible.
+    If ``users`` has ``seen_movies``, those are skipped, and only a user's ``pool`` best movies are eligible. A
+    ``user_id`` that recurs within a batch is searched once.
     """
-    shared = users.sparkSession.sparkContext.broadcast(matrix)
     kept = [field for field in users.schema if field.name not in ("features", "k", "seen_movies")]
-    kept_names, skips_seen = [field.name for field in kept], "seen_movies" in users.columns
-    deepest = len(matrix.ids) if pool is None else min(pool, len(matrix.ids))
-
-    def search_slice(batch: pa.RecordBatch, k: np.ndarray, depths: np.ndarray) -> pa.RecordBatch:
-        known = np.flatnonzero(depths)
-        user, movie, scores = shared.value.best(matrix_of_lists(batch["features"].take(known)), depths[known])
-        user = known[user]
-        if skips_seen:
-            unseen = np.flatnonzero(~_is_listed(user, movie, batch["seen_movies"]))
-            chosen = unseen[places_in_runs(user[unseen]) < k[user[unseen]]]
-            user, movie, scores = user[chosen], movie[chosen], scores[chosen]
-        lengths = np.bincount(user, minlength=batch.num_rows)
-        lists = {"movie_ids": list_array(lengths, movie), "scores": list_array(lengths, scores)}
-        return pa.record_batch({name: batch[name] for name in kept_names} | lists)
+    kept_names = [field.name for field in kept]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            k = batch["k"].to_numpy().astype(np.int64)
-            n_seen = list_parts(batch["seen_movies"])[0] if skips_seen else 0
-            depths = np.where(np.asarray(batch["features"].is_valid()), np.clip(k + n_seen, 0, deepest), 0)
-            cuts = np.flatnonzero(np.diff(np.cumsum(depths) // ENTRIES_PER_BATCH)) + 1
-            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
-                yield search_slice(batch.slice(start, end - start), k[start:end], depths[start:end])
+            for rows, lengths, movie, scores in _search(catalog.value, batch, pool):
+                lists = {"movie_ids": list_array(lengths, movie), "scores": list_array(lengths, scores)}
+                yield pa.record_batch({name: rows[name] for name in kept_names} | lists)
 
     schema = StructType([*kept, *StructType.fromDDL("movie_ids array<bigint>, scores array<double>")])
     return map_batches(spread(users), search, schema)
 
 
+def _matrix(movies: pa.Table, reach: float | None) -> MovieMatrix | TieredMatrix:
+    return MovieMatrix(movies) if reach is None else TieredMatrix(movies, reach)
+
+
+def _search(
+    matrix: MovieMatrix | TieredMatrix, batch: pa.RecordBatch, pool: int | None = None
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of the batch that fit in memory, each with the lengths, movie ids and scores of its rows' lists."""
+    skips_seen = "seen_movies" in batch.schema.names
+    wanted = np.where(np.asarray(batch["features"].is_valid()), batch["k"].to_numpy().astype(np.int64).clip(0), 0)
+    n_seen = list_parts(batch["seen_movies"])[0] if skips_seen else 0
+    depths = np.minimum((wanted > 0) * (wanted + n_seen), min(pool or len(matrix.ids), len(matrix.ids)))
+    cuts = np.flatnonzero(np.diff(np.cumsum(depths) // ENTRIES_PER_BATCH)) + 1
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        rows, asking = batch.slice(start, end - start), np.flatnonzero(depths[start:end])
+        _, first, user_of_row = np.unique(rows["user_id"].take(asking), return_index=True, return_inverse=True)
+        users, deepest = rows.take(asking[first]), np.zeros(len(first), np.int64)
+        np.maximum.at(deepest, user_of_row, depths[start:end][asking])
+        user, movie, scores = matrix.best(matrix_of_lists(users["features"]), deepest)
+        if skips_seen:
+            is_new = ~_is_listed(user, movie, users["seen_movies"])
+            user, movie, scores = user[is_new], movie[is_new], scores[is_new]
+
+        n_found, lengths = np.bincount(user, minlength=len(first)), np.zeros(len(rows), np.int64)
+        lengths[asking] = np.minimum(wanted[start:end][asking], n_found[user_of_row])
+        row = np.repeat(np.arange(len(asking)), lengths[asking])
+        chosen = (np.cumsum(n_found) - n_found)[user_of_row[row]] + places_in_runs(row)
+        yield rows, lengths, movie[chosen], scores[chosen]
+
+
 def _is_listed(rows: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray:
     """Whether each value is in the list of its row."""
     lengths, listed = list_parts(lists)
@@ -123,10 +172,20 @@ def _is_listed(rows: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndar
     return present[np.searchsorted(present, asked)] == asked
 
 
-def blocked_search(model: FactorModel, wanted: DataFrame, max_values: int = MAX_CATALOG_VALUES) -> DataFrame:
-    """For each ``user_id`` of ``wanted``, its ``k`` best movies as rows with ``score`` and ``rank``."""
+def blocked_search(
+    model: FactorModel,
+    wanted: DataFrame,
+    max_values: int = MAX_CATALOG_VALUES,
+    history: DataFrame | None = None,
+    reach: float | None = None,
+) -> DataFrame:
+    """For each ``user_id`` of ``wanted``, its ``k`` best movies as rows with ``score`` and ``rank``.
+
+    The pairs of ``history`` are removed inside each block, so a block emits at most ``k`` rows even for a heavy user.
+    """
     n_user_blocks = max(1, math.ceil(model.users.count() / USERS_PER_BLOCK))
     n_movie_blocks = max(1, math.ceil(model.movies.count() * model.rank / max_values))
+    movie_block = F.expr(f"pmod(hash(bigint(movie_id)), {n_movie_blocks}) AS movie_block")
     users = model.users.join(wanted, "user_id").selectExpr(
         "user_id",
         "features",
@@ -134,21 +193,24 @@ def blocked_search(model: FactorModel, wanted: DataFrame, max_values: int = MAX_
         f"pmod(hash(user_id), {n_user_blocks}) AS user_block",
         f"explode(sequence(0, {n_movie_blocks - 1})) AS movie_block",
     )
-    movies = model.movies.selectExpr(
-        "movie_id",
-        "features",
-        f"explode(sequence(0, {n_user_blocks - 1})) AS user_block",
-        f"pmod(hash(movie_id), {n_movie_blocks}) AS movie_block",
-    )
+    if history is not None:
+        scorable = history.join(model.movies, "movie_id", "left_semi")
+        seen = scorable.groupBy("user_id", movie_block).agg(F.collect_list("movie_id").alias("seen_movies"))
+        users = users.join(seen, ["user_id", "movie_block"], "left")
+    user_blocks = F.expr(f"explode(sequence(0, {n_user_blocks - 1})) AS user_block")
+    movies = model.movies.select("movie_id", "features", user_blocks, movie_block)
 
     def search_blocks(user_block: pa.Table, movie_block: pa.Table) -> pa.Table:
-        k = user_block["k"].to_numpy()
-        user, movie, scores = MovieMatrix(movie_block).best(matrix_of_lists(user_block["features"]), k)
-        return pa.table({"user_id": user_block["user_id"].take(user), "movie_id": movie, "score": scores, "k": k[user]})
+        matrix, winners = _matrix(movie_block, reach), [pa.table({})]
+        for batch in user_block.to_batches():
+            for rows, lengths, movie, scores in _search(matrix, batch):
+                listed = rows.select(["user_id", "k"]).take(np.repeat(np.arange(len(rows)), lengths))
+                winners.append(pa.table(listed).append_column("movie_id", [movie]).append_column("score", [scores]))
+        return pa.concat_tables(winners, promote_options="default")
 
     ship_package(wanted.sparkSession)
     blocks = ["user_block", "movie_block"]
     winners = users.groupBy(blocks).cogroup(movies.groupBy(blocks)).applyInArrow(
-        search_blocks, "user_id bigint, movie_id bigint, score double, k bigint"
+        search_blocks, "user_id bigint, k bigint, movie_id bigint, score double"
     )
     return top_k_per_user(winners, F.col("k")).drop("k")

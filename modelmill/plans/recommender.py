@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill.execution import materialize
 from modelmill.jobs import recommender
 from modelmill.operators.recommender import ranking, recommend
 from modelmill.operators.recommender.als import als_fit
@@ -13,12 +14,11 @@ from modelmill.plans.ratings import ratings_time_split
 from modelmill.sources.storage import fresh_folder
 from modelmill.sources.tables import load_table
 
-STORED_RANK = 16
+APPROXIMATE_REACH = 0.9
 
 
 def _stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    users, movies = load_table(spark, data_dir, "user_factors"), load_table(spark, data_dir, "movie_factors")
-    return FactorModel(users, movies, STORED_RANK)
+    return FactorModel.of(load_table(spark, data_dir, "user_factors"), load_table(spark, data_dir, "movie_factors"))
 
 
 def answer_recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +35,20 @@ def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommender.store_recommendations(_stored_model(spark, data_dir), ratings, movies, path)
 
 
+def recommend_unseen_for_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists for only the users who sent a request, with how many movies each has rated."""
+    ratings, movies, requests = (load_table(spark, data_dir, name) for name in ("ratings", "movies", "rec_requests"))
+    return recommend.recommend_unseen(_stored_model(spark, data_dir), ratings, movies, users=requests)
+
+
 def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the ten best movies of every user under the stored factors, rated or not."""
     return recommend.recommend_candidates(_stored_model(spark, data_dir), recommend.DEFAULT_K)
 
 
 def approx_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the ten best movies of every user, searched among a shortlist whose recall was measured."""
-    model = recommend.shortlisted(_stored_model(spark, data_dir))
-    return recommend.recommend_candidates(model, recommend.DEFAULT_K)
+    """Nearly the ten best movies of every user: none is missed that scores a ninth more than the tenth listed."""
+    return recommend.recommend_candidates(_stored_model(spark, data_dir), recommend.DEFAULT_K, reach=APPROXIMATE_REACH)
 
 
 def rating_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +79,10 @@ def popularity_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality of the lists that requests were sent, in which rated movies take up places."""
     requests = load_table(spark, data_dir, "rec_requests").fillna(recommend.DEFAULT_K, "k")
-    longest = requests.groupBy("user_id").agg(F.max("k").alias("k"))
+    longest = requests.groupBy("user_id").agg(F.least(F.max("k"), F.lit(max(ranking.REPORT_KS))).alias("k"))
     served = ranking.ranked_rows(recommend.factor_top_k(longest, _stored_model(spark, data_dir)))
-    hit_lists = ranking.hit_lists_by_join(served, ratings_time_split(spark, data_dir), max(ranking.REPORT_KS))
+    test = materialize(ratings_time_split(spark, data_dir).where("split = 'test'").select(ranking.PAIR))
+    hit_lists = ranking.hit_lists_of_ranks(served, test)
     return ranking.ranking_report(hit_lists, load_table(spark, data_dir, "movies"))
 
 
@@ -89,10 +95,9 @@ def fit_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_heldout_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's later ratings as predicted by a model fitted on everyone's earlier ones."""
-    split = ratings_time_split(spark, data_dir)
+    split = materialize(ratings_time_split(spark, data_dir).drop("rated_at"))
     test = split.where("split = 'test'").select("user_id", "movie_id", "rating")
-    model = als_fit(split.where("split = 'train'"), drawn_from=load_table(spark, data_dir, "ratings"))
-    return predict_ratings(model, test)
+    return predict_ratings(als_fit(split.where("split = 'train'")), test)
 
 
 def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,7 @@ SELECT * FROM test_users, (
 )
 """
 
-HITS_OF_CANDIDATES = f"""
-listed AS (
-    SELECT *, {RANK} AS rank FROM candidates ANTI JOIN train USING (user_id, movie_id) QUALIFY rank <= 10
-),
+HITS_OF_LISTED = """
 hits AS (
     SELECT user_id, rank, movie_id, score, test.split IS NOT NULL AS is_hit, n_relevant,
            count(test.split) OVER (PARTITION BY user_id ORDER BY rank)::INT AS hits_so_far,
@@ -35,6 +32,13 @@ hits AS (
 )
 """
 
+HITS_OF_CANDIDATES = f"""
+listed AS (
+    SELECT *, {RANK} AS rank FROM candidates ANTI JOIN train USING (user_id, movie_id) QUALIFY rank <= 10
+),
+{HITS_OF_LISTED}
+"""
+
 METRICS_OF_HITS = """
 ks AS (SELECT unnest([5, 10]) AS k),
 per_user AS (
@@ -66,6 +70,11 @@ FROM (
 ) JOIN movies USING (movie_id)
 """
 
+RECOMMEND_UNSEEN_FOR_REQUESTED_USERS = f"""
+SELECT *, (SELECT count(*) FROM ratings WHERE ratings.user_id = lists.user_id) AS n_seen
+FROM ({RECOMMEND_UNSEEN_MOVIES}) lists SEMI JOIN rec_requests USING (user_id)
+"""
+
 RATING_ERROR_METRICS = f"""
 WITH {TIME_SPLIT_TABLES},
 errors AS (
@@ -91,10 +100,10 @@ WITH {TIME_SPLIT_TABLES}, candidates AS ({POPULAR_CANDIDATES}), {HITS_OF_CANDIDA
 
 SERVED_RANKING_REPORT = f"""
 WITH {TIME_SPLIT_TABLES},
-candidates AS (
-    SELECT DISTINCT user_id, movie_id, score, n_relevant
+listed AS (
+    SELECT DISTINCT user_id, rank, movie_id, score, n_relevant
     FROM ({ANSWER_RECOMMENDATION_REQUESTS}) JOIN test_users USING (user_id)
-    WHERE rank > 0
+    WHERE rank BETWEEN 1 AND 10
 ),
-{HITS_OF_CANDIDATES}, {METRICS_OF_HITS}
+{HITS_OF_LISTED}, {METRICS_OF_HITS}
 """

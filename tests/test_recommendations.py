@@ -1,5 +1,8 @@
 """Recommendation lists and their metrics, by both search strategies, against brute force."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,9 +12,10 @@ from hypothesis import strategies as st
 from modelmill.arrays import lists_of_matrix
 from modelmill.jobs.recommender import answer_requests
 from modelmill.operators.recommender import ranking, recommend, search
-from modelmill.operators.recommender.factors import FactorModel, regression_metrics
+from modelmill.operators.recommender.factors import FactorModel, predict_ratings, regression_metrics
 from modelmill.plans import ratings, recommender, recommender_sql
 from modelmill.sources.tables import load_table
+from tests import awkward_tables
 from tests.support import assert_matches_sql, physical_plan, rows
 
 
@@ -124,22 +128,69 @@ def recall(approximate, exact):
     return is_good.mean(), (is_good.sum(axis=1) >= 5).mean()
 
 
-def test_a_shortlist_keeps_its_recall_for_users_outside_the_sample(spark, medium):
-    model = stored_model(spark, medium)
-    shortlisted = recommend.shortlisted(model, sample_users=1500)
-    assert shortlisted.movies.count() < model.movies.count() / 2
-    approximate, exact = (recommend.recommend_candidates(searched, 10) for searched in (shortlisted, model))
-    of_rows, of_users = recall(approximate, exact)
+@pytest.mark.parametrize("tables", ["small", "medium"])
+def test_approximate_lists_keep_their_recall(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    lists = recommender.approx_top_recommendations(spark, folder), recommender.top_recommendations(spark, folder)
+    of_rows, of_users = recall(*lists)
     assert of_rows >= 0.97 and of_users >= 0.99
 
 
-def test_a_shortlist_that_fails_its_check_is_not_used(spark):
-    model = random_model(spark, 200, 5000)
-    assert recommend.shortlisted(model, sample_users=40) is model
-
-
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
-def test_very_few_users_get_exact_lists(spark, request, tables):
+def test_a_full_reach_gives_exact_lists(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    lists = recommender.approx_top_recommendations(spark, folder)
+    lists = recommend.recommend_candidates(stored_model(spark, folder), 10, reach=1)
     assert_matches_sql(lists, recommender_sql.TOP_RECOMMENDATIONS, folder)
+
+
+def test_a_rare_taste_among_ten_thousand_users_gets_its_movies(spark, tmp_path):
+    users = [(user, [1.0, 0.0]) for user in range(10_000)] + [(-1, [0.0, 1.0])]
+    movies = [(movie, [1 + movie / 100, 0.0]) for movie in range(3000)] + [(-i, [0.0, i / 100]) for i in range(1, 11)]
+    folder = awkward_tables.write({"user_factors": users, "movie_factors": movies}, tmp_path)
+    lists = recommender.approx_top_recommendations(spark, folder)
+    assert rows(lists.where("user_id = -1"), "rank", "movie_id") == [(rank, rank - 11) for rank in range(1, 11)]
+
+
+def test_served_lists_keep_their_rated_movies(spark, tmp_path):
+    tables = {
+        "movies": [(movie, "title", None) for movie in range(20)],
+        "user_factors": [(1, [1.0])],
+        "movie_factors": [(movie, [20.0 - movie]) for movie in range(20)],
+        "ratings": [(1, movie, Decimal(4), movie) for movie in (0, 1, 2, 3, 4, 5, 19)],
+        "rec_requests": [(1, 1, 15, datetime(2025, 1, 1))],
+    }
+    report = recommender.served_ranking_report(spark, awkward_tables.write(tables, tmp_path))
+    assert rows(report, "k", "hit_rate", "precision_at_k", "map_at_k") == [(5, 0, 0, None), (10, 1, 0.1, 1 / 6)]
+
+
+@pytest.mark.parametrize("rank", [8, 32])
+def test_rating_errors_use_vectors_of_any_length(spark, tmp_path, rank):
+    users, movies = np.random.default_rng(0).random((2, 5, rank), np.float32)
+    tables = {
+        "user_factors": list(enumerate(users.tolist())),
+        "movie_factors": list(enumerate(movies.tolist())),
+        "ratings": [(user, movie, Decimal(3), movie) for user in range(5) for movie in range(5)],
+    }
+    metrics = recommender.rating_error_metrics(spark, awkward_tables.write(tables, tmp_path)).first()
+    assert metrics.rmse == pytest.approx(np.sqrt(np.mean((users @ movies[4] - 3) ** 2)))
+
+
+def test_a_vector_of_another_length_is_an_error(spark, table):
+    model = random_model(spark, 1, 1)
+    with pytest.raises(Exception, match="must have 4 values"):
+        predict_ratings(FactorModel(model.users, model.movies, 4), table("user_id int, movie_id int", (0, 0))).collect()
+
+
+@pytest.mark.parametrize("limit", [20_000, search.MAX_CATALOG_VALUES])
+def test_chosen_users_get_the_lists_that_everyone_gets(spark, small, limit):
+    history, movies, requests = (load_table(spark, small, name) for name in ("ratings", "movies", "rec_requests"))
+    chosen = recommend.recommend_unseen(stored_model(spark, small), history, movies, max_values=limit, users=requests)
+    everyone = recommender.recommend_unseen_movies(spark, small)
+    assert rows(chosen.drop("n_seen")) == rows(everyone.join(requests, "user_id", "left_semi")) != []
+
+
+def test_a_block_emits_only_a_list_for_a_user_who_has_seen_most_movies(spark, monkeypatch):
+    monkeypatch.setattr(search, "top_k_per_user", lambda winners, _: winners)
+    history = spark.range(900).selectExpr("0L AS user_id", "id AS movie_id")
+    wanted = spark.sql("SELECT 0L AS user_id, 3 AS k")
+    assert search.blocked_search(random_model(spark, 1, 1000), wanted, 2000, history).count() == 4 * 3
