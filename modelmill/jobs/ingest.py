@@ -68,12 +68,14 @@ def _write_snapshot(snapshot: Snapshot) -> DataFrame:
     # The filter is pushed down to the source, and a bad source is found before the old snapshot is replaced.
     if snapshot.not_null and not rows.where(" OR ".join(f"`{name}` IS NULL" for name in snapshot.not_null)).isEmpty():
         raise ValueError(f"{snapshot.table} has nulls in {list(snapshot.not_null)}")
-    written = parquet_overwrite(rows, snapshot.folder, snapshot.max_files)
-    counts = run_concurrently(rows.sparkSession, {"source": rows.count, "snapshot": written.count})
-    if counts["source"] != counts["snapshot"]:
-        raise RuntimeError(f"Row counts of {snapshot.table} differ: {counts}")
-    log.info("Wrote %d rows of %s to %s", counts["snapshot"], snapshot.table, snapshot.folder)
-    return written
+
+    def compare_counts(written: DataFrame) -> None:
+        counts = run_concurrently(rows.sparkSession, {"source": rows.count, "snapshot": written.count})
+        if counts["source"] != counts["snapshot"]:
+            raise RuntimeError(f"Row counts of {snapshot.table} differ: {counts}")
+        log.info("Wrote %d rows of %s for %s", counts["snapshot"], snapshot.table, snapshot.folder)
+
+    return parquet_overwrite(rows, snapshot.folder, snapshot.max_files, verify=compare_counts)
 
 
 def movie_rating_snapshots(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.execution import cached
 from modelmill.operators import rating_profile, text_profile
 from modelmill.operators.columns import preview
+from modelmill.sources.catalog import catalog_scan
 from modelmill.sources.parquet import write_tables
+from modelmill.sources.tables import conform_table
 
 PREVIEW_RECORDS = 3
 PREVIEW_CHARACTERS = 70
@@ -27,6 +29,19 @@ def profile_ratings(ratings: DataFrame, movies: DataFrame, folder: str) -> dict[
         return write_tables(report, folder)
 
 
+def profile_catalog(
+    spark: SparkSession, database: str, folder: str, movies_table: str = "movies", ratings_table: str = "ratings"
+) -> DataFrame:
+    """Write :func:`profile_ratings` of two catalog tables, and return each movie with its rating count and mean.
+
+    The tables' columns may have drifted in order, case and name. One that cannot be found is an error.
+    """
+    movies = conform_table(catalog_scan(spark, database, movies_table), "movies")
+    ratings = conform_table(catalog_scan(spark, database, ratings_table), "ratings")
+    profile_ratings(ratings, movies, folder)
+    return rating_profile.item_stats(ratings, movies)
+
+
 def profile_instructions(instructions: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the profile of an instruction corpus, one table per part, and return the parts by name."""
     report = {

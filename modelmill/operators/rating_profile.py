@@ -104,6 +104,12 @@ def attach_items(df: DataFrame, movies: DataFrame) -> DataFrame:
     return df.join(movies, "movie_id").select(*df.columns, *details)
 
 
+def item_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every catalog row with ``n_ratings`` and ``avg_rating``, which are 0 and null for an unrated movie."""
+    stats = F.expr("count(*) AS n_ratings"), F.expr("avg(double(rating)) AS avg_rating")
+    return movies.join(ratings.groupBy("movie_id").agg(*stats), "movie_id", "left").fillna(0, "n_ratings")
+
+
 def top_items(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most rated catalog movies, with title, rating count and mean rating."""
     totals = ratings.groupBy("movie_id").agg(

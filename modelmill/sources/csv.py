@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from modelmill.sources.parquet import check_replaceable, parquet_scan
+from modelmill.sources.parquet import parquet_scan, replace_folder
 
 log = logging.getLogger(__name__)
 
@@ -68,10 +68,9 @@ def csv_load(
 
 def csv_overwrite(df: DataFrame, path: str, sep: str = ",", encoding: str = "utf-8") -> None:
     """Replace the CSV folder at ``path``. Every file starts with a header line."""
-    check_replaceable(df, path)
     if len(df.columns) == 1 and not df.toDF("only").where("`only` IS NULL").isEmpty():
         raise ValueError("CSV cannot hold a null in a table's only column: the row would be a blank line")
-    df.write.mode("overwrite").options(**DIALECT, sep=sep, encoding=encoding, lineSep="\n").csv(path)
+    replace_folder(df, path, df.write.options(**DIALECT, sep=sep, encoding=encoding, lineSep="\n").csv)
 
 
 def parquet_to_csv(
@@ -82,8 +81,8 @@ def parquet_to_csv(
     sep: str = ",",
     encoding: str = "utf-8",
 ) -> CsvExport:
-    """Convert a Parquet file or folder to one folder of CSV files. Nested columns are written as JSON."""
-    table = parquet_scan(spark, source, recursive)
+    """Convert a ``.parquet`` file, or those of a folder, to one folder of CSV files. Nested columns become JSON."""
+    table = parquet_scan(spark, source, recursive, names="*.parquet")
     nested = [field.name for field in table.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
     flat = table.withColumns({name: F.to_json(name) for name in nested})
     csv_overwrite(flat, destination, sep, encoding)

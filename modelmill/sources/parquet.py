@@ -1,9 +1,10 @@
-"""Parquet snapshots: folders that are replaced whole."""
+"""Parquet snapshots: folders that are replaced whole, and only by a write that has succeeded."""
 
 from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -23,10 +24,10 @@ SPARK_OUTPUT_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary",
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def parquet_scan(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    """Read a ``.parquet`` file, or those of a folder, with their stored schema. Other files are ignored."""
+def parquet_scan(spark: SparkSession, path: str, recursive: bool = False, names: str | None = None) -> DataFrame:
+    """Read a Parquet file or folder with its stored schema. Given a pattern of ``names``, other files are ignored."""
     try:
-        return spark.read.parquet(path, pathGlobFilter="*.parquet", recursiveFileLookup=recursive)
+        return spark.read.parquet(path, pathGlobFilter=names, recursiveFileLookup=recursive)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise FileNotFoundError(f"No Parquet file in {path}") from error
@@ -34,13 +35,45 @@ def parquet_scan(spark: SparkSession, path: str, recursive: bool = False) -> Dat
 
 
 def parquet_overwrite(
-    df: DataFrame, path: str, files: int | None = None, attempts: int = 3, pause_seconds: float = 15.0
+    df: DataFrame,
+    path: str,
+    files: int | None = None,
+    attempts: int = 3,
+    pause_seconds: float = 15.0,
+    verify: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Replace the snapshot at ``path``, in at most ``files`` files, and return it as read back."""
-    check_replaceable(df, path)
+    """Replace the snapshot at ``path``, in at most ``files`` files, and return it as read back.
+
+    ``verify`` gets the new files before they take the place of the old ones, and can raise to prevent that.
+    """
+    reader = df.sparkSession.read.schema(df.schema)
     writer = (df.coalesce(files) if files else df).write.mode("overwrite").options(**MARK_SUCCESS)
-    retry_while_read_only(partial(writer.parquet, path), attempts, pause_seconds)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def write(folder: str) -> None:
+        retry_while_read_only(partial(writer.parquet, folder), attempts, pause_seconds)
+        if verify:
+            verify(reader.parquet(folder))
+
+    replace_folder(df, path, write)
+    return reader.parquet(path)
+
+
+def replace_folder(df: DataFrame, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` store ``df`` in a folder that does not exist yet, and give that folder the name ``path``.
+
+    An earlier output stays readable until the new one is complete. It is then kept beside it, under
+    ``_<name>.versions``, from where it can be restored.
+    """
+    spark = df.sparkSession
+    if not storage.exists(spark, path):
+        return write(path)
+    check_replaceable(df, path)
+    parent, _, name = storage.full_path(spark, path).rpartition("/")
+    version = f"{parent}/_{name}.versions/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    write(f"{version}-draft")
+    storage.rename(spark, path, f"{version}-replaced")
+    storage.rename(spark, f"{version}-draft", path)
+    spark.catalog.refreshByPath(path)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -66,8 +99,6 @@ def retry_while_read_only(write: Callable[[], None], attempts: int, pause_second
 def check_replaceable(df: DataFrame, path: str) -> None:
     """Refuse a destination that holds the input of ``df``, or anything but the output of an earlier write."""
     spark = df.sparkSession
-    if not storage.exists(spark, path):
-        return
     target = storage.full_uri(spark, path)
     if any(f"{uri}/".startswith(f"{target}/") for uri in storage.input_files(df)):
         raise ValueError(f"Cannot replace {path}: it holds the input")

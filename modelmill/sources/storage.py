@@ -69,6 +69,13 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return files.getFileStatus(location).getLen()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    files, location = _locate(spark, path)
+    if exists(spark, new_path) or not files.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     files, location = _locate(spark, path)
     stream = files.open(location)

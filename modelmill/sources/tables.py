@@ -1,14 +1,18 @@
-"""The standard tables, stored as ``<name>.parquet`` in one data folder."""
+"""The standard tables: ``<name>.parquet`` in a data folder, or the tables of a database named ``catalog:<name>``."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from modelmill.operators.columns import conform_columns
+
+CATALOG_PREFIX = "catalog:"
 SCHEMAS = {
     "movies": "movie_id bigint, title string, genres string",
     "ratings": "user_id bigint, movie_id bigint, rating decimal(2,1), rated_at bigint",
@@ -37,7 +41,10 @@ SCHEMAS = {
         "started_at timestamp_ntz, test_f1 double, test_roc_auc double, accuracy_real double, "
         "holdout_f1 double"
     ),
+    "pretrained_lm": "token_id bigint, input_vector array<float>, output_vector array<float>, bias float",
 }
+# The other names under which stored tables have a column.
+ALIASES = {"user_id": ["userId"], "movie_id": ["movieId"], "rated_at": ["timestamp"]}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,8 +52,29 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a standard table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a standard table with its stored schema, and :func:`conform_table` it."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return conform_table(spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+    return conform_table(spark.read.parquet(table_path(data_dir, name)), name)
+
+
+def conform_table(stored: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a standard table, whatever their stored order, case, alias and type.
+
+    A missing column is an error. A decimal that was stored in floating point becomes a double, and is not rounded.
+    """
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    if stored.dtypes == list(declared.items()):
+        return stored
+    named = conform_columns(stored, {column: ALIASES.get(column, []) for column in declared})
+    return named.select([_converted(column, found, declared[column]).alias(column) for column, found in named.dtypes])
+
+
+def _converted(column: str, found: str, declared: str) -> Column:
+    if (found, declared) == ("timestamp", "timestamp_ntz"):
+        # A cast would give the session's wall time, and the tables mean UTC.
+        return F.expr(f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    return F.col(column).cast("double" if declared.startswith("decimal") and found in ("float", "double") else declared)
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Daily figures that stay current as logs arrive.
 
 Rows count however late they are, so there is no watermark. The aggregates keep one small state row per day and
-model, and each batch replaces the stored table with all of them.
+model. Each batch stores all of them in a folder of its own, so a batch that fails leaves the last figures readable.
+Only the newest finished folder is ever read, and older ones can be expired.
 """
 
 from __future__ import annotations
@@ -12,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from modelmill.execution import MAX_LOOKUP_ROWS, task_slots
 from modelmill.functions.numeric import utc_date
 from modelmill.operators.classification_metrics import ACCURACY, F1, confusion_aggregates
 from modelmill.operators.rating_feed import valid_ratings
 from modelmill.operators.rating_profile import rating_aggregates
 from modelmill.operators.text_metrics import completion_aggregates
-from modelmill.sources.parquet import parquet_overwrite
 from modelmill.streaming import files
 from modelmill.streaming.redeliveries import first_deliveries
 
+MAX_SALTS = 64
+
 
 def monitor_ratings(
     feed: DataFrame, movies: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
@@ -29,7 +32,12 @@ def monitor_ratings(
 
     A message counts once however late its copies come, which takes one state key per ``feed_id``.
     """
-    dated = valid_ratings(feed, movies).select("feed_id", "rating", utc_date("rated_at").alias("rated_day"))
+    # A stateful stream has adaptive execution off, so the join with the catalog must be safe from skew as planned.
+    if movies.count() <= MAX_LOOKUP_ROWS:
+        valid = valid_ratings(feed, F.broadcast(movies.select("movie_id")))
+    else:
+        valid = valid_ratings(feed, movies, min(MAX_SALTS, state_partitions or task_slots(feed.sparkSession)))
+    dated = valid.select("feed_id", "rating", utc_date("rated_at").alias("rated_day"))
     messages = first_deliveries(dated.where("rated_day IS NOT NULL"), "feed_id")
     figures = messages.groupBy("rated_day").agg(F.count("*").alias("n_ratings"), *rating_aggregates())
     return _keep_current(figures, folder, interval, files.large_state(feed.sparkSession, state_partitions))
@@ -49,14 +57,17 @@ def monitor_classifiers(score_log: DataFrame, folder: str, interval: str | None
 
 
 def current_figures(spark: SparkSession, folder: str) -> DataFrame:
-    """What the monitor in ``folder`` stored last."""
-    return spark.read.parquet(f"{folder}/figures")
+    """The figures after the last batch that the monitor in ``folder`` finished."""
+    finished = files.finished_batches(spark, f"{folder}/figures")
+    if not finished:
+        raise LookupError(f"The monitor in {folder} has not finished a batch yet")
+    return spark.read.parquet(files.batch_path(f"{folder}/figures", finished[-1]))
 
 
 def _keep_current(
     figures: DataFrame, folder: str, interval: str | None, settings: Mapping[str, str] = files.SMALL_STATE
 ) -> StreamingQuery:
     def store(table: DataFrame, batch_id: int) -> None:
-        parquet_overwrite(table, f"{folder}/figures")
+        files.append_batch(table, f"{folder}/figures", batch_id)
 
     return files.start(figures, folder, store, interval, "complete", settings)

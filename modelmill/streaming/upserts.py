@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from modelmill.execution import run_concurrently
-from modelmill.operators.rating_feed import conform_ratings, invalid_ratings, upsert_ratings, valid_ratings
+from modelmill.execution import cached, run_concurrently
+from modelmill.operators.rating_feed import conform_ratings, upsert_ratings, with_fault
 from modelmill.sources.tables import SCHEMAS
 from modelmill.streaming import files
 
@@ -35,9 +35,11 @@ def upsert_rating_stream(
         files.append_batch(conform_ratings(ratings), snapshots, 0)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parts = {"changes": valid_ratings(batch, movies), "quarantine": invalid_ratings(batch, movies)}
-        writes = {name: partial(files.append_batch, rows, f"{folder}/{name}", batch_id) for name, rows in parts.items()}
-        run_concurrently(spark, writes)
+        with cached(with_fault(batch, movies)) as rows:
+            is_valid = rows["fault"].isNull()
+            parts = {"changes": rows.where(is_valid).drop("fault"), "quarantine": rows.where(~is_valid)}
+            writes = {name: partial(files.append_batch, df, f"{folder}/{name}", batch_id) for name, df in parts.items()}
+            run_concurrently(spark, writes)
         applied = batch_id + 1
         if applied % batches_per_snapshot == 0 and applied not in files.finished_batches(spark, snapshots):
             files.append_batch(current_ratings(spark, folder), snapshots, applied)

@@ -9,7 +9,7 @@ from modelmill.operators.recommender.factors import FactorModel, predict_ratings
 from modelmill.operators.recommender.ranking import user_history
 from modelmill.operators.recommender.recommend import factor_top_k
 from modelmill.streaming.redeliveries import drop_nearby_copies
-from tests.support import physical_plan
+from tests.support import physical_plan, rows
 
 N_ROWS = 30_000
 # The limits of adaptive execution, scaled down to the size of these tables.
@@ -22,9 +22,10 @@ MINIATURE_CLUSTER = {
 }
 
 
-@pytest.fixture(scope="module")
-def session(spark):
+@pytest.fixture(scope="module", params=["recommended", "plain"])
+def session(spark, request):
     miniature = spark.newSession()
+    miniature.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", request.param == "recommended")
     for name, value in MINIATURE_CLUSTER.items():
         miniature.conf.set(name, value)
     return miniature
@@ -59,6 +60,17 @@ def test_a_movie_that_many_users_rated(skewed, model):
     assert_split(with_fault(ratings, model.movies))
 
 
+def test_salts_split_a_hot_movie_without_adaptive_execution(session, skewed, model):
+    ratings = skewed.selectExpr("id AS user_id", "key AS movie_id", "3d AS rating", "0 AS rated_at")
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        salted = with_fault(ratings, model.movies, salts=16)
+        assert rows(salted) == rows(with_fault(ratings, model.movies))
+        assert salted.selectExpr("spark_partition_id() AS task").groupBy("task").count().where("count > 6000").isEmpty()
+    finally:
+        session.conf.set("spark.sql.adaptive.enabled", True)
+
+
 def test_predictions_for_a_user_with_many_ratings(skewed, model):
     assert_split(predict_ratings(model, skewed.toDF("movie_id", "user_id"), keep_unknown=True))
 

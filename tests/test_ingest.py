@@ -30,11 +30,25 @@ def test_a_corpus_with_nulls_leaves_the_last_snapshot_alone(table, tmp_path):
     assert rows(good, "instruction", "input_text") == [("a", "")]
 
 
+def test_a_source_that_fails_midway_leaves_the_last_snapshot_readable(spark, tmp_path):
+    def ingest_ids(source):
+        return ingest.ingest_table(ingest.Snapshot(source, str(tmp_path / "ids"), "ids"), "interrupted")
+
+    ingest_ids(spark.range(100))
+    with pytest.raises(Exception, match="connection lost"):
+        ingest_ids(spark.range(50, numPartitions=4).selectExpr("if(id < 49, id, raise_error('connection lost')) AS id"))
+    assert spark.table("interrupted.ids").count() == spark.read.parquet(str(tmp_path / "ids")).count() == 100
+    assert rows(ingest_ids(spark.range(2))) == [(0,), (1,)]
+
+
 def test_a_short_snapshot_is_not_registered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "parquet_overwrite", lambda df, *_: df.limit(1))
+    write = ingest.parquet_overwrite
+    write(spark.range(5), str(tmp_path))
+    monkeypatch.setattr(ingest, "parquet_overwrite", lambda df, *args, **options: write(df.limit(1), *args, **options))
     with pytest.raises(RuntimeError, match="Row counts"):
         ingest.ingest_table(ingest.Snapshot(spark.range(2), str(tmp_path), "ids"), "never_created")
     assert not spark.catalog.databaseExists("never_created")
+    assert spark.read.parquet(str(tmp_path)).count() == 5
 
 
 def test_drifted_snapshots_read_as_one_table(spark, table, tmp_path):

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from modelmill.operators.classification_metrics import binary_metrics
 from modelmill.operators.classifiers.base import batch_predict
 from modelmill.operators.classifiers.linear import discriminant_classifier
 from modelmill.operators.rating_feed import invalid_ratings
+from modelmill.operators.recommender import recommend
 from modelmill.operators.recommender.factors import FactorModel
 from modelmill.operators.recommender.recommend import factor_top_k
 from modelmill.operators.text_metrics import generation_stats
@@ -86,7 +88,9 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
     assert rows(files.read_batches(spark, str(tmp_path), "id bigint")) == [(0,), (1,)]
 
 
-def test_daily_rating_stats(spark, load, folder, run_with_crash):
+@pytest.mark.parametrize("broadcast_limit", [0, monitors.MAX_LOOKUP_ROWS])
+def test_daily_rating_stats(spark, load, folder, run_with_crash, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(monitors, "MAX_LOOKUP_ROWS", broadcast_limit)
     settings = spark.conf.getAll
     run_with_crash("rating_feed", lambda feed: monitors.monitor_ratings(feed, load("movies"), folder))
     expected = [
@@ -114,9 +118,32 @@ def test_daily_classifier_quality(spark, load, folder, run_with_crash):
     assert rows(figures.where("model_name = 'unconfirmed'"), "n_entries", "accuracy", "pos_f1") == [(1, None, 0)]
 
 
-def test_each_request_is_answered_once(spark, load, folder, run_with_crash):
+def test_a_crash_during_the_write_leaves_the_last_figures_readable(spark, load, folder, tmp_path, monkeypatch):
+    write, incoming = files.parquet_overwrite, str(tmp_path / "incoming")
+
+    def follow():
+        monitors.monitor_classifiers(files.read_file_stream(spark, incoming, "score_log"), folder).awaitTermination()
+
+    def n_entries():
+        return monitors.current_figures(spark, folder).agg(F.sum("n_entries")).first()[0]
+
+    load("score_log").write.parquet(incoming)
+    follow()
+    load("score_log").write.mode("append").parquet(incoming)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk lost"):
+        failing = F.raise_error("disk lost").cast("long")
+        patch.setattr(files, "parquet_overwrite", lambda df, path: write(df.withColumn("tp", failing), path))
+        follow()
+    assert n_entries() == load("score_log").count()
+    follow()
+    assert n_entries() == 2 * load("score_log").count()
+
+
+def test_each_request_is_answered_once(spark, load, folder, run_with_crash, monkeypatch):
     model = FactorModel(load("user_factors"), load("movie_factors"), 16)
+    monkeypatch.setattr(recommend, "share_catalog", Mock(wraps=recommend.share_catalog))
     run_with_crash("rec_requests", lambda requests: serving.answer_request_stream(requests, model, folder))
+    assert recommend.share_catalog.call_count == 2, "once per start, and not once per batch"
     answers = serving.stored_answers(spark, folder)
     assert rows(answers) == rows(factor_top_k(load("rec_requests").distinct(), model), *answers.columns)
 
