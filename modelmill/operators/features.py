@@ -112,15 +112,17 @@ def augment_classes(
     deviations: Mapping[str, tuple[float, float]],
     rows_per_source: int = 80,
     seed: int = DEFAULT_SEED,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Expand each training row into Gaussian points around its own features, numbered by ``draw``.
 
-    ``deviations`` gives each feature's standard deviation for label 0 and for label 1.
+    ``deviations`` gives each feature's standard deviation for label 0 and for label 1. Each point also gets
+    its row's ``carried`` columns.
     """
     noisy = {
         name: F.col(name) + F.get(F.lit(list(by_label)), "label") * normal(name, seed, key, "draw")
         for name, by_label in deviations.items()
     }
     draws = F.expr(f"posexplode(array_repeat(0, {rows_per_source})) AS (draw, _)")
-    expanded = spread(training_rows(df, list(deviations))).select(key, "label", *deviations, draws)
-    return expanded.withColumns(noisy).select(key, "draw", "label", *deviations)
+    expanded = spread(training_rows(df, list(deviations))).select(key, "label", *deviations, *carried, draws)
+    return expanded.withColumns(noisy).select(key, "draw", "label", *deviations, *carried)

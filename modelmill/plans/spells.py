@@ -125,8 +125,14 @@ def compare_spell_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.compare_classifiers(samples, spells, FEATURES, fresh_folder(spark, "classifiers"))
 
 
+def compare_on_synthetic_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same six, trained on synthetic points around the spells and tested on those of held-out spells."""
+    spells, folder = spell_label_features(spark, data_dir), fresh_folder(spark, "classifiers")
+    return classifiers.compare_on_synthetic_points(spells, "spell_id", SYNTHETIC_DEVIATIONS, folder)
+
+
 def promote_best_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spell classified by the winner of that comparison, reloaded from Production."""
+    """Every spell classified by the winner of the comparison on the samples, reloaded from Production."""
     samples, spells = _samples(spark, data_dir), spell_label_features(spark, data_dir)
     folder = fresh_folder(spark, "classifiers")
     classifiers.compare_classifiers(samples, spells, FEATURES, folder)

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from modelmill.operators.classification_metrics import accuracy, roc_auc
-from modelmill.operators.classifiers import neighbours
+from modelmill.operators.classifiers import kernel, neighbours
 from modelmill.operators.classifiers.base import batch_predict
 from modelmill.operators.classifiers.kdtree import KdTree
 from modelmill.operators.classifiers.kinds import TRAINERS, load_classifier
@@ -17,7 +18,7 @@ from modelmill.operators.features import augment_classes, standard_scale, traini
 from modelmill.plans import spells, spells_sql
 from modelmill.plans.spells import FEATURES
 from modelmill.sources.tables import load_table
-from tests.support import assert_matches_sql, column, physical_plan, rows
+from tests.support import assert_matches_sql, assert_same_rows, column, physical_plan, rows
 
 NAN, INF = float("nan"), float("inf")
 POINT = "sample_id bigint, x double, y double, label int"
@@ -104,6 +105,21 @@ def test_curved_boundaries_separate_held_out_spells(spark, medium, query):
     assert accuracy(test).first().accuracy >= 0.9 and roc_auc(test).first().roc_auc >= 0.92
 
 
+@pytest.mark.parametrize("kind", ["tree", "forest", "svm"])
+def test_one_file_and_four_files_give_the_same_scores(spark, medium, tmp_path, kind):
+    samples = load_table(spark, medium, "spell_samples")
+    samples.repartition(4).sortWithinPartitions(F.rand(0)).write.parquet(str(tmp_path / "spell_samples.parquet"))
+    models = [TRAINERS[kind](df, FEATURES) for df in (samples, load_table(spark, str(tmp_path), "spell_samples"))]
+    assert_same_rows(*(rows(model.score(samples), "sample_id", "score") for model in models))
+
+
+def test_an_svm_that_has_not_converged_says_so(rings, monkeypatch):
+    monkeypatch.setattr(kernel, "MAX_NEWTON_STEPS", 1)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        TRAINERS["svm"](rings, ["x", "y"])
+
+
+@pytest.mark.filterwarnings("error:The support vector fit")
 def test_the_svm_converges_when_the_loss_dwarfs_the_penalty_as_on_a_huge_table(spark, medium):
     samples = load_table(spark, medium, "spell_samples")
     model = TRAINERS["svm"](samples, FEATURES, penalty=1e6)
