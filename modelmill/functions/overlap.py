@@ -5,9 +5,8 @@ Both texts of a row are in the same task, so matching them there avoids shufflin
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Hashable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from modelmill.arrays import lists_of_matrix
 from modelmill.functions.stemming import stem
 from modelmill.functions.text import or_empty
 
-ROUGE_TOKEN = re.compile("[a-z0-9]+")
+ROUGE_TOKEN = "[a-z0-9]+"
 LONGEST_UNSTEMMED = 3
 
 ASCII_PUNCTUATION = r"!-/:-@\[-`{-~"
@@ -33,23 +32,27 @@ def rouge_l_score(prediction: Column | str, reference: Column | str, stemmed: bo
 
     @F.arrow_udf("double")
     def rouge_l(predictions: pa.Array, references: pa.Array) -> pa.Array:
-        tokens = partial(_rouge_tokens, stemmed=stemmed)
-        pairs = zip(map(tokens, predictions.to_pylist()), map(tokens, references.to_pylist()))
-        scores = [2 * common_subsequence_length(a, b) / max(len(a) + len(b), 1) for a, b in pairs]
-        return pa.array(scores, pa.float64())
+        texts = pa.concat_arrays([predictions, references])
+        tokens = texts.flatten().dictionary_encode()
+        words = tokens.dictionary.to_pylist()
+        stems = [stem(word) if stemmed and len(word) > LONGEST_UNSTEMMED else word for word in words]
+        codes = pa.array(stems, pa.string()).dictionary_encode().indices.take(tokens.indices).to_numpy().tolist()
+        lengths, n_rows = texts.value_lengths().to_numpy(), len(predictions)
+        lists = [codes[start:end] for start, end in pairwise([0, *np.cumsum(lengths).tolist()])]
+        common = np.fromiter(map(common_subsequence_length, lists[:n_rows], lists[n_rows:]), np.int64)
+        return pa.array(2 * common / np.maximum(lengths[:n_rows] + lengths[n_rows:], 1))
 
-    return rouge_l(prediction, reference)
+    return rouge_l(rouge_tokens(prediction), rouge_tokens(reference))
 
 
-def _rouge_tokens(text: str | None, stemmed: bool) -> list[str]:
-    tokens = ROUGE_TOKEN.findall((text or "").lower())
-    return [stem(token) if stemmed and len(token) > LONGEST_UNSTEMMED else token for token in tokens]
+def rouge_tokens(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(ROUGE_TOKEN), 0)
 
 
-def common_subsequence_length(first: Sequence[str], second: Sequence[str]) -> int:
+def common_subsequence_length(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
     """The bit-vector method of Crochemore et al. (2001), which keeps a row of the usual table in one integer."""
     shorter, longer = sorted((first, second), key=len)
-    places: dict[str, int] = {}
+    places: dict[Hashable, int] = {}
     for i, token in enumerate(shorter):
         places[token] = places.get(token, 0) | 1 << i
     unmatched = everywhere = (1 << len(shorter)) - 1

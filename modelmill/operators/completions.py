@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Sequence
-from typing import Any, NoReturn
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.execution import ship_package
 from modelmill.functions.prompts import EVALUATION_REFUSALS, STOPS, is_refusal
+from modelmill.functions.replies import any_reply_text, is_usual_reply, usual_reply_text
 from modelmill.functions.text import before, strip_right
 
-# The members of a service reply: the wrapper, and those that can hold the text, in order of preference.
-WRAPPER_MEMBER = "predictions"
-TEXT_MEMBERS = ("generated_text", "output", "text")
-LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
-
 
 def trim_completions(
     df: DataFrame, text: str = "prediction", output: str = "completion", stops: Sequence[str] = STOPS
@@ -44,44 +36,8 @@ def flag_refusals(
 
 
 def parse_responses(df: DataFrame, body: str = "response_body", output: str = "response_text") -> DataFrame:
-    """Add the generated text of a service reply: null unless it is valid JSON, compact JSON if not a string.
-
-    This runs in Python because Spark's JSON paths cannot follow wrappers to any depth and accept torn
-    documents, while its variant type reorders members.
-    """
-
-    @F.arrow_udf("string")
-    def reply_texts(bodies: pa.Array) -> pa.Array:
-        return pa.array(map(_reply_text, bodies.to_pylist()), pa.string(), size=len(bodies))
-
+    """Add the generated text of a service reply: null unless it is valid JSON, compact JSON if not a string."""
     ship_package(df.sparkSession)
-    return df.withColumn(output, reply_texts(body))
-
-
-def _reject_constant(name: str) -> NoReturn:
-    raise ValueError(f"{name} is not JSON")
-
-
-_STRICT_JSON = json.JSONDecoder(parse_constant=_reject_constant)
-
-
-def _reply_text(body: str | None) -> str | None:
-    try:
-        value = _payload(_STRICT_JSON.decode(body or ""))
-        text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-    except (ValueError, RecursionError):
-        return None
-    # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-    return text if text.isascii() else LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
-
-
-def _payload(reply: Any) -> Any:
-    while isinstance(reply, dict) and WRAPPER_MEMBER in reply:
-        reply = reply[WRAPPER_MEMBER]
-    match reply:
-        case [first, *_]:
-            return first
-        case dict():
-            return next(filter(None, map(reply.get, TEXT_MEMBERS)), reply)
-        case _:
-            return reply
+    reply, is_usual = F.col(body), F.col("_is_usual")
+    text = F.when(is_usual, usual_reply_text(reply)).otherwise(any_reply_text(F.when(~is_usual, reply)))
+    return df.withColumn("_is_usual", is_usual_reply(reply)).withColumn(output, text).drop("_is_usual")

@@ -99,6 +99,10 @@ def test_worked_examples(table):
     assert rows(chrf(extremes, ["model"])) == [pytest.approx(("same", 1, 100)), ("unrelated", 1, 0)]
 
 
+def test_rouge_tokenizes_in_the_jvm(spark, small):
+    assert "regexp_extract_all(lower(" in physical_plan(generation.rouge_l_by_model(spark, small))
+
+
 def test_a_figure_that_is_not_selected_is_not_computed(spark, small):
     assert "count_ngrams" not in physical_plan(generation.rouge_l_by_model(spark, small))
     assert "rouge_l" not in physical_plan(generation.chrf_by_model(spark, small))
