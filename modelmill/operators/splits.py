@@ -8,13 +8,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelmill.execution import broadcast_if_small
+from modelmill.execution import broadcast_if_small, materialize
 from modelmill.functions.draws import DEFAULT_SEED, exponential, random_bits, uniform
 from modelmill.functions.text import has_content
 from modelmill.operators.ordering import MIN_SLICE_ROWS, rank_within
 
 DRAW_BUCKET_BITS = 16
 MAX_BROADCAST_DIGESTS = 1_000_000
+MAX_MERGED_DRAWS = 2_000
+BUCKETS_PER_DOUBLING = 4096
 
 
 def temporal_split(
@@ -48,20 +50,31 @@ def random_sample(df: DataFrame, n: int | None, seed: int = DEFAULT_SEED) -> Dat
     content = [*df.columns, *map(F.isnull, df.columns)]
     keyed = df.withColumn("_digest", F.struct(random_bits("high", 0, *content), random_bits("low", 0, *content)))
     gap = exponential("sample", seed, "_digest", "copy") / F.expr("count - copy + 1")
-    drawn = (
+    waits = (
         keyed.groupBy("_digest")
         .count()
         .withColumn("copy", F.expr(f"explode(sequence(1, least(count, {n})))"))
-        .withColumn("wait", F.sum(gap).over(Window.partitionBy("_digest").orderBy("copy")))
-        .orderBy("wait", "_digest")
-        .limit(n)
-        .groupBy("_digest")
-        .agg(F.count("*").alias("_times"))
+        .select("_digest", F.sum(gap).over(Window.partitionBy("_digest").orderBy("copy")).alias("wait"))
     )
+    drawn = _shortest_waits(waits, n).groupBy("_digest").agg(F.count("*").alias("_times"))
     winners = keyed.join(broadcast_if_small(drawn, MAX_BROADCAST_DIGESTS), "_digest").distinct()
     return winners.withColumn("_times", F.expr("explode(sequence(1, _times))")).select(*df.columns)
 
 
+def _shortest_waits(waits: DataFrame, n: int) -> DataFrame:
+    """The ``n`` shortest. A few are merged in one task; for more, a histogram finds the one bucket to be sorted."""
+    if n <= MAX_MERGED_DRAWS:
+        return waits.orderBy("wait", "_digest").limit(n)
+    waits = materialize(waits.withColumn("bucket", F.floor(F.log2("wait") * BUCKETS_PER_DOUBLING)))
+    n_before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
+    buckets = waits.groupBy("bucket").count().select("bucket", n_before.alias("n_before"))
+    last = buckets.where(F.col("n_before") < n).orderBy(F.desc("bucket")).first()
+    if last is None:
+        return waits
+    on_the_edge = waits.where(F.col("bucket") == last.bucket).orderBy("wait", "_digest").limit(n - last.n_before)
+    return waits.where(F.col("bucket") < last.bucket).union(on_the_edge)
+
+
 def train_eval_split(
     df: DataFrame,
     text: str = "full_text",

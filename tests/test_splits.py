@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from modelmill.operators import splits
 from modelmill.operators.splits import random_sample, stratified_split, temporal_split, train_eval_split
 from modelmill.plans import instructions, spells
 from tests.support import physical_plan, read_records, rows
@@ -81,3 +82,15 @@ def test_sampled_corpus_has_a_tenth_on_the_eval_side(spark, medium):
     sides = dict(sample)
     assert len(sides) == len(set(sample))
     assert abs(list(sides.values()).count("eval") - len(sides) / 10) <= 1.5 * math.sqrt(len(sides)) + 1
+
+
+@pytest.mark.parametrize("n", [1, 700, 5000])
+def test_a_large_sample_has_the_same_rows_without_meeting_in_one_task(spark, monkeypatch, n):
+    values = spark.range(3000).selectExpr("id % 1100 AS value")
+    merged = rows(random_sample(values, n))
+    monkeypatch.setattr(splits, "MAX_MERGED_DRAWS", 0)
+    monkeypatch.setattr(splits, "MAX_BROADCAST_DIGESTS", 0)
+    by_histogram = random_sample(values, n)
+    assert rows(by_histogram) == merged and len(merged) == min(n, 3000)
+    assert "limit=700" not in physical_plan(by_histogram)
+    assert rows(random_sample(values.limit(0), n)) == []
