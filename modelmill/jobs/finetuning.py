@@ -1,14 +1,16 @@
-"""Fine-tuning the count-based language model on a tokenized corpus, and publishing it."""
+"""Fine-tuning a pretrained language model on a tokenized corpus, and publishing it."""
 
 from __future__ import annotations
 
 import math
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.execution import materialize, run_concurrently
-from modelmill.operators.language_model import MODEL_SCHEMA, adapt, count_token_pairs, cross_entropy
+from modelmill.operators.bilinear_model import BilinearModel
+from modelmill.operators.language_model import count_token_pairs
 from modelmill.sources.parquet import parquet_overwrite
 from modelmill.sources.tables import inline_table
 from modelmill.sources.tracking import FINISHED, PRODUCTION, ModelRegistry, RunLog
@@ -21,37 +23,40 @@ def finetune_and_publish(
     pretrained: DataFrame,
     tokens: DataFrame,
     end_of_text_id: int,
-    vocabulary_size: int,
     folder: str,
-    pretrained_weight: float = 0.5,
+    steps: int = 10,
+    learning_rate: float = 0.15,
 ) -> DataFrame:
-    """Adapt a model to the train side of ``tokens``, record the run, and publish the result to Production.
+    """Fine-tune a :class:`BilinearModel` on the train side of ``tokens``, record the run, and publish the weights.
 
-    ``tokens`` has ``split`` and ``input_ids``, as the prepared training sets do. The result gives the train
-    and eval loss of the 'pretrained' and the 'finetuned' model.
+    ``tokens`` has ``split`` and ``input_ids``, as the prepared training sets do. The result gives the train and eval
+    loss of the 'pretrained' and the 'finetuned' model, and the run also has the train loss before every step.
     """
     spark = tokens.sparkSession
     counts = materialize(count_token_pairs(tokens, end_of_text_id, ["split"]))
-    train = counts.where("split = 'train'")
-    if train.isEmpty():
+    n_tokens = dict(counts.groupBy("split").sum("weight").collect())
+    if "train" not in n_tokens:
         raise ValueError("There is no training text to fine-tune on")
+    models = {"pretrained": BilinearModel.of(pretrained)}
+    models["finetuned"], curve = models["pretrained"].finetune(counts.where("split = 'train'"), steps, learning_rate)
+
+    losses = {("pretrained", "train"): curve[0], ("finetuned", "train"): curve[-1]}
+    if "eval" in n_tokens:
+        held_out = counts.where("split = 'eval'")
+        losses |= run_concurrently(spark, {(name, "eval"): partial(models[name].loss, held_out) for name in models})
+
     model_path = f"{folder}/models/{uuid.uuid4().hex}"
-    finetuned = parquet_overwrite(adapt(pretrained, train, pretrained_weight), f"{model_path}/pairs")
-
-    measures = {
-        name: cross_entropy(model, counts, vocabulary_size, ["split"]).collect
-        for name, model in [("pretrained", pretrained), ("finetuned", finetuned)]
-    }
-    losses = run_concurrently(spark, measures)
-    metrics = {f"{row.split}_loss": row.loss for row in losses["finetuned"]}
-    params = {"pretrained_weight": pretrained_weight, "vocabulary_size": vocabulary_size}
-    run_id = RunLog(spark, f"{folder}/runs").start(EXPERIMENT, "bigram", params, metrics, FINISHED, model_path)
-    ModelRegistry(spark, f"{folder}/registry").register(run_id, model_path, ["pairs"], PRODUCTION)
-    report = [(name, *row, math.exp(row.loss)) for name, rows in losses.items() for row in rows]
+    parquet_overwrite(models["finetuned"].table(spark), f"{model_path}/weights")
+    metrics = {f"{split}_loss": loss for (name, split), loss in losses.items() if name == "finetuned"}
+    metrics |= {f"train_loss_at_step_{step}": loss for step, loss in enumerate(curve)}
+    params = {"steps": steps, "learning_rate": learning_rate}
+    run_id = RunLog(spark, f"{folder}/runs").start(EXPERIMENT, "bilinear", params, metrics, FINISHED, model_path)
+    ModelRegistry(spark, f"{folder}/registry").register(run_id, model_path, ["weights"], PRODUCTION)
+    report = [(name, split, int(n_tokens[split]), loss, math.exp(loss)) for (name, split), loss in losses.items()]
     return inline_table(spark, report, REPORT_SCHEMA)
 
 
 def published_language_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The model in Production, which can be the pretrained model of a later run."""
+    """The weights in Production, which can be the pretrained model of a later run."""
     version = ModelRegistry(spark, f"{folder}/registry").require(PRODUCTION)
-    return spark.read.schema(MODEL_SCHEMA).parquet(f"{version.model_path}/pairs")
+    return spark.read.parquet(f"{version.model_path}/weights")

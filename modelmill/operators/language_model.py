@@ -33,12 +33,6 @@ def count_token_pairs(tokens: DataFrame, end_of_text_id: int, by: Sequence[str]
     return pairs.groupBy(*by, *PAIR).agg(F.expr("double(count(*)) AS weight"))
 
 
-def adapt(pretrained: DataFrame, counts: DataFrame, pretrained_weight: float) -> DataFrame:
-    """Fine-tune by count merging (Bacchiani and Roark 2003), with the old model as a weighted prior."""
-    prior = pretrained.select(*PAIR, (F.col("weight") * pretrained_weight).alias("weight"))
-    return prior.union(counts.select(prior.columns)).groupBy(PAIR).agg(F.sum("weight").alias("weight"))
-
-
 def cross_entropy(model: DataFrame, counts: DataFrame, vocabulary_size: int, by: Sequence[str] = ()) -> DataFrame:
     """``n_tokens`` and the mean negative log-likelihood per token, ``loss``, of counted token pairs.
 

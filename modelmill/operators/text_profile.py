@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelmill.execution import in_few_waves
 from modelmill.functions.text import ASCII_WHITE_SPACE_RUN, has_content, or_empty, word_count
 from modelmill.operators.ordering import top_ranked
 
@@ -72,6 +73,21 @@ def length_quantiles(
     )
 
 
+def approx_length_quantiles(
+    df: DataFrame, percents: Sequence[int] = (50, 95, 99), fields: Sequence[str] = TEXT_FIELDS, rank_error: float = 1e-4
+) -> DataFrame:
+    """Per field and ``pct``, a length whose rank is within ``rank_error`` of the records of the true one.
+
+    Each task sends one sketch per field, whose size depends on the error and not on the lengths.
+    """
+    shares, accuracy = [percent / 100 for percent in percents], round(2 / rank_error)
+    sketches = [F.percentile_approx(F.length(or_empty(field)), shares, accuracy).alias(field) for field in fields]
+    by_field = in_few_waves(df).agg(F.count("*").alias("n_records"), *sketches)
+    quantiles = F.inline(F.arrays_zip(F.lit(list(percents)), "lengths")).alias("pct", "approx_len")
+    listed = by_field.where("n_records > 0").unpivot("n_records", list(fields), "field_name", "lengths")
+    return listed.select("field_name", quantiles, "n_records")
+
+
 def length_histogram(
     df: DataFrame, fields: Sequence[str] = TEXT_FIELDS, width: int = 50, clip_percent: int = 99
 ) -> DataFrame:

@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill.execution import materialize, spread
 from modelmill.functions.text import strip
-from modelmill.functions.tokens import Vocabulary
+from modelmill.functions.tokens import Vocabulary, encode
+from modelmill.jobs.finetuning import finetune_and_publish
 from modelmill.jobs.profiles import profile_instructions
 from modelmill.jobs.training_sets import TokenProfile, prepare_training_sets
 from modelmill.operators import chats, prompts, text_profile
+from modelmill.operators.language_model import count_token_pairs, cross_entropy
 from modelmill.operators.splits import train_eval_split
 from modelmill.sources.storage import fresh_folder
 from modelmill.sources.tables import load_table
@@ -64,8 +67,8 @@ def length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length percentiles for callers who allow an error. There is none: exact counts cost less than a sketch."""
-    return length_quantiles(spark, data_dir).withColumnRenamed("length", "approx_len")
+    """The same percentiles from one sketch per field, within a ten-thousandth of the records in rank."""
+    return text_profile.approx_length_quantiles(_corpus(spark, data_dir))
 
 
 def top_instruction_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +133,24 @@ def prepare_both_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Vocabulary.byte_bpe_50k()
     plain, chat = TokenProfile("plain", vocabulary), TokenProfile("chat", vocabulary, 512, chats.DEFAULT_CHAT)
     return _token_sets(spark, data_dir, plain, chat)
+
+
+def _split_tokens(spark: SparkSession, data_dir: str, vocabulary: Vocabulary) -> DataFrame:
+    corpus = spread(train_eval_split(_corpus(spark, data_dir).select("full_text")))
+    return corpus.withColumn("input_ids", encode(spark, vocabulary, "full_text"))
+
+
+def bigram_baseline_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and eval loss of token-pair counts from the train side: the bar that a language model has to clear."""
+    vocabulary = Vocabulary.byte_bpe_50k()
+    end = vocabulary.end_of_text_id
+    counts = materialize(count_token_pairs(_split_tokens(spark, data_dir, vocabulary), end, ["split"]))
+    losses = cross_entropy(counts.where("split = 'train'").drop("split"), counts, end + 1, ["split"])
+    return losses.withColumn("perplexity", F.exp("loss"))
+
+
+def finetune_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine-tune and publish the stored language model; return its train and eval loss before and after."""
+    vocabulary, pretrained = Vocabulary.byte_bpe_50k(), load_table(spark, data_dir, "pretrained_lm")
+    tokens = _split_tokens(spark, data_dir, vocabulary)
+    return finetune_and_publish(pretrained, tokens, vocabulary.end_of_text_id, fresh_folder(spark, "finetuning"))

@@ -59,8 +59,6 @@ FROM (
 ) JOIN (SELECT unnest([50, 95, 99]) AS pct) ON place = (n_records * pct + 99) // 100
 """
 
-APPROX_LENGTH_QUANTILES = f"SELECT field_name, pct, length AS approx_len, n_records FROM ({LENGTH_QUANTILES})"
-
 LENGTH_HISTOGRAMS = f"""
 SELECT field_name, (lengths.length // 50 * 50)::INT AS bin_start, count(*) AS n_records, clip.length AS clip_len
 FROM ({FIELD_LENGTHS}) lengths JOIN ({LENGTH_QUANTILES}) clip USING (field_name)

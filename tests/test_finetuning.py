@@ -1,21 +1,24 @@
-"""The count-based language model is a probability distribution, and fine-tuning lowers its held-out loss."""
+"""The counted baseline is a probability distribution, and fine-tuning follows the true gradient downhill."""
 
 import math
 from collections import Counter
-from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from modelmill.functions.tokens import Vocabulary
 from modelmill.jobs.finetuning import finetune_and_publish, published_language_model
 from modelmill.jobs.training_sets import TokenProfile, prepare_training_sets
+from modelmill.operators.bilinear_model import BilinearModel, by_context
 from modelmill.operators.language_model import MODEL_SCHEMA, count_token_pairs, cross_entropy
-from modelmill.operators.tokens import tokenize_texts
+from modelmill.plans import instructions
 from modelmill.sources.tables import load_table
 from modelmill.sources.tracking import RunLog
-from tests.support import rows
+from tests.support import read_records, rows
+from tests.test_tokens import ids_of
 
 END, SIZE = 4, 5
+TINY = BilinearModel(np.random.default_rng(0).standard_normal((SIZE, 5), np.float32))
 
 
 def test_pairs_are_framed_and_leave_out_padding(table):
@@ -32,23 +35,58 @@ def test_probabilities_after_any_token_sum_to_one(table, weights):
     assert totals == pytest.approx(dict.fromkeys(range(SIZE), 1))
 
 
+def test_the_baseline_loss_of_a_worked_example(table):
+    model = table(MODEL_SCHEMA, (0, 1, 2.0), (0, 2, 1.0))
+    # Token 1 has an add-one frequency of 3/8. After token 0, seen 3 times with 2 followers, it gets (2 + 2 * 3/8) / 5.
+    expected = -(2 * math.log(0.55) + math.log(1 / 8)) / 3
+    counts = table(MODEL_SCHEMA, (0, 1, 2.0), (3, 4, 1.0))
+    assert cross_entropy(model, counts, SIZE).first() == pytest.approx((3, expected))
+
+
+def test_the_baseline_covers_every_token(spark, small):
+    report = {row.split: row for row in instructions.bigram_baseline_loss(spark, small).collect()}
+    texts = [record["full_text"] for record in read_records(small, "instructions")]
+    n_tokens = sum(len(ids_of(text)) + 1 for text in texts if text.strip(" "))
+    assert report["train"].n_tokens + report["eval"].n_tokens == n_tokens
+    assert report["train"].loss < report["eval"].loss < math.log(50257)
+
+
+def test_loss_and_gradient_equal_the_definition(table):
+    pairs = [(0, 1, 3.0), (0, 2, 1.0), (3, 3, 2.0), (END, 0, 1.0)]
+
+    def plain_loss(weights):
+        scores = weights[:, :2] @ weights[:, 2:4].T + weights[:, 4]
+        return -sum(n * (scores[a, b] - np.log(np.exp(scores[a]).sum())) for a, b, n in pairs) / 7
+
+    weights = TINY.weights.astype(float)
+    nudges = 1e-6 * np.eye(weights.size).reshape(-1, *weights.shape)
+    slopes = [(plain_loss(weights + nudge) - plain_loss(weights - nudge)) / 2e-6 for nudge in nudges]
+    loss, gradient = TINY.loss_and_gradient(by_context(table(MODEL_SCHEMA, *pairs)))
+    assert loss == pytest.approx(plain_loss(weights), rel=1e-5)
+    np.testing.assert_allclose(gradient.ravel(), slopes, atol=1e-5)
+
+
 def test_only_train_texts_reach_the_published_model(spark, table, tmp_path):
-    tokens = table("split string, input_ids array<int>", ("train", [0, 1, 0, 1]), ("eval", [3, 3]))
-    finetune_and_publish(table(MODEL_SCHEMA, (0, 1, 6.0)), tokens, END, SIZE, str(tmp_path), pretrained_weight=0.5)
-    expected = Counter(pairwise([END, 0, 1, 0, 1, END])) + Counter({(0, 1): 3})
-    assert rows(published_language_model(spark, str(tmp_path))) == sorted((*pair, n) for pair, n in expected.items())
+    published = []
+    for held_out in ([3, 3], [2]):
+        tokens = table("split string, input_ids array<int>", ("train", [0, 1, 0, 1]), ("eval", held_out))
+        finetune_and_publish(TINY.table(spark), tokens, END, str(tmp_path), steps=2)
+        published.append(BilinearModel.of(published_language_model(spark, str(tmp_path))).weights)
+    np.testing.assert_allclose(*published, atol=1e-6)
+    assert not np.allclose(published[0], TINY.weights)
     with pytest.raises(ValueError, match="no training text"):
-        finetune_and_publish(table(MODEL_SCHEMA), tokens.where("split = 'eval'"), END, SIZE, str(tmp_path))
+        finetune_and_publish(TINY.table(spark), tokens.where("split = 'eval'"), END, str(tmp_path))
+    with pytest.raises(ValueError, match="each token id"):
+        BilinearModel.of(TINY.table(spark).where("token_id != 2"))
 
 
 def test_finetuning_on_prepared_sets_lowers_the_eval_loss(spark, medium, tmp_path):
     vocabulary = Vocabulary.byte_bpe_50k()
-    end = vocabulary.end_of_text_id
-    prose = tokenize_texts(load_table(spark, medium, "spells"), vocabulary, text="description")
-    profile = TokenProfile("plain", vocabulary, 256)
+    profile, pretrained = TokenProfile("plain", vocabulary, 256), load_table(spark, medium, "pretrained_lm")
     tokens = prepare_training_sets(load_table(spark, medium, "instructions"), [profile], str(tmp_path / "sets"))
-    report = finetune_and_publish(count_token_pairs(prose, end), tokens.combined(), end, end + 1, str(tmp_path))
+    report = finetune_and_publish(pretrained, tokens.combined(), vocabulary.end_of_text_id, str(tmp_path), steps=4)
     loss = {(row.model, row.split): row.loss for row in report.collect()}
-    assert loss["finetuned", "train"] < loss["finetuned", "eval"] < loss["pretrained", "eval"] - 1
+    assert loss["finetuned", "train"] < loss["pretrained", "train"] - 1
+    assert loss["finetuned", "eval"] < loss["pretrained", "eval"] - 1
     recorded = RunLog(spark, str(tmp_path / "runs")).table(["train_loss", "eval_loss"]).first()
     assert (recorded.train_loss, recorded.eval_loss) == (loss["finetuned", "train"], loss["finetuned", "eval"])

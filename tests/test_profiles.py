@@ -78,3 +78,14 @@ def test_reports_store_their_chart_tables(spark, small, tmp_path):
     assert [stored[name].count() for name in ("r/top_movies", "r/top_genres", "i/top_words")] == [10, 12, 25]
     shown = stored["i/preview"].collect()
     assert len(shown) == 3 and all(row.input_text and max(map(len, row)) <= 70 for row in shown)
+
+
+@pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
+def test_sketched_length_quantiles_keep_their_rank_error(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    records, found = read_records(folder, "instructions"), rows(instructions.approx_length_quantiles(spark, folder))
+    assert len(found) == (12 if records else 0)
+    for field, pct, length, n in found:
+        ordered = sorted(len(record[field]) for record in records)
+        places = [place for place, each in enumerate(ordered, 1) if each == length]
+        assert n == len(records) and min(abs(place - n * pct / 100) for place in places) <= n / 10_000 + 1
