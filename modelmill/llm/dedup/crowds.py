@@ -5,8 +5,8 @@ first shingle that two documents share leaves r of one's shingles to come, they
 large the other may be. Boilerplate comes last in every document and so pairs nothing up, and a group of copies that
 is already connected costs no comparison at all.
 
-A straggler beside a large component may pass the filters with most of its members, yet one link is enough. So it
-is tried against the most typical members first, and against more of them only while it stays apart.
+A straggler beside a large group may pass the filters with most of its members, yet one link is enough. So it is
+tried against each shingle's most typical documents first, and against more of them only while many pairs remain.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from modelmill.execution import lookup_table, materialize_counted
 from modelmill.llm.dedup.components import connected_components
 from modelmill.llm.dedup.shingles import Nearness
-from modelmill.operators.ordering import rank_within
 
-FIRST_TRIED = 4
-WIDENING = 16
+PROBE_WIDTHS = (3, 48, 768)
 PAIRS_PER_DOCUMENT = 8
 CAN_MATCH = "reach >= other_size AND other_reach >= size"
 
@@ -32,24 +30,23 @@ def finish_components(components: DataFrame, crowded: DataFrame, sets: DataFrame
     """
     members = sets.join(lookup_table(_labelled(crowded, components)), "doc_id")
     postings, _ = materialize_counted(_prefix_postings(members, nearness.percent))
-    unsettled, n_unsettled = materialize_counted(postings.select("doc_id", "typicality").distinct())
-    n_tried, is_last = FIRST_TRIED, n_unsettled == 0
-    while not is_last:
-        labelled, _ = materialize_counted(_labelled(unsettled, components))
-        ranked = lookup_table(rank_within(labelled, ["component"], [-F.col("typicality"), "doc_id"]))
-        current = postings.drop("typicality").join(ranked, "doc_id")
-        meetings = lookup_table(_meetings(current))
-        largest = meetings.agg(F.max("host_size")).first()[0] or 0
-
-        pairs, n_pairs = materialize_counted(_pairs(current, meetings, n_tried))
-        is_last = largest <= n_tried or n_pairs * largest <= PAIRS_PER_DOCUMENT * n_unsettled * n_tried
-        if is_last and largest > n_tried:
-            pairs, n_pairs = materialize_counted(_pairs(current, meetings, largest))
-        links, n_links = materialize_counted(nearness.confirm(pairs, sets)) if n_pairs else (pairs, 0)
-        if n_links:
-            components = connected_components(components.union(links))
-        n_tried *= WIDENING
-    return components
+    unsettled, n_unsettled = materialize_counted(postings.select("doc_id").distinct())
+    if not n_unsettled:
+        return components
+    longest = postings.groupBy("shingle").count().agg(F.max("count")).first()[0]
+
+    def joined_by(pairs: DataFrame) -> DataFrame:
+        links, n_links = materialize_counted(nearness.confirm(pairs, sets))
+        return connected_components(components.union(links)) if n_links else components
+
+    for width in PROBE_WIDTHS:
+        probes, n_probes = materialize_counted(_probes(postings, width))
+        if longest <= width or n_probes * longest / width <= PAIRS_PER_DOCUMENT * n_unsettled:
+            break
+        components = joined_by(probes)
+        relabelled = postings.drop("component").join(lookup_table(_labelled(unsettled, components)), "doc_id")
+        postings, _ = materialize_counted(relabelled)
+    return joined_by(_remaining_pairs(postings))
 
 
 def _labelled(docs: DataFrame, components: DataFrame) -> DataFrame:
@@ -83,36 +80,40 @@ def _prefix_postings(members: DataFrame, percent: int) -> DataFrame:
         .where(f"100 * to_come >= {percent} * size")
         .withColumn("reach", F.expr(f"({100 + percent} * to_come) DIV {percent} - size"))
         .where("reach >= least_size")
-        .select("shingle", "doc_id", "size", "reach", "typicality")
+        .select("shingle", "doc_id", "component", "size", "reach", "typicality")
     )
 
 
-def _meetings(postings: DataFrame) -> DataFrame:
-    """Each shingle's pairs of a host component and a smaller one that may match. Members of one never meet."""
-    sides = postings.groupBy("shingle", "group_size", "component")
-    sides, _ = materialize_counted(sides.agg(F.min("size").alias("size"), F.max("reach").alias("reach")))
-    sides = sides.withColumn("side", F.struct("group_size", "component", "size", "reach"))
-    # The smaller document of a pair must reach at least its own size, which few postings do.
-    return (
+def _probes(postings: DataFrame, width: int) -> DataFrame:
+    """The pairs that pass the filters with one of a shingle's ``width`` most typical documents."""
+    place = F.row_number().over(Window.partitionBy("shingle").orderBy(F.desc("typicality"), "doc_id"))
+    typical = lookup_table(postings.withColumn("place", place).where(F.col("place") <= width))
+    matches = _as_other(postings).join(typical, "shingle").where(f"component != other_component AND {CAN_MATCH}")
+    # A document that stands apart must not be paired with every member of a group, so each side names its best.
+    by_side = matches.groupBy("shingle", "doc_id", "other_component")
+    partner = F.max(F.struct("other_typicality", "other_doc_id"))["other_doc_id"]
+    return by_side.agg(partner.alias("partner")).selectExpr("partner AS doc_id", "doc_id AS partner").distinct()
+
+
+def _remaining_pairs(postings: DataFrame) -> DataFrame:
+    """All pairs that pass the filters. Components are matched first, so that no two members of one ever meet."""
+    sides = postings.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    sides, _ = materialize_counted(sides)
+    # The unprefixed side is the smaller document. It must reach at least its own size, which few postings do.
+    meetings = (
         sides.where("reach >= size")
         .join(_as_other(sides), "shingle")
         .where(f"component != other_component AND {CAN_MATCH}")
-        .selectExpr("shingle", "greatest(side, other_side) AS host", "least(side, other_side) AS guest")
-        .selectExpr("shingle", "host.component", "host.group_size AS host_size", "guest")
-        .distinct()
+        .drop("size", "reach")
     )
-
-
-def _pairs(postings: DataFrame, meetings: DataFrame, n_tried: int) -> DataFrame:
-    """The pairs that pass the filters, of any guest and one of the ``n_tried`` most typical members of its host."""
     return (
-        postings.where(f"position <= {n_tried}")
-        .join(meetings, ["shingle", "component"])
-        .where("reach >= guest.size AND guest.reach >= size")
-        .withColumn("other_component", F.col("guest.component"))
-        .join(_as_other(postings), ["shingle", "other_component"])
+        postings.where("reach >= size")
+        .join(lookup_table(meetings), ["shingle", "component"])
         .where(CAN_MATCH)
-        .selectExpr("other_doc_id AS doc_id", "doc_id AS partner")
+        .drop("other_size", "other_reach")
+        .join(_as_other(postings), ["shingle", "other_component"])
+        .where(f"(size < other_size OR size = other_size AND doc_id < other_doc_id) AND {CAN_MATCH}")
+        .selectExpr("doc_id", "other_doc_id AS partner")
         .distinct()
     )
 
