@@ -31,11 +31,14 @@ from modelmill.sources.tables import inline_table
 # These decide only where the work is done. At rank 16, the equations of a full shard take about 250 MB in a task.
 MAX_SHARD_ENTITIES = 200_000
 MIN_SHARD_RATINGS = 70_000
+MIN_SHARD_SUMS = 8_000
 MAX_SHARD_RATINGS = 8_000_000
 HEAVY_USER_RATINGS = 50_000
+# Spark would shuffle a single partition again in every step.
+MIN_SHARDS = 2
 
 ITERATIONS_PER_CHECKPOINT = 3
-TOLERANCE = 1e-2
+TOLERANCE = 3e-2
 FINAL_TOLERANCE = 2e-4
 
 
@@ -111,10 +114,13 @@ class _Layout:
 
         # A user shard meets no more movies than it has ratings, nor than there are.
         shard_ratings = MAX_SHARD_RATINGS if n_movies <= shard_entities else max(shard_entities, MIN_SHARD_RATINGS)
-        to_keep_busy = min(task_slots(spark), math.ceil(n_ratings / MIN_SHARD_RATINGS))
-        n_user_shards = max(1, to_keep_busy, math.ceil(n_ratings / shard_ratings))
-        n_sums = min(n_user_shards * n_movies, n_ratings)
-        n_movie_shards = max(1, math.ceil(n_sums / shard_entities), math.ceil(n_heavy / shard_ratings))
+
+        def n_shards(load: int, least: int, most: int) -> int:
+            return max(MIN_SHARDS, min(task_slots(spark), math.ceil(load / least)), math.ceil(load / most))
+
+        n_user_shards = n_shards(n_ratings, MIN_SHARD_RATINGS, shard_ratings)
+        for_sums = n_shards(min(n_user_shards * n_movies, n_ratings), MIN_SHARD_SUMS, shard_entities)
+        n_movie_shards = max(for_sums, n_shards(n_heavy, MIN_SHARD_RATINGS, shard_ratings))
         return cls(n_user_shards, n_movie_shards, heavy if n_heavy else None, mean_rating)
 
     def blocks(self, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
