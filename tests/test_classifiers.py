@@ -113,6 +113,14 @@ def test_one_file_and_four_files_give_the_same_scores(spark, medium, tmp_path, k
     assert_same_rows(*(rows(model.score(samples), "sample_id", "score") for model in models))
 
 
+def test_a_deeper_forest_is_no_better_on_held_out_spells(spark, medium):
+    samples = load_table(spark, medium, "spell_samples")
+    train, test = samples.where("hash(sample_id) % 4 != 0"), samples.where("hash(sample_id) % 4 = 0")
+    models = TRAINERS["forest"](train, FEATURES), TRAINERS["forest"](train, FEATURES, max_depth=14)
+    usual, deeper = (roc_auc(model.score(test)).first().roc_auc for model in models)
+    assert deeper < usual + 0.005
+
+
 def test_an_svm_that_has_not_converged_says_so(rings, monkeypatch):
     monkeypatch.setattr(kernel, "MAX_NEWTON_STEPS", 1)
     with pytest.warns(RuntimeWarning, match="not converged"):
