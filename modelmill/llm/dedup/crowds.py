@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelmill.execution import lookup_table, materialize_counted
+from modelmill.execution import lookup_table, materialize, materialize_counted
 from modelmill.llm.dedup.components import connected_components
-from modelmill.llm.dedup.shingles import Nearness
+from modelmill.llm.dedup.shingles import Nearness, paired_documents
 
 PROBE_WIDTHS = (3, 48, 768)
 PAIRS_PER_DOCUMENT = 8
@@ -36,7 +36,8 @@ def finish_components(components: DataFrame, crowded: DataFrame, sets: DataFrame
     longest = postings.groupBy("shingle").count().agg(F.max("count")).first()[0]
 
     def joined_by(pairs: DataFrame) -> DataFrame:
-        links, n_links = materialize_counted(nearness.confirm(pairs, sets))
+        paired_sets = materialize(sets.join(lookup_table(paired_documents(pairs).distinct()), "doc_id", "left_semi"))
+        links, n_links = materialize_counted(nearness.confirm(pairs, paired_sets))
         return connected_components(components.union(links)) if n_links else components
 
     for width in PROBE_WIDTHS:
@@ -46,7 +47,8 @@ def finish_components(components: DataFrame, crowded: DataFrame, sets: DataFrame
         components = joined_by(probes)
         relabelled = postings.drop("component").join(lookup_table(_labelled(unsettled, components)), "doc_id")
         postings, _ = materialize_counted(relabelled)
-    return joined_by(_remaining_pairs(postings))
+    pairs, n_pairs = materialize_counted(_remaining_pairs(postings))
+    return joined_by(pairs) if n_pairs else components
 
 
 def _labelled(docs: DataFrame, components: DataFrame) -> DataFrame:

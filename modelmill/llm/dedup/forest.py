@@ -54,7 +54,7 @@ class Forest:
         crowded = lookup_table(crowds.groupBy("doc_id").agg(F.sum("weight").alias("centrality")))
         neighbours = _best_neighbours(found.where("partner IS NOT NULL"), crowded)
         pairs = neighbours.unionByName(_hubs(crowds, crowded)).where("doc_id != partner")
-        return materialize(pairs.distinct()), crowded.select("doc_id")
+        return lookup_table(pairs.distinct()), crowded.select("doc_id")
 
     def _walk(self, batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
         """Visit a sorted partition in runs of whole regions. Only a crowded region may be cut between runs."""

@@ -16,7 +16,7 @@ from modelmill.execution import lookup_table, materialize
 from modelmill.llm.dedup.components import connected_components
 from modelmill.llm.dedup.crowds import finish_components
 from modelmill.llm.dedup.forest import Forest
-from modelmill.llm.dedup.shingles import Nearness
+from modelmill.llm.dedup.shingles import Nearness, paired_documents
 from modelmill.llm.documents import unique_documents, with_fields
 
 
@@ -66,7 +66,7 @@ def _groups(docs: DataFrame, nearness: Nearness, forest: Forest) -> DataFrame:
 def _components(docs: DataFrame, sketches: DataFrame, nearness: Nearness, forest: Forest) -> DataFrame:
     """A link from each sketched document to the smallest one of its component, if that is another."""
     candidates, crowded = forest.search(sketches, nearness.percent)
-    wanted = candidates.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).union(crowded).distinct()
+    wanted = paired_documents(candidates).union(crowded).distinct()
     texts = docs.join(lookup_table(wanted), "doc_id", "left_semi")
     sets = materialize(texts.select("doc_id", nearness.shingles("text").alias("shingles")))
     return finish_components(connected_components(nearness.confirm(candidates, sets)), crowded, sets, nearness)

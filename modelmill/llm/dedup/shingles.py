@@ -71,3 +71,8 @@ class Nearness:
         is_new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
         is_new[bounds[:-1][counts > 0]] = True
         return np.diff(bounds_of(is_new)[bounds]), hashes[is_new]
+
+
+def paired_documents(pairs: DataFrame) -> DataFrame:
+    """The ``doc_id`` of both ends of every pair."""
+    return pairs.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))
