@@ -27,6 +27,9 @@ MAX_COLUMN_WIDTH = 80
 MAX_TABLE_WIDTH = 400
 MAX_COLUMN_SPAN = 64
 COLUMN_GAP = 2
+# Every level of nesting copies the lines inside it, so deeper tables are laid out as plain rows.
+MAX_TABLE_DEPTH = 12
+UNALIGNED = {"table": "div", "tr": "div", "td": "text", "th": "text"}
 
 
 class _Flow:
@@ -86,6 +89,7 @@ class _Context(NamedTuple):
     is_preformatted: bool = False
     numbering: list[int] | None = None  # The next number and the step of an ordered list; empty for bullets.
     rows: list[list[_Cell]] | None = None
+    table_depth: int = 0
 
 
 def render(root: Element, style_sheets: Iterable[str]) -> str:
@@ -106,6 +110,10 @@ def _lay_out(element: Element, context: _Context) -> Iterator[Iterator]:
     style = _style(element, context.rules)
     if _is_removed(element, style):
         return
+    if tag == "table":
+        context = context._replace(table_depth=context.table_depth + 1)
+    if context.table_depth > MAX_TABLE_DEPTH and tag in UNALIGNED:
+        element = Element(tag := UNALIGNED[tag], attributes, element.children)
     inner = _inherit(element, style, context)
     display = style.get("display", "block" if tag in BLOCKS else "inline")
     is_block = display in ("block", "flex", "grid", "list-item", "table", "table-row") or tag == "table"

@@ -71,7 +71,8 @@ def test_no_nesting_of_tags_loses_or_doubles_a_word(tags):
 
 @pytest.mark.parametrize(
     "part",
-    ["<div>x", "<ul><li>x", "<b>x</i>", "<td colspan=999>x", "<tr><td rowspan=99999>x", "x&#" + "9" * 12, "x<a b='c'>"],
+    ["<div>x", "<ul><li>x", "<b>x</i>", "x&#" + "9" * 12, "x<a b='c'>"]
+    + ["<td colspan=999>x", "<tr><td rowspan=99999>x", "<table><td>x", "<td>x<br>"],
 )
 def test_hostile_pages_stay_linear(part):
     started = time.process_time()
