@@ -38,7 +38,7 @@ HEAVY_USER_RATINGS = 50_000
 MIN_SHARDS = 2
 
 ITERATIONS_PER_CHECKPOINT = 3
-TOLERANCE = 3e-2
+TOLERANCE = 1e-2
 FINAL_TOLERANCE = 2e-4
 
 
