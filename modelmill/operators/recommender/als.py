@@ -4,7 +4,7 @@ Ratings are packed once and stay where they are: in their user's shard, or in th
 In a half-step, a shard solves its own users or movies and answers the other side. To a shard that holds some of
 their ratings it sends their vectors. For the ratings that it holds itself, it sends the partners' normal equations,
 summed, and only for the partners that it has. So neither a hit movie nor a heavy user is ever gathered in one task,
-and no vector passes through the driver.
+and the vectors stay distributed.
 """
 
 from __future__ import annotations
