@@ -17,7 +17,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks start a line, and paragraphs, headings, lists and tables stand between blank lines. List items keep their
     bullets, numbers and nesting, table cells are padded into columns, and preformatted text keeps its spacing.
     Left out are scripts, templates, closed dialogs and details, and whatever is hidden by the ``hidden`` attribute,
-    an inline style or a style rule for one tag, class or id. Scripts are not run and linked sheets are not fetched.
+    an inline style or the page's own style sheets. Scripts are not run and linked sheets are not fetched.
 
     Every row is rendered on its own, also repeated rows and rows without an id or a URL. A null or empty page has
     an empty text, and a long or deeply nested one is rendered whole. Other columns are kept, except an earlier

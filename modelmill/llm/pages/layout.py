@@ -7,7 +7,9 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
+from unicodedata import combining, east_asian_width
 
+from modelmill.llm.pages.styles import Cascade
 from modelmill.llm.pages.tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, Element
 
 # Elements that browsers do not render, or whose content is only a fallback.
@@ -17,8 +19,9 @@ UNRENDERED = set(
 )
 PREFORMATTED = {"pre", "listing", "xmp", "plaintext", "textarea"}
 INPUTS_WITH_TEXT = {"text", "search", "email", "url", "tel", "number", "submit", "reset", "button"}
-PROPERTY = re.compile(r"(?:^|;)\s*+(display|visibility|opacity|white-space)\s*+:\s*+([\w.-]++)", re.IGNORECASE)
-CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+LIST_TYPES = {"a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
+ROMAN_NUMERALS = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
 COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 
 # These bound only the padding, so that a hostile page cannot turn into gigabytes of spaces. No text is cut.
@@ -84,31 +87,36 @@ class _Context(NamedTuple):
     """What an element inherits."""
 
     flow: _Flow
-    rules: dict[str, tuple[int, dict[str, str]]]
+    cascade: Cascade
     is_visible: bool = True
     is_preformatted: bool = False
     numbering: list[int] | None = None  # The next number and the step of an ordered list; empty for bullets.
+    list_style: str = ""
     rows: list[list[_Cell]] | None = None
     table_depth: int = 0
 
 
 def render(root: Element, style_sheets: Iterable[str]) -> str:
     """The visible text. Generators on an explicit stack stand in for recursion, so any depth will do."""
-    flow = _Flow()
-    unfinished = [_lay_out(root, _Context(flow, _rules(style_sheets)))]
+    flow, cascade = _Flow(), Cascade(style_sheets)
+    unfinished = [_lay_out(root, _Context(flow, cascade))]
     while unfinished:
         if child := next(unfinished[-1], None):
             unfinished.append(child)
         else:
             unfinished.pop()
+            cascade.leave()
     flow.end_line()
     return "\n".join(flow.lines).strip("\n")
 
 
 def _lay_out(element: Element, context: _Context) -> Iterator[Iterator]:
     tag, attributes, flow = element.tag, element.attributes, context.flow
-    style = _style(element, context.rules)
-    if _is_removed(element, style):
+    style = context.cascade.enter(element)
+    if tag in ("html", "body"):
+        # A page hides all of itself only until its scripts have loaded.
+        style = {}
+    elif _is_removed(element, style):
         return
     if tag == "table":
         context = context._replace(table_depth=context.table_depth + 1)
@@ -118,7 +126,7 @@ def _lay_out(element: Element, context: _Context) -> Iterator[Iterator]:
     display = style.get("display", "block" if tag in BLOCKS else "inline")
     is_block = display in ("block", "flex", "grid", "list-item", "table", "table-row") or tag == "table"
     stands_apart = tag in PARAGRAPHS and not (tag in LISTS and context.numbering is not None)
-    marker = _list_marker(element, context.numbering) if tag == "li" and is_block and inner.is_visible else ""
+    marker = _list_marker(element, inner) if tag == "li" and is_block and inner.is_visible else ""
     indent = len(marker) or 2 * (tag in ("blockquote", "dd"))
 
     def edge() -> None:
@@ -156,6 +164,8 @@ def _inherit(element: Element, style: dict[str, str], context: _Context) -> _Con
         changes["is_visible"] = style["visibility"] == "visible"
     if tag in PREFORMATTED or "white-space" in style:
         changes["is_preformatted"] = style.get("white-space", "pre").startswith("pre")
+    if tag in LISTS or "list-style" in style:
+        changes["list_style"] = style.get("list-style", LIST_TYPES.get(element.attributes.get("type"), ""))
     if tag == "ol":
         is_reversed = "reversed" in element.attributes
         first = sum(getattr(child, "tag", "") == "li" for child in element.children) if is_reversed else 1
@@ -188,12 +198,26 @@ def _shown_children(element: Element) -> list[Element | str]:
     return children
 
 
-def _list_marker(item: Element, numbering: list[int] | None) -> str:
-    if not numbering:
-        return "- "
-    number = _number(item.attributes.get("value"), numbering[0])
-    numbering[0] = number + numbering[1]
-    return f"{number}. "
+def _list_marker(item: Element, context: _Context) -> str:
+    marker = "- "
+    if numbering := context.numbering:
+        number = _number(item.attributes.get("value"), numbering[0])
+        numbering[0] = number + numbering[1]
+        marker = f"{_spelled(number, context.list_style)}. "
+    return "" if context.list_style == "none" else marker
+
+
+def _spelled(number: int, list_style: str) -> str:
+    """An item's number in letters or Roman numerals, if the style asks for them and they can express it."""
+    case, _, system = list_style.partition("-")
+    letters, rest = "", number
+    if system == "roman" and 0 < number < 4000:
+        for numeral, value in ROMAN_NUMERALS.items():
+            letters, rest = letters + numeral * (rest // value), rest % value
+    while system in ("alpha", "latin") and rest > 0:
+        rest, place = divmod(rest - 1, 26)
+        letters = chr(ord("a") + place) + letters
+    return (letters.upper() if case == "upper" else letters) or str(number)
 
 
 def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
@@ -210,7 +234,7 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
             column = columns.stop
     filled = [(columns, lines) for cells in placed for columns, lines in cells if lines]
     for columns, lines in sorted(filled, key=lambda cell: len(cell[0])):
-        needed = min(max(map(len, lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP
+        needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP
         widths[columns[-1]] += max(0, needed - sum(widths[column] for column in columns))
     starts = list(accumulate((widths[column] for column in range(max(taken_until, default=0))), initial=0))
 
@@ -220,37 +244,14 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
             for number, line in enumerate(lines):
                 wanted = min(starts[columns[0]], MAX_TABLE_WIDTH) - lengths[number]
                 parts[number].append(" " * max(wanted, COLUMN_GAP if lengths[number] else 0) + line)
-                lengths[number] += len(parts[number][-1])
+                lengths[number] += _width(parts[number][-1])
         yield from map("".join, parts.values())
 
 
-def _rules(style_sheets: Iterable[str]) -> dict[str, tuple[int, dict[str, str]]]:
-    """The order and the layout properties of each selector. Rules inside ``@media`` and the like are skipped."""
-    rules, depth, selectors = {}, 0, ""
-    parts = re.split(r"([{}])", "".join(CSS_COMMENT.sub("", sheet) for sheet in style_sheets))
-    for order, (content, brace) in enumerate(zip(parts[::2], parts[1::2])):
-        if brace == "{" and depth == 0:
-            selectors = content.rpartition(";")[2]
-        elif brace == "}" and depth == 1 and (properties := _properties(content)):
-            for selector in map(str.strip, selectors.split(",")):
-                rules[selector] = (order, rules.get(selector, (0, {}))[1] | properties)
-        depth = depth + 1 if brace == "{" else max(0, depth - 1)
-    return rules
-
-
-def _style(element: Element, rules: dict[str, tuple[int, dict[str, str]]]) -> dict[str, str]:
-    """The properties from selectors of one tag, class or id, least specific first, and then from the element."""
-    style, tag, attributes = {}, element.tag, element.attributes
-    if rules:
-        classes, ids = [f".{name}" for name in attributes.get("class", "").split()], [f"#{attributes.get('id', '')}"]
-        for selectors in ([tag], classes, [tag + name for name in classes], ids, [tag + ids[0]]):
-            for _, properties in sorted(filter(None, map(rules.get, selectors)), key=lambda rule: rule[0]):
-                style |= properties
-    return style | _properties(attributes["style"]) if "style" in attributes else style
-
-
-def _properties(declarations: str) -> dict[str, str]:
-    return {name.lower(): value.lower() for name, value in PROPERTY.findall(declarations)}
+def _width(line: str) -> int:
+    """The places that a line takes in a fixed-width font: two for a wide character, and none for a combining one."""
+    others = BEYOND_LATIN.findall(line)
+    return len(line) + sum(-1 if combining(each) else east_asian_width(each) in ("W", "F") for each in others)
 
 
 def _number(value: str | None, default: int) -> int:

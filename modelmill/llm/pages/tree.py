@@ -81,14 +81,17 @@ def parse(markup: str) -> tuple[Element, list[str]]:
                 if tag == "style" and attributes.get("media", "").lower() in ("", "all", "screen"):
                     sheets.append(content)
     builder.add_text(_unescape(markup[position:]))
-    return builder.stack[0], sheets
+    return builder.outer["html"], sheets
 
 
 class _Builder:
     """The stack of open elements, with the depths at which each tag and each category is open."""
 
     def __init__(self) -> None:
-        self.stack, self.depths = [Element("")], defaultdict(list)
+        body = Element("body")
+        # What belongs in a head is hidden anyway, and anything else ends the head, so everything goes into the body.
+        self.outer = {"html": Element("html", children=[body]), "head": Element("head"), "body": body}
+        self.stack, self.depths = [body], defaultdict(list)
 
     def nearest(self, *names: str) -> int:
         """The depth of the innermost open element with one of the names, or 0."""
@@ -100,8 +103,9 @@ class _Builder:
 
     def start(self, element: Element) -> None:
         tag = element.tag
-        # What belongs in a head is hidden anyway, and anything else ends the head.
-        if tag in ("html", "head", "body"):
+        if tag in self.outer:
+            for name, value in element.attributes.items():
+                self.outer[tag].attributes.setdefault(name, value)
             return
         if tag in BLOCKS:
             self._end_unless_shielded(("p",), ("#scope",))

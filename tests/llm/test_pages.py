@@ -16,6 +16,10 @@ LAYOUTS = {
     ),
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li>f</ul>end": "- a\n- b\n  9. c\n     d\n  10. e\n- f\n\nend",
     "<ol reversed><li>a<li>b<li value=7>c</ol>": "3. a\n2. b\n7. c",
+    "<ol type=a start=26><li>x<ol type=I start=1994><li>y</ol><li>z": "z. x\n   MCMXCIV. y\naa. z",
+    "<ol start=0 style='list-style-type: lower-roman'><li>x<li>y<li style='list-style: none'>z": "0. x\ni. y\nz",
+    "<style>nav ul {list-style: none}</style><nav><ul><li>home</nav><ul><li>item": "home\n\n- item",
+    "<table><tr><td>日本<td>1<tr><td>abc<td>2<tr><td>e\u0301<td>3": "日本  1\nabc   2\ne\u0301     3",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said</blockquote>": "term\n  meaning\nnext\n\n  said",
     "<table><tr><th>Name<th>Size<tr><td>a<td>1<tr><td>longer one<td>22</table>": (
         "Name        Size\na           1\nlonger one  22"
@@ -42,6 +46,16 @@ HIDDEN = [
     "<style>/* c */ .x, #y {display:none} @media print {b {display:none}}</style><i class='a x'>no</i><u id=y>no</u>"
     "<b>yes</b>",
     "<style>i {display:none} .on {display:inline}</style><i>no</i><i class=on>yes</i>",
+    "<style>.a.b, P[data-x='1 2'], [inert] {display:none}</style><i class='b a'>no</i><p data-x='1 2'>no<p inert>no"
+    "<p class=a data-x=1>yes",
+    "<style>html.js body > p {display:none}</style><html class=js><p>no</p><div><p>yes",
+    "<style>#x i {display:none} .a .b {display:inline}</style><p id=x class=a><i class=b>no</i></p><i>yes</i>",
+    "<style>i {display:none !important} b {display:none}</style><i style=display:inline>no</i>"
+    "<b style=display:inline>yes",
+    "<style>@media only screen {i {display:none}} @media screen and (max-width:9px) {b {display:none}}</style>"
+    "<i>no</i><b>yes</b>",
+    "<style>b:hover, i + b, p:not(i, b, u), > b {display:none}</style><b>yes</b>",
+    "<style>html {visibility:hidden} body {display:none}</style><body hidden>yes",
     "<svg><title>no</title><defs/><text>yes</text></svg>",
     "<ul style='display:inline'><li hidden>no<li style='display:inline'>yes</ul>",
 ]
@@ -69,6 +83,37 @@ def test_no_nesting_of_tags_loses_or_doubles_a_word(tags):
     assert [text.count(f"(w{number})") for number in range(len(tags))] == [1] * len(tags)
 
 
+def selects(steps, path):
+    """Whether a selector matches the last of the nested classes, by searching back through the ancestors."""
+    (*earlier, (combinator, name)), above = steps, path[:-1]
+    if not path or name not in ("*", path[-1]):
+        return False
+    ends = [len(above)] if combinator == ">" else range(1, len(path))
+    return not earlier or any(selects(earlier, above[:end]) for end in ends)
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(" >"), st.sampled_from([".a", ".b", "*"])), max_size=3),
+    st.lists(st.sampled_from([".a", ".b", None]), max_size=20),
+)
+def test_selectors_match_as_by_a_search_of_the_ancestors(later_steps, moves):
+    steps, path, markup, shown = [(" ", ".a"), *later_steps], [], "", []
+    for number, name in enumerate(moves):
+        path = [*path, name] if name else path[:-1]
+        markup += f"<div class={name[1:]}>{number}" if name else f"</div> {number}"
+        if not any(selects(steps, path[: end + 1]) for end in range(len(path))):
+            shown.append(str(number))
+    assert visible(f"<style>{''.join(map(''.join, steps))} {{display:none}}</style>{markup}").split() == shown
+
+
+def test_many_rules_on_a_deep_page_stay_linear():
+    sheet = "".join(f".c{number} div, div div, div > div {{display:block}}" for number in range(10_000))
+    started = time.process_time()
+    assert visible(f"<style>{sheet}</style>{'<div>x' * 10_000}").count("x") == 10_000
+    assert time.process_time() - started < 20
+
+
 @pytest.mark.parametrize(
     "part",
     ["<div>x", "<ul><li>x", "<b>x</i>", "x&#" + "9" * 12, "x<a b='c'>"]
