@@ -5,18 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelmill.execution import MAX_LOOKUP_ROWS, materialize, materialize_counted
 from modelmill.llm.batches import whole_text
 
 
-def unique_documents(docs: DataFrame) -> DataFrame:
+def unique_documents(docs: DataFrame, max_lookup_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     """One row per document.
 
     Rows that share a ``doc_id`` are one document, and the row with the greatest text stands for it. Rows without
-    an id are told apart by their text. The ids are checked first, so that texts are shuffled only if need be.
+    an id are told apart by their text.
+
+    The ids are checked first. Up to ``max_lookup_rows`` repeated ones are broadcast, so that only their own rows are
+    shuffled and a few stray copies do not move the corpus. With more, all rows are aggregated, to the same result.
     """
     n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if n_rows == n_ids:
         return docs
+    name = free_name(docs, "repeated_id")
+    counts = docs.groupBy(F.col("doc_id").alias(name)).count()
+    repeated, n_repeated = materialize_counted(counts.where("count > 1").select(name))
+    if n_repeated > max_lookup_rows:
+        return _one_of_each(docs)
+    is_listed = F.col("doc_id").eqNullSafe(F.col(name))
+    singles, copies = (docs.join(F.broadcast(repeated), is_listed, how) for how in ("left_anti", "left_semi"))
+    return singles.union(materialize(_one_of_each(copies)))
+
+
+def _one_of_each(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", whole_text("text").alias("text"), F.struct("*").alias("row"))
     documents = rows.groupBy("doc_id", F.when(F.isnull("doc_id"), F.sha2("text", 256)))
     return documents.agg(F.max_by("row", F.struct("text", F.col("row").cast("string"))).alias("row")).select("row.*")
