@@ -3,10 +3,14 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the last
 return the columns of ``documents``; any other columns of their input are dropped. An empty input gives an empty
 result, and no stage shortens a text to judge it.
+
+Run it as ``spark-submit corpus_pipeline.py <tables> <output>``, and again with the same arguments after a failure.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,9 @@ from modelmill.llm.quality.sites import drop_rejected
 from modelmill.llm.queries import END_ID, SITE, TRAINING_TOKENIZER, document_model, read_table
 from modelmill.llm.secret_scan import redact_secrets
 from modelmill.llm.tokens.packing import cut_pieces, place_pieces
-from modelmill.sources.storage import fresh_folder
+from modelmill.session import build_session
+from modelmill.sources import storage
+from modelmill.sources.parquet import parquet_overwrite
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -70,14 +76,46 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next."""
-    docs, folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to ``<folder>/<stage>`` and read back by the next.
+
+    Without a ``folder``, a fresh one in the shared folder is taken. Given that of an interrupted run over the same,
+    unchanged tables, it goes on from the first unfinished stage. The folder of a run over other tables is refused.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), folder or storage.fresh_folder(spark, "corpus-pipeline")
+    can_reuse = _claim(spark, folder, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        can_reuse = can_reuse and storage.exists(spark, f"{path}/_SUCCESS")
+        docs = spark.read.parquet(path) if can_reuse else parquet_overwrite(stage(spark, docs, sf_dir), path)
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark, each as <name>.parquet")
+    parser.add_argument("output", help="the folder for the result of every stage")
+    arguments = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    run(spark, arguments.tables, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{arguments.output}/{name}').count()} rows")
+
+
+def _claim(spark: SparkSession, folder: str, sf_dir: str) -> bool:
+    """Record in ``folder`` which tables it is for, and tell whether an earlier run has done so already."""
+    path, record = f"{folder}/input.json", {"tables": storage.full_path(spark, sf_dir)}
+    if not storage.exists(spark, path):
+        storage.write_json(spark, path, record)
+        return False
+    if (earlier := storage.read_json(spark, path)) != record:
+        raise ValueError(f"{folder} holds a run over {earlier['tables']}")
+    return True
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return spread(docs.select(DOCUMENT_COLUMNS))
+
+
+if __name__ == "__main__":
+    main()
