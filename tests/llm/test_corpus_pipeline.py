@@ -36,6 +36,28 @@ def test_only_clean_distinct_redacted_documents_are_packed(spark, folder):
     ]
 
 
+def test_an_interrupted_run_goes_on_from_the_stage_that_failed(spark, folder, small, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    first, last = stage("first", "doc_id < 4"), stage("last", "doc_id > 0")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("middle", "assert_true(doc_id != 2) IS NULL"), last])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("middle", "doc_id != 2"), last])
+    for _ in range(2):
+        assert rows(corpus_pipeline.run(spark, folder, str(tmp_path)), "doc_id") == [(1,), (3,)]
+    assert started == ["first", "middle", "middle", "last"]
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, small, str(tmp_path))
+
+
 def test_redaction_corrects_the_length(spark, table, folder):
     docs = table(DOCUMENTS, (1, LEAK, "en", "a", len(LEAK)), (2, None, None, None, None))
     masked = corpus_pipeline.mask_secrets(spark, docs, folder)
