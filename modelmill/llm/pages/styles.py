@@ -59,8 +59,8 @@ class Cascade:
     def __init__(self, style_sheets: Iterable[str]) -> None:
         self.waiting: dict[tuple[str, int | None], set[_Step]] = defaultdict(set)
         self.added_by_open: list[list[tuple[set[_Step], _Step]]] = []
-        for selector, blocks in _blocks_by_selector(style_sheets).items():
-            first = _compile(selector, blocks)
+        for selector, declarations in _rules(style_sheets).items():
+            first = _compile(selector, declarations)
             self._queue(first, None).add(first)
 
     def enter(self, element: Element) -> dict[str, str]:
@@ -75,7 +75,7 @@ class Cascade:
                     added.append((queue, following))
         self.added_by_open.append(added)
         if "style" in element.attributes:
-            declarations += _declarations(element.attributes["style"], INLINE, 0)
+            declarations += _declarations(element.attributes["style"], 0, INLINE)
         return {each.name: each.value for each in sorted(declarations)}
 
     def leave(self) -> None:
@@ -101,27 +101,26 @@ def _traits(element: Element) -> set[str]:
     return traits
 
 
-def _blocks_by_selector(style_sheets: Iterable[str]) -> dict[str, list[tuple[int, str]]]:
-    """The order and text of each usable selector's blocks, as far as they set a layout property."""
-    blocks, open_heads = defaultdict(list), []
+def _rules(style_sheets: Iterable[str]) -> dict[str, list[_Declaration]]:
+    """The layout declarations of each usable selector, as yet without its specificity."""
+    rules, open_heads = defaultdict(list), []
     parts = re.split(r"([{}])", "".join(COMMENT.sub("", sheet) for sheet in style_sheets))
     for order, (content, brace) in enumerate(zip(parts[::2], parts[1::2])):
         if brace == "{":
             applies = not open_heads or ON_ANY_SCREEN.fullmatch(open_heads[-1])
             open_heads.append(content.rpartition(";")[2].strip() if applies else "")
-        elif open_heads and (head := open_heads.pop()) and PROPERTY.search(content):
+        elif open_heads and (head := open_heads.pop()) and (declared := _winners(_declarations(content, order))):
             for selector in filter(SELECTOR.fullmatch, map(str.strip, ARGUMENTS.sub("()", head).split(","))):
-                blocks[selector].append((order, content))
-    return blocks
+                rules[selector] += declared
+    return rules
 
 
-def _compile(selector: str, blocks: list[tuple[int, str]]) -> _Step:
+def _compile(selector: str, declarations: list[_Declaration]) -> _Step:
     """The first step of a selector."""
     compounds = [(bool(sign), list(map(_as_trait, TRAIT.findall(text)))) for sign, text in COMPOUND.findall(selector)]
     marks = [trait[0] for _, traits in compounds for trait in traits]
     specificity = (0, marks.count("#"), marks.count(".") + marks.count("["), sum(map(str.isalpha, marks)))
-    declared = sorted(each for order, block in blocks for each in _declarations(block, specificity, order))
-    step, winners = None, tuple({each.name: each for each in declared}.values())
+    step, winners = None, _winners(each._replace(specificity=specificity) for each in declarations)
     for is_child, traits in reversed(compounds):
         step = _Step(frozenset(traits) - {"*"}, is_child, step, () if step else winners)
     return step
@@ -131,6 +130,10 @@ def _as_trait(written: str) -> str:
     return re.sub(r"""=["'](.*).\]""", r"=\1]", written) if written[0] in "#.[" else written.lower()
 
 
-def _declarations(block: str, specificity: tuple[int, ...], order: int) -> Iterator[_Declaration]:
+def _winners(declarations: Iterable[_Declaration]) -> tuple[_Declaration, ...]:
+    return tuple({each.name: each for each in sorted(declarations)}.values())
+
+
+def _declarations(block: str, order: int, specificity: tuple[int, ...] = ()) -> Iterator[_Declaration]:
     for place, (name, value, important) in enumerate(PROPERTY.findall(block)):
         yield _Declaration(bool(important), specificity, (order, place), name.lower(), value.lower())

@@ -109,6 +109,7 @@ def test_selectors_match_as_by_a_search_of_the_ancestors(later_steps, moves):
 
 def test_many_rules_on_a_deep_page_stay_linear():
     sheet = "".join(f".c{number} div, div div, div > div {{display:block}}" for number in range(10_000))
+    sheet += ",".join(f".d{number}" for number in range(10_000)) + "{" + "display:block;" * 10_000 + "}"
     started = time.process_time()
     assert visible(f"<style>{sheet}</style>{'<div>x' * 10_000}").count("x") == 10_000
     assert time.process_time() - started < 20
