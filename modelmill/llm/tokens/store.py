@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -52,6 +53,8 @@ def write_token_store(
     if storage.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a token store")
     shard_folder = _shard_folder(spark, folder)
+    # A file system that PyArrow lacks should fail here, and not after the corpus has been shuffled.
+    FileSystem.from_uri(shard_folder)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
@@ -149,6 +152,11 @@ def open_shard(uri: str) -> dict[str, np.ndarray]:
     return arrays
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as PyArrow spells it: with letters beyond ASCII escaped, and with one scheme for S3."""
+    return quote(re.sub("^s3[an]:", "s3:", hadoop_uri), safe="%/:@")
+
+
 def _write_shard(uri: str, arrays: dict[str, np.ndarray]) -> int:
     header = json.dumps([(name, array.dtype.str, len(array)) for name, array in arrays.items()]).encode()
     header = header.ljust(_padded(len(header)))
@@ -184,8 +192,7 @@ def _fill_shards(
 
 
 def _shard_folder(spark: SparkSession, folder: str) -> str:
-    """Hadoop leaves letters beyond ASCII unescaped in a URI, and PyArrow wants them escaped."""
-    return quote(storage.full_uri(spark, f"{folder}/shards"), safe="%/:@")
+    return arrow_uri(storage.full_uri(spark, f"{folder}/shards"))
 
 
 def _padded(n_bytes: int) -> int:

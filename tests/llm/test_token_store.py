@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from modelmill.llm import queries
 from modelmill.llm.tokens import dac
-from modelmill.llm.tokens.store import open_shard, read_token_store, tokens_at, write_token_store
+from modelmill.llm.tokens.store import arrow_uri, open_shard, read_token_store, tokens_at, write_token_store
 from tests.llm.corpus import DOCS, library_ids, odd_rows, prose
 from tests.support import read_records, rows
 
@@ -60,6 +60,11 @@ def test_a_store_of_many_shards_reads_back_whole_and_by_position(spark, table, t
         open_shard((tmp_path / "störe 1" / "shards" / "000000-000000-torn.dac").as_uri())
 
 
+def test_hadoop_uris_are_respelled_for_arrow():
+    assert arrow_uri("s3a://bucket/s3a:/stö%20re") == "s3://bucket/s3a:/st%C3%B6%20re"
+    assert arrow_uri("hdfs://user@host:8020/store") == "hdfs://user@host:8020/store"
+
+
 def test_an_empty_table(spark, table, tmp_path):
     assert rows(write_token_store(table(DOCS), str(tmp_path), TOKENIZER, 2)) == []
     assert rows(read_token_store(spark, str(tmp_path))) == []
