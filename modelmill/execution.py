@@ -84,8 +84,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give idle cores a share of the rows before costly per-row work.
+def spread(df: DataFrame, growth: int = 1) -> DataFrame:
+    """Give idle cores a share of the rows before costly per-row work, or before each row becomes ``growth`` rows.
 
     This shuffles only an input of few, small files. One that already has a split per core is left alone.
     Rows are dealt out in sorted order, so a recomputed row must be identical, down to the order in its arrays.
@@ -98,7 +98,7 @@ def spread(df: DataFrame) -> DataFrame:
     if len(files) == slots:
         return df
     size = sum(storage.file_size(spark, uri) for uri in files)
-    tasks = min(slots, math.ceil(size / MIN_TASK_BYTES))
+    tasks = min(slots, math.ceil(growth * size / MIN_TASK_BYTES))
     return df.repartition(tasks) if tasks > max(len(files), size // FILE_SPLIT_BYTES) else df
 
 

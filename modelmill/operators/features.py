@@ -124,5 +124,6 @@ def augment_classes(
         for name, by_label in deviations.items()
     }
     draws = F.expr(f"posexplode(array_repeat(0, {rows_per_source})) AS (draw, _)")
-    expanded = spread(training_rows(df, list(deviations))).select(key, "label", *deviations, *carried, draws)
+    sources = spread(training_rows(df, list(deviations)), growth=rows_per_source)
+    expanded = sources.select(key, "label", *deviations, *carried, draws)
     return expanded.withColumns(noisy).select(key, "draw", "label", *deviations, *carried)

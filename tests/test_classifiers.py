@@ -200,6 +200,12 @@ def test_scaling_uses_the_population_deviation_and_spares_a_constant(table):
     assert rows(scaled, "x_z", "y_z") == [(-1, 0), (1, 0), (3, 2), (99, None)]
 
 
+def test_the_points_of_one_small_file_are_made_in_several_tasks(spark, tmp_path):
+    spark.range(0, 5000, 1, 1).selectExpr("id", "id % 2 AS label", "id / 7 AS x").write.parquet(str(tmp_path / "rows"))
+    points = augment_classes(spark.read.parquet(str(tmp_path / "rows")), "id", {"x": (1.0, 1.0)})
+    assert points.rdd.getNumPartitions() >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_synthetic_points_are_independent_normal_draws(spark, small):
     centres = spells.spell_label_features(spark, small)
     drawn = spells.synthesize_class_samples(spark, small)
